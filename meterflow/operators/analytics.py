@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.classify import MAX_DURATION_MINUTES, MAX_DISTANCE_MILES, MAX_TOTAL_AMOUNT
+from meterflow.operators.dims import DIM_PICKUP_ZONES_SQL, DIM_TIME_OF_DAY_SQL
+from meterflow.plans.fact import FACT_ROWS_SQL
 
 HISTOGRAM_BIN_MINUTES = 5
 HISTOGRAM_TOP_MINUTES = 300
@@ -22,7 +24,8 @@ def _trips() -> F.Column:
 
 
 def _mean_double(column: str, alias: str) -> F.Column:
-    return F.avg(column).cast("double").alias(alias)
+    """Mean as double; the sum stays exact (decimal at scale 9) until the division."""
+    return F.avg(F.col(column).cast("decimal(38,9)")).cast("double").alias(alias)
 
 
 def hourly_trip_counts(fact: DataFrame) -> DataFrame:
@@ -115,19 +118,19 @@ def duration_histogram(fact: DataFrame) -> DataFrame:
 
 
 def fare_per_mile_by_category(fact: DataFrame) -> DataFrame:
-    per_trip = F.col("fare_amount") / F.col("trip_distance_miles")
+    per_trip = F.col("fare_amount").cast("double") / F.col("trip_distance_miles").cast("double")
     grouped = fact.groupBy("trip_distance_category").agg(
         _trips(),
         F.sum("trip_distance_miles").alias("miles"),
         F.sum("fare_amount").alias("fare_amount"),
-        F.avg(per_trip).cast("double").alias("avg_trip_fare_per_mile"),
+        F.avg(per_trip).alias("avg_trip_fare_per_mile"),
     )
     return grouped.select(
         "trip_distance_category",
         "trips",
         "miles",
         "fare_amount",
-        (F.col("fare_amount") / F.col("miles")).cast("double").alias("fare_per_mile"),
+        (F.col("fare_amount").cast("double") / F.col("miles").cast("double")).alias("fare_per_mile"),
         "avg_trip_fare_per_mile",
     )
 
@@ -257,3 +260,128 @@ def distance_mix_by_borough(fact: DataFrame, zones_dim: DataFrame) -> DataFrame:
         .agg(F.sum("trips").cast("bigint").alias("trips"))
     )
     return mix.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy("borough")))
+
+
+# Reference SQL (DuckDB) of each analysis over ``raw_trips`` and ``taxi_zones`` views.
+_FACT = f"WITH fact AS ({FACT_ROWS_SQL}), zones AS ({DIM_PICKUP_ZONES_SQL}) "
+
+HOURLY_TRIP_COUNTS_SQL = _FACT + """
+SELECT pickup_date, pickup_hour, count(*) AS trips, sum(passenger_count) AS passengers,
+       sum(total_amount) AS total_amount
+FROM fact GROUP BY pickup_date, pickup_hour
+"""
+
+TIME_OF_DAY_PROFILE_SQL = _FACT + f"""
+SELECT b.time_of_day, b.sort_order, b.description, coalesce(p.trips, 0) AS trips,
+       p.avg_duration_minutes, p.avg_distance_miles, p.avg_total_amount
+FROM ({DIM_TIME_OF_DAY_SQL}) AS b
+LEFT JOIN (
+  SELECT time_of_day, count(*) AS trips,
+         CAST(avg(trip_duration_minutes) AS DOUBLE) AS avg_duration_minutes,
+         CAST(avg(trip_distance_miles) AS DOUBLE) AS avg_distance_miles,
+         CAST(avg(total_amount) AS DOUBLE) AS avg_total_amount
+  FROM fact GROUP BY time_of_day
+) AS p ON p.time_of_day = b.time_of_day
+"""
+
+PAYMENT_MIX_BY_DAY_SQL = _FACT + """
+SELECT pickup_date, payment_method, trips, trips / sum(trips) OVER (PARTITION BY pickup_date) AS share,
+       total_amount
+FROM (SELECT pickup_date, payment_method, count(*) AS trips, sum(total_amount) AS total_amount
+      FROM fact GROUP BY pickup_date, payment_method)
+"""
+
+TIP_PCT_BY_TIME_OF_DAY_SQL = _FACT + """
+SELECT time_of_day, day_type, count(*) AS card_trips, CAST(avg(tip_pct) AS DOUBLE) AS avg_tip_pct,
+       count(*) FILTER (WHERE tip_pct = 0) / count(*) AS zero_tip_share, max(tip_pct) AS max_tip_pct
+FROM fact WHERE tip_pct IS NOT NULL GROUP BY time_of_day, day_type
+"""
+
+DAILY_REVENUE_BY_VENDOR_SQL = _FACT + """
+SELECT pickup_date, vendor_id, count(*) AS trips, sum(fare_amount) AS fare_amount, sum(tip_amount) AS tip_amount,
+       sum(tolls_amount) AS tolls_amount, sum(total_amount) AS total_amount
+FROM fact GROUP BY pickup_date, vendor_id
+"""
+
+OUTLIER_SUMMARY_SQL = _FACT + """
+SELECT pickup_date, count(*) AS trips, count(*) FILTER (WHERE is_outlier) AS outliers,
+       count(*) FILTER (WHERE trip_duration_minutes > 300) AS long_duration,
+       count(*) FILTER (WHERE trip_distance_miles > 100) AS long_distance,
+       count(*) FILTER (WHERE total_amount > 500) AS high_total,
+       count(*) FILTER (WHERE fare_amount < 0) AS negative_fare,
+       count(*) FILTER (WHERE trip_duration_minutes < 0) AS negative_duration
+FROM fact GROUP BY pickup_date
+"""
+
+DURATION_HISTOGRAM_SQL = _FACT + """
+SELECT bin_start, count(*) AS trips, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT CAST(CASE WHEN trip_duration_minutes < 0 THEN -1
+                       WHEN trip_duration_minutes >= 300 THEN 300
+                       ELSE 5 * floor(trip_duration_minutes / 5) END AS BIGINT) AS bin_start FROM fact)
+GROUP BY bin_start
+"""
+
+FARE_PER_MILE_BY_CATEGORY_SQL = _FACT + """
+SELECT trip_distance_category, count(*) AS trips, sum(trip_distance_miles) AS miles, sum(fare_amount) AS fare_amount,
+       CAST(sum(fare_amount) AS DOUBLE) / CAST(sum(trip_distance_miles) AS DOUBLE) AS fare_per_mile,
+       avg(CAST(fare_amount AS DOUBLE) / CAST(trip_distance_miles AS DOUBLE)) AS avg_trip_fare_per_mile
+FROM fact GROUP BY trip_distance_category
+"""
+
+ROLLING_7DAY_ZONE_TRIPS_SQL = _FACT + """
+SELECT d.pickup_location_id, d.pickup_date, d.trips,
+       (SELECT sum(w.trips) FROM (SELECT pickup_location_id, pickup_date, count(*) AS trips FROM fact
+                                  GROUP BY ALL) AS w
+        WHERE w.pickup_location_id IS NOT DISTINCT FROM d.pickup_location_id
+          AND w.pickup_date BETWEEN d.pickup_date - 6 AND d.pickup_date) AS trips_7d
+FROM (SELECT pickup_location_id, pickup_date, count(*) AS trips FROM fact GROUP BY ALL) AS d
+"""
+
+WEEK_OVER_WEEK_BOROUGH_SQL = _FACT + """
+, weekly AS (
+  SELECT z.borough, CAST(date_trunc('week', f.pickup_date) AS DATE) AS week_start, count(*) AS trips
+  FROM fact f LEFT JOIN zones z ON z.zone_id = f.pickup_location_id GROUP BY ALL
+)
+SELECT w.borough, w.week_start, w.trips, coalesce(p.trips, 0) AS prev_trips,
+       CASE WHEN coalesce(p.trips, 0) <> 0 THEN CAST((w.trips - p.trips) AS DOUBLE) / p.trips * 100 END AS change_pct
+FROM weekly w LEFT JOIN weekly p
+  ON p.borough IS NOT DISTINCT FROM w.borough AND p.week_start = w.week_start - 7
+"""
+
+TRIPS_BY_ZONE_PAIR_SQL = _FACT + """
+SELECT f.pickup_location_id, f.dropoff_location_id, any_value(zp.borough) AS pickup_borough,
+       any_value(zd.borough) AS dropoff_borough, count(*) AS trips, sum(f.total_amount) AS total_amount,
+       CAST(avg(f.trip_distance_miles) AS DOUBLE) AS avg_distance_miles,
+       CAST(avg(f.trip_duration_minutes) AS DOUBLE) AS avg_duration_minutes
+FROM fact f LEFT JOIN zones zp ON zp.zone_id = f.pickup_location_id
+            LEFT JOIN zones zd ON zd.zone_id = f.dropoff_location_id
+GROUP BY f.pickup_location_id, f.dropoff_location_id
+"""
+
+DAILY_TRIPS_BY_REGION_SQL = _FACT + """
+SELECT f.pickup_date, coalesce(z.borough_region, 'unknown') AS borough_region, count(*) AS trips,
+       sum(f.total_amount) AS total_amount, sum(f.fare_amount) AS fare_amount, sum(f.tip_amount) AS tip_amount
+FROM fact f LEFT JOIN zones z ON z.zone_id = f.pickup_location_id
+GROUP BY ALL
+"""
+
+TOP_PICKUP_ZONES_PER_DAY_SQL = _FACT + """
+SELECT * FROM (
+  SELECT pickup_date, pickup_location_id, trips,
+         CAST(rank() OVER (PARTITION BY pickup_date ORDER BY trips DESC) AS INTEGER) AS rank
+  FROM (SELECT pickup_date, pickup_location_id, count(*) AS trips FROM fact GROUP BY ALL)
+) WHERE rank <= 5
+"""
+
+ZONE_REVENUE_RANK_IN_BOROUGH_SQL = _FACT + """
+SELECT zone_id, borough, trips, total_amount,
+       CAST(rank() OVER (PARTITION BY borough ORDER BY total_amount DESC) AS INTEGER) AS rank
+FROM (SELECT z.zone_id, z.borough, count(*) AS trips, sum(f.total_amount) AS total_amount
+      FROM fact f JOIN zones z ON z.zone_id = f.pickup_location_id GROUP BY z.zone_id, z.borough)
+"""
+
+DISTANCE_MIX_BY_BOROUGH_SQL = _FACT + """
+SELECT borough, trip_distance_category, trips, trips / sum(trips) OVER (PARTITION BY borough) AS share
+FROM (SELECT z.borough, f.trip_distance_category, count(*) AS trips
+      FROM fact f LEFT JOIN zones z ON z.zone_id = f.pickup_location_id GROUP BY ALL)
+"""

@@ -129,3 +129,74 @@ def zone_list_conflicts(zones: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+# Reference SQL (DuckDB) of the raw reports over ``raw_trips`` and ``taxi_zones`` views.
+_KEY = "vendor_id, pickup_datetime, dropoff_datetime, trip_distance, total_amount"
+
+DUPLICATE_TRIP_REPORT_SQL = f"""
+SELECT data_file_month, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS exact_copies,
+       count(DISTINCT ({_KEY})) AS keys,
+       (SELECT count(*) FROM (SELECT {_KEY} FROM (SELECT DISTINCT * FROM raw_trips) AS d2
+                              WHERE d2.data_file_month = g.data_file_month
+                              GROUP BY ALL HAVING count(*) >= 2)) AS conflicting_keys
+FROM (SELECT *, count(*) AS n FROM raw_trips GROUP BY ALL) AS g
+GROUP BY data_file_month
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT data_file_month, pickup_month, count(*) AS rows,
+       CAST((data_file_year * 12 + data_file_month) - (year(pickup_month) * 12 + month(pickup_month)) AS INTEGER)
+         AS months_late
+FROM (SELECT *, CAST(date_trunc('month', CAST(timezone('UTC', pickup_datetime) AS DATE)) AS DATE) AS pickup_month
+      FROM raw_trips)
+GROUP BY data_file_year, data_file_month, pickup_month
+"""
+
+FUTURE_DATED_TRIPS_SQL = """
+SELECT * EXCLUDE (data_file_year), CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date
+FROM raw_trips WHERE pickup_datetime > TIMESTAMPTZ '2022-09-01 00:00:00+00'
+"""
+
+QUALITY_REPORT_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date, count(*) AS rows,
+  count(*) FILTER (WHERE vendor_id IS NULL) AS null_vendor,
+  count(*) FILTER (WHERE dropoff_datetime IS NULL) AS null_dropoff,
+  count(*) FILTER (WHERE payment_type IS NOT NULL AND payment_type NOT IN ('1','2','3','4','5','6')) AS bad_payment,
+  count(*) FILTER (WHERE fare_amount < 0 OR total_amount < 0) AS negative_amount,
+  count(*) FILTER (WHERE trip_distance IS NULL OR trip_distance <= 0) AS bad_distance,
+  count(*) FILTER (WHERE dropoff_datetime < pickup_datetime) AS negative_duration,
+  count(*) FILTER (WHERE datesub('minute', timezone('UTC', pickup_datetime), timezone('UTC', dropoff_datetime)) > 300)
+    AS long_trip,
+  count(*) FILTER (WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND trip_distance > 0
+                     AND total_amount > 0 AND passenger_count > 0) AS staged
+FROM raw_trips GROUP BY 1
+"""
+
+_PASSES = """(pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND coalesce(trip_distance > 0, false)
+  AND coalesce(total_amount > 0, false) AND coalesce(passenger_count > 0, false))"""
+
+RAW_FACT_RECONCILIATION_SQL = f"""
+SELECT m.data_file_month, m.raw_rows, m.rejected, m.raw_rows - m.rejected AS staged,
+       m.raw_rows - m.rejected - coalesce(f.fact_rows, 0) AS duplicates_removed, coalesce(f.fact_rows, 0) AS fact_rows
+FROM (SELECT data_file_month, count(*) AS raw_rows, count(*) FILTER (WHERE NOT {_PASSES}) AS rejected
+      FROM raw_trips GROUP BY 1) m
+LEFT JOIN (SELECT first_month AS data_file_month, count(*) AS fact_rows
+           FROM (SELECT min(data_file_month) AS first_month FROM raw_trips WHERE {_PASSES} GROUP BY {_KEY})
+           GROUP BY 1) f USING (data_file_month)
+"""
+
+UNMATCHED_ZONE_IDS_SQL = """
+SELECT 'pickup' AS side, pickup_location_id AS location_id, count(*) AS rows FROM raw_trips
+WHERE pickup_location_id IS NULL OR pickup_location_id NOT IN (SELECT zone_id FROM taxi_zones WHERE zone_id IS NOT NULL)
+GROUP BY 2
+UNION ALL
+SELECT 'dropoff', dropoff_location_id, count(*) FROM raw_trips
+WHERE dropoff_location_id IS NULL OR dropoff_location_id NOT IN (SELECT zone_id FROM taxi_zones WHERE zone_id IS NOT NULL)
+GROUP BY 2
+"""
+
+ZONE_LIST_CONFLICTS_SQL = """
+SELECT zone_id, count(*) AS copies, count(DISTINCT (zone_name, borough, zone_geom)) AS variants
+FROM taxi_zones GROUP BY zone_id HAVING count(*) >= 2
+"""

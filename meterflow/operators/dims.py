@@ -37,3 +37,24 @@ def dim_pickup_zones(zones: DataFrame) -> DataFrame:
 def borough_regions(zones: DataFrame) -> DataFrame:
     """Each distinct borough text of the zone list (null included) and its region."""
     return zones.select("borough").distinct().withColumn("borough_region", borough_region(F.col("borough")))
+
+
+# Reference SQL (DuckDB) of the two dimensions and the borough mapping.
+DIM_TIME_OF_DAY_SQL = """
+SELECT * FROM (VALUES ('morning_rush', 1, '6am – 9am'), ('midday', 2, '10am – 3pm'),
+  ('evening_rush', 3, '4pm – 7pm'), ('evening', 4, '8pm – 11pm'), ('overnight', 5, '12am – 5am'))
+  AS bands(time_of_day, sort_order, description)
+"""
+
+_REGION_CASE = """CASE borough WHEN 'Manhattan' THEN 'core' WHEN 'Brooklyn' THEN 'outer' WHEN 'Queens' THEN 'outer'
+  WHEN 'Bronx' THEN 'outer' WHEN 'Staten Island' THEN 'outer' ELSE 'unknown' END"""
+
+DIM_PICKUP_ZONES_SQL = f"""
+SELECT zone_id, zone_name, borough, {_REGION_CASE} AS borough_region
+FROM (SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY zone_name ASC NULLS FIRST, borough ASC NULLS FIRST) AS rn
+      FROM taxi_zones) WHERE rn = 1
+"""
+
+BOROUGH_REGION_SQL = f"""
+SELECT borough, {_REGION_CASE} AS borough_region FROM (SELECT DISTINCT borough FROM taxi_zones)
+"""

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.operators.dims import DIM_PICKUP_ZONES_SQL, DIM_TIME_OF_DAY_SQL
+from meterflow.plans.fact import FACT_ROWS_SQL
+
 
 def attach_zone(fact: DataFrame, zones_dim: DataFrame, side: str) -> DataFrame:
     """Left-join the zone of ``<side>_location_id`` as ``<side>_zone_name``,
@@ -28,3 +31,22 @@ def attach_zone(fact: DataFrame, zones_dim: DataFrame, side: str) -> DataFrame:
 def attach_time_of_day(fact: DataFrame, bands: DataFrame) -> DataFrame:
     """Left-join the band's sort order and description on ``time_of_day``."""
     return fact.join(bands, "time_of_day", "left")
+
+
+# Reference SQL (DuckDB) of the three joins over ``raw_trips`` and ``taxi_zones`` views.
+JOIN_PICKUP_ZONE_SQL = f"""
+SELECT f.trip_key, f.pickup_location_id, z.zone_name AS pickup_zone_name, z.borough AS pickup_borough,
+       z.borough_region AS pickup_borough_region
+FROM ({FACT_ROWS_SQL}) f LEFT JOIN ({DIM_PICKUP_ZONES_SQL}) z ON z.zone_id = f.pickup_location_id
+"""
+
+JOIN_DROPOFF_ZONE_SQL = f"""
+SELECT f.trip_key, f.dropoff_location_id, z.zone_name AS dropoff_zone_name, z.borough AS dropoff_borough,
+       z.borough_region AS dropoff_borough_region
+FROM ({FACT_ROWS_SQL}) f LEFT JOIN ({DIM_PICKUP_ZONES_SQL}) z ON z.zone_id = f.dropoff_location_id
+"""
+
+JOIN_TIME_OF_DAY_SQL = f"""
+SELECT f.trip_key, f.time_of_day, b.sort_order, b.description
+FROM ({FACT_ROWS_SQL}) f LEFT JOIN ({DIM_TIME_OF_DAY_SQL}) b ON b.time_of_day = f.time_of_day
+"""

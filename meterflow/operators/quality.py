@@ -139,3 +139,37 @@ def assertion_report(model: str, name: str, failing_rows: DataFrame) -> DataFram
         F.col("failures").cast("bigint").alias("failures"),
         status_of(F.col("failures")).alias("status"),
     )
+
+
+# Reference SQL (DuckDB) of the single tests over ``raw_trips`` and ``taxi_zones`` views.
+_RAW_COLUMNS = [
+    "vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count", "trip_distance", "pickup_location_id",
+    "dropoff_location_id", "rate_code", "store_and_fwd_flag", "payment_type", "fare_amount", "extra", "mta_tax",
+    "tip_amount", "tolls_amount", "imp_surcharge", "airport_fee", "total_amount", "data_file_year",
+    "data_file_month",
+]
+
+TEST_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures, "
+    f"CASE WHEN count(*) FILTER (WHERE {c} IS NULL) = 0 THEN 'pass' ELSE 'fail' END AS status FROM raw_trips"
+    for c in _RAW_COLUMNS
+)
+
+TEST_UNIQUE_SQL = """
+SELECT zone_id AS value, count(*) AS rows FROM taxi_zones WHERE zone_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+TEST_ACCEPTED_VALUES_SQL = """
+SELECT payment_type, count(*) AS rows FROM raw_trips
+WHERE payment_type IS NOT NULL AND payment_type NOT IN ('1', '2', '3', '4', '5', '6') GROUP BY 1
+"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT TIMESTAMPTZ '2022-07-01 00:00:00+00' AS as_of, max_loaded_at,
+       datesub('second', timezone('UTC', max_loaded_at), TIMESTAMP '2022-07-01 00:00:00') AS age_seconds,
+       CASE WHEN max_loaded_at IS NULL THEN 'error'
+            WHEN datesub('second', timezone('UTC', max_loaded_at), TIMESTAMP '2022-07-01 00:00:00') <= 86400 THEN 'pass'
+            WHEN datesub('second', timezone('UTC', max_loaded_at), TIMESTAMP '2022-07-01 00:00:00') <= 172800 THEN 'warn'
+            ELSE 'error' END AS status
+FROM (SELECT max(pickup_datetime) AS max_loaded_at FROM raw_trips)
+"""

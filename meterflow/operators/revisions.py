@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from meterflow.functions.keys import surrogate_key
 from meterflow.operators.enrich import enrich
 from meterflow.operators.staging import SURVIVOR_ORDER, clean_trips, passes_staging, survivor_order
-from meterflow.plans.fact import fact_rows, latest_per_key
+from meterflow.plans.fact import FACT_ROWS_SQL, fact_rows, latest_per_key
+from meterflow.sql_text import trip_key as trip_key_sql
 from meterflow.schemas import RAW_NATURAL_KEY, TRIP_COLUMNS
 
 # Fact fields a revision may change, in report order.
@@ -69,3 +70,46 @@ def resend_audit(revisions: DataFrame, fact: DataFrame) -> DataFrame:
         F.when(matched, changed).otherwise(empty).alias("changed"),
     )
     return decided.unionByName(rejected.select("trip_key", F.lit("rejected").alias("action"), empty.alias("changed")))
+
+
+# Reference SQL (DuckDB): newest revision per natural key over a ``trip_revisions`` view.
+LATEST_TRIP_REVISIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *,
+    count(*) OVER (PARTITION BY vendor_id, pickup_datetime, dropoff_datetime, trip_distance, total_amount)
+      AS revisions,
+    row_number() OVER (
+      PARTITION BY vendor_id, pickup_datetime, dropoff_datetime, trip_distance, total_amount
+      ORDER BY revised_at DESC, fare_amount ASC NULLS FIRST, tip_amount ASC NULLS FIRST, tolls_amount ASC NULLS FIRST,
+               payment_type ASC NULLS FIRST, passenger_count ASC NULLS FIRST,
+               pickup_location_id ASC NULLS FIRST, dropoff_location_id ASC NULLS FIRST) AS rn
+  FROM (SELECT DISTINCT * EXCLUDE (data_file_year, data_file_month) FROM trip_revisions)
+) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): what merging each newest revision would do.
+RESEND_AUDIT_SQL = f"""
+WITH latest AS ({LATEST_TRIP_REVISIONS_SQL}),
+revised AS ({FACT_ROWS_SQL.replace("FROM raw_trips", "FROM latest")}),
+fact AS ({FACT_ROWS_SQL}),
+rejected AS (
+  SELECT {trip_key_sql("vendor_id", "pickup_datetime", "dropoff_datetime", "trip_distance", "total_amount")} AS trip_key
+  FROM latest
+  WHERE NOT (pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND coalesce(trip_distance > 0, false)
+             AND coalesce(total_amount > 0, false) AND coalesce(passenger_count > 0, false))
+)
+SELECT r.trip_key, CASE WHEN f.trip_key IS NULL THEN 'insert' ELSE 'update' END AS action,
+  CASE WHEN f.trip_key IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_filter([
+    CASE WHEN r.passenger_count IS DISTINCT FROM f.passenger_count THEN 'passenger_count' END,
+    CASE WHEN r.payment_method IS DISTINCT FROM f.payment_method THEN 'payment_method' END,
+    CASE WHEN r.fare_amount IS DISTINCT FROM f.fare_amount THEN 'fare_amount' END,
+    CASE WHEN r.tip_amount IS DISTINCT FROM f.tip_amount THEN 'tip_amount' END,
+    CASE WHEN r.tolls_amount IS DISTINCT FROM f.tolls_amount THEN 'tolls_amount' END,
+    CASE WHEN r.tip_pct IS DISTINCT FROM f.tip_pct THEN 'tip_pct' END,
+    CASE WHEN r.pickup_location_id IS DISTINCT FROM f.pickup_location_id THEN 'pickup_location_id' END,
+    CASE WHEN r.dropoff_location_id IS DISTINCT FROM f.dropoff_location_id THEN 'dropoff_location_id' END
+  ], lambda x: x IS NOT NULL) END AS changed
+FROM revised r LEFT JOIN fact f ON f.trip_key = r.trip_key
+UNION ALL
+SELECT trip_key, 'rejected', CAST([] AS VARCHAR[]) FROM rejected
+"""

@@ -137,3 +137,64 @@ def dedup_raw_by_key(raw: DataFrame) -> DataFrame:
         "_rank", F.row_number().over(window.orderBy(*survivor_order(RAW_SURVIVOR_ORDER)))
     )
     return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+# Reference SQL (DuckDB) of the staging model over a ``raw_trips`` view.
+STAGED_TRIPS_SQL = """
+SELECT vendor_id, pickup_at, dropoff_at, pickup_date, pickup_hour, pickup_day_of_week, passenger_count,
+       trip_distance_miles, pickup_location_id, dropoff_location_id, payment_type, fare_amount, tip_amount,
+       tolls_amount, total_amount, trip_duration_minutes
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY vendor_id, pickup_at, dropoff_at, trip_distance_miles, total_amount
+      ORDER BY fare_amount ASC NULLS FIRST, tip_amount ASC NULLS FIRST, tolls_amount ASC NULLS FIRST,
+               payment_type ASC NULLS FIRST, passenger_count ASC NULLS FIRST,
+               pickup_location_id ASC NULLS FIRST, dropoff_location_id ASC NULLS FIRST) AS rn
+  FROM (
+    SELECT vendor_id,
+           pickup_datetime AS pickup_at,
+           dropoff_datetime AS dropoff_at,
+           CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date,
+           CAST(hour(timezone('UTC', pickup_datetime)) AS INTEGER) AS pickup_hour,
+           CAST(dayofweek(timezone('UTC', pickup_datetime)) + 1 AS INTEGER) AS pickup_day_of_week,
+           passenger_count,
+           trip_distance AS trip_distance_miles,
+           pickup_location_id, dropoff_location_id, payment_type,
+           fare_amount, tip_amount, tolls_amount, total_amount,
+           datesub('minute', timezone('UTC', pickup_datetime), timezone('UTC', dropoff_datetime))
+             AS trip_duration_minutes
+    FROM raw_trips
+    WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+      AND trip_distance > 0 AND total_amount > 0 AND passenger_count > 0
+  ) AS cleaned
+) AS ranked
+WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): raw rows staging drops, with the first check they fail.
+STAGING_REJECTS_SQL = """
+SELECT * EXCLUDE (data_file_year) FROM (
+  SELECT * EXCLUDE (data_file_year, data_file_month), data_file_year, data_file_month,
+    CASE WHEN pickup_datetime IS NULL THEN 'null_pickup'
+         WHEN dropoff_datetime IS NULL THEN 'null_dropoff'
+         WHEN NOT coalesce(trip_distance > 0, false) THEN 'distance_not_positive'
+         WHEN NOT coalesce(total_amount > 0, false) THEN 'total_not_positive'
+         WHEN NOT coalesce(passenger_count > 0, false) THEN 'passengers_not_positive'
+    END AS reason
+  FROM raw_trips
+) WHERE reason IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): one raw row per natural key with its copy count.
+DEDUP_NATURAL_KEY_SQL = """
+SELECT * EXCLUDE (rn, data_file_year, data_file_month) FROM (
+  SELECT *,
+    count(*) OVER (PARTITION BY vendor_id, pickup_datetime, dropoff_datetime, trip_distance, total_amount) AS copies,
+    row_number() OVER (
+      PARTITION BY vendor_id, pickup_datetime, dropoff_datetime, trip_distance, total_amount
+      ORDER BY fare_amount ASC NULLS FIRST, tip_amount ASC NULLS FIRST, tolls_amount ASC NULLS FIRST,
+               payment_type ASC NULLS FIRST, passenger_count ASC NULLS FIRST,
+               pickup_location_id ASC NULLS FIRST, dropoff_location_id ASC NULLS FIRST) AS rn
+  FROM raw_trips
+) WHERE rn = 1
+"""

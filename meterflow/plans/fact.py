@@ -30,10 +30,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.keys import surrogate_key
-from meterflow.operators.enrich import enrich
-from meterflow.operators.staging import SURVIVOR_ORDER, keep_first_per_key, staged_trips, survivor_order
+from meterflow.operators.enrich import ENRICHED_TRIPS_SQL, enrich
+from meterflow.operators.staging import STAGED_TRIPS_SQL, SURVIVOR_ORDER, keep_first_per_key, staged_trips, survivor_order
 from meterflow.schemas import FACT_COLUMNS, FACT_SCHEMA, NATURAL_KEY
 from meterflow.sources import storage
+from meterflow.sql_text import trip_key as trip_key_sql
 
 CLUSTER_COLUMNS = ["time_of_day", "payment_method"]
 VERSION_PREFIX = "v="
@@ -216,3 +217,45 @@ def upsert(fact: FactTable, changes: DataFrame) -> None:
     """
     merged = merged_days(fact.read(), changes).checkpoint(eager=True)
     fact.overwrite_days(merged)
+
+
+# Reference SQL (DuckDB) of the fact rows over a ``raw_trips`` view, every
+# column but the load time.
+FACT_ROWS_SQL = f"""
+SELECT {trip_key_sql("vendor_id", "pickup_at", "dropoff_at", "trip_distance_miles", "total_amount")} AS trip_key,
+  vendor_id, pickup_date, pickup_hour, time_of_day, day_type, trip_distance_category, payment_method,
+  pickup_at, dropoff_at, pickup_location_id, dropoff_location_id, passenger_count, trip_distance_miles,
+  trip_duration_minutes, fare_amount, tip_amount, tolls_amount, total_amount, tip_pct, is_outlier
+FROM ({ENRICHED_TRIPS_SQL}) AS enriched
+"""
+
+# Reference SQL (DuckDB): the surrogate key of each staged trip.
+SURROGATE_KEY_SQL = f"""
+SELECT vendor_id, pickup_at, dropoff_at, trip_distance_miles, total_amount,
+  {trip_key_sql("vendor_id", "pickup_at", "dropoff_at", "trip_distance_miles", "total_amount")} AS trip_key
+FROM ({STAGED_TRIPS_SQL}) AS staged
+"""
+
+# Reference SQL (DuckDB): fact days stored by a clustered read of March 2022,
+# evening rush, card trips.
+CLUSTERED_READ_SQL = f"""
+SELECT * FROM ({FACT_ROWS_SQL}) AS fact
+WHERE pickup_date BETWEEN DATE '2022-03-01' AND DATE '2022-03-31'
+  AND time_of_day = 'evening_rush' AND payment_method = 'credit_card'
+"""
+
+# Reference SQL (DuckDB): high-water mark of a fact built from file months 1..6.
+MAX_WATERMARK_SQL = f"""
+SELECT max(pickup_date) AS watermark
+FROM ({FACT_ROWS_SQL.replace("FROM raw_trips", "FROM (SELECT * FROM raw_trips WHERE data_file_month BETWEEN 1 AND 6)")}) AS fact
+"""
+
+
+# Reference SQL (DuckDB): the full fact after merging the newest passing revision of each trip.
+UPSERT_RESENDS_SQL = f"""
+WITH revised AS ({FACT_ROWS_SQL.replace("FROM raw_trips", "FROM (SELECT * EXCLUDE (rk) FROM (SELECT *, row_number() OVER (PARTITION BY vendor_id, pickup_datetime, dropoff_datetime, trip_distance, total_amount ORDER BY revised_at DESC, fare_amount ASC NULLS FIRST, tip_amount ASC NULLS FIRST, tolls_amount ASC NULLS FIRST, payment_type ASC NULLS FIRST, passenger_count ASC NULLS FIRST, pickup_location_id ASC NULLS FIRST, dropoff_location_id ASC NULLS FIRST) AS rk FROM trip_revisions WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND trip_distance > 0 AND total_amount > 0 AND passenger_count > 0) WHERE rk = 1)")}),
+fact AS ({FACT_ROWS_SQL})
+SELECT * FROM fact WHERE trip_key NOT IN (SELECT trip_key FROM revised)
+UNION ALL
+SELECT * FROM revised
+"""

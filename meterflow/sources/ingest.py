@@ -91,3 +91,28 @@ def ingest_revisions_month(spark: SparkSession, revisions: DataFrame, target_pat
         "data_file_month"
     ).parquet(target_path)
     return int(observed.get.get("rows", 0))
+
+
+# Reference SQL (DuckDB): the rows one ingest of March 2022 appends.
+INGEST_MONTH_SQL = """
+SELECT * EXCLUDE (data_file_year, data_file_month), CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date
+FROM raw_trips WHERE data_file_year = 2022 AND data_file_month = 3
+"""
+
+# Reference SQL (DuckDB): March 2022 ingested twice, raw and staged rows per pickup day.
+INGEST_MONTH_RERUN_SQL = """
+SELECT d AS pickup_date, 2 * count(*) AS raw_rows,
+       count(DISTINCT (vendor_id, pickup_datetime, dropoff_datetime, trip_distance, total_amount))
+         FILTER (WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND trip_distance > 0
+                   AND total_amount > 0 AND passenger_count > 0) AS staged_rows
+FROM (SELECT *, CAST(timezone('UTC', pickup_datetime) AS DATE) AS d FROM raw_trips
+      WHERE data_file_year = 2022 AND data_file_month = 3)
+GROUP BY d
+"""
+
+# Reference SQL (DuckDB): months 2 and 4 appended, month 3 replaced twice.
+INGEST_MONTH_REPLACE_SQL = """
+SELECT data_file_month, CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date, count(*) AS rows
+FROM raw_trips WHERE data_file_year = 2022 AND data_file_month IN (2, 3, 4)
+GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.plans.fact import FactTable, affected_days_load, run_stamp
+from meterflow.plans.fact import FACT_ROWS_SQL, FactTable, affected_days_load, run_stamp
 from meterflow.sources.tables import read_raw_table
 from meterflow.streaming.sources import raw_table_stream, run_available
 
@@ -72,3 +72,11 @@ def read_zone_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
         .parquet(counts_path)
         .select("pickup_location_id", "hour_start", "trips", "total_amount")
     )
+
+
+# Reference SQL (DuckDB): per-zone hourly counts over the fact of all raw trips.
+ZONE_HOURLY_COUNTS_SQL = f"""
+SELECT pickup_location_id, date_trunc('hour', pickup_at) AS hour_start, count(*) AS trips,
+       sum(total_amount) AS total_amount
+FROM ({FACT_ROWS_SQL}) AS fact GROUP BY 1, 2
+"""

@@ -72,3 +72,35 @@ def freshness_by_month(latest: DataFrame) -> DataFrame:
     return with_max.select(
         "data_file_month", "as_of", "max_loaded_at", age.alias("age_seconds"), freshness_status(age).alias("status")
     )
+
+
+# Reference SQL (DuckDB): per file month quality counts over the whole raw table.
+QUALITY_COUNTS_SQL = """
+SELECT data_file_month, count(*) AS rows,
+  count(*) FILTER (WHERE pickup_datetime IS NULL) AS null_pickup,
+  count(*) FILTER (WHERE dropoff_datetime IS NULL) AS null_dropoff,
+  count(*) FILTER (WHERE payment_type IS NOT NULL AND payment_type NOT IN ('1','2','3','4','5','6')) AS bad_payment,
+  count(*) FILTER (WHERE fare_amount < 0 OR total_amount < 0) AS negative_amount,
+  count(*) FILTER (WHERE NOT (pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+                   AND coalesce(trip_distance > 0, false) AND coalesce(total_amount > 0, false)
+                   AND coalesce(passenger_count > 0, false))) AS rejected
+FROM raw_trips GROUP BY 1
+"""
+
+# Reference SQL (DuckDB): freshness at the end of each file month.
+FRESHNESS_BY_MONTH_SQL = """
+SELECT data_file_month, as_of, max_loaded_at,
+  datesub('second', timezone('UTC', max_loaded_at), timezone('UTC', as_of)) AS age_seconds,
+  CASE WHEN max_loaded_at IS NULL THEN 'error'
+       WHEN datesub('second', timezone('UTC', max_loaded_at), timezone('UTC', as_of)) <= 86400 THEN 'pass'
+       WHEN datesub('second', timezone('UTC', max_loaded_at), timezone('UTC', as_of)) <= 172800 THEN 'warn'
+       ELSE 'error' END AS status
+FROM (
+  SELECT data_file_month,
+         CAST(make_date(CAST(data_file_year AS INTEGER), CAST(data_file_month AS INTEGER), 1) + INTERVAL 1 MONTH
+              AS TIMESTAMPTZ) AS as_of,
+         max(mp) OVER (PARTITION BY data_file_year ORDER BY data_file_month
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_loaded_at
+  FROM (SELECT data_file_year, data_file_month, max(pickup_datetime) AS mp FROM raw_trips GROUP BY 1, 2)
+)
+"""
