@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.keys import surrogate_key
 from meterflow.operators.enrich import enrich
-from meterflow.operators.staging import SURVIVOR_ORDER, clean_trips, passes_staging, survivor_order
+from meterflow.operators.staging import TRIP_SURVIVOR_ORDER, clean_trips, passes_staging, survivor_order
 from meterflow.plans.fact import FACT_ROWS_SQL, fact_rows, latest_per_key
 from meterflow.sql_text import trip_key as trip_key_sql
 from meterflow.schemas import RAW_NATURAL_KEY, TRIP_COLUMNS
@@ -33,7 +33,7 @@ def latest_trip_revisions(revisions: DataFrame) -> DataFrame:
     """
     distinct = revisions.select(*TRIP_COLUMNS, "revised_at").distinct()
     by_key = Window.partitionBy(*RAW_NATURAL_KEY)
-    order = [F.col("revised_at").desc()] + survivor_order(SURVIVOR_ORDER)
+    order = [F.col("revised_at").desc()] + survivor_order(TRIP_SURVIVOR_ORDER)
     ranked = distinct.withColumn("revisions", F.count(F.lit(1)).over(by_key)).withColumn(
         "_rank", F.row_number().over(by_key.orderBy(*order))
     )
@@ -82,7 +82,9 @@ SELECT * EXCLUDE (rn) FROM (
       PARTITION BY vendor_id, pickup_datetime, dropoff_datetime, trip_distance, total_amount
       ORDER BY revised_at DESC, fare_amount ASC NULLS FIRST, tip_amount ASC NULLS FIRST, tolls_amount ASC NULLS FIRST,
                payment_type ASC NULLS FIRST, passenger_count ASC NULLS FIRST,
-               pickup_location_id ASC NULLS FIRST, dropoff_location_id ASC NULLS FIRST) AS rn
+               pickup_location_id ASC NULLS FIRST, dropoff_location_id ASC NULLS FIRST,
+               rate_code ASC NULLS FIRST, store_and_fwd_flag ASC NULLS FIRST, extra ASC NULLS FIRST,
+               mta_tax ASC NULLS FIRST, imp_surcharge ASC NULLS FIRST, airport_fee ASC NULLS FIRST) AS rn
   FROM (SELECT DISTINCT * EXCLUDE (data_file_year, data_file_month) FROM trip_revisions)
 ) WHERE rn = 1
 """

@@ -26,8 +26,11 @@ SURVIVOR_ORDER = [
     "pickup_location_id",
     "dropoff_location_id",
 ]
-# The same order in raw column names.
-RAW_SURVIVOR_ORDER = SURVIVOR_ORDER
+# Order among differing raw rows of one key: the staging order, then every
+# other raw column, so the surviving raw row is fully determined.
+OTHER_TRIP_COLUMNS = ["rate_code", "store_and_fwd_flag", "extra", "mta_tax", "imp_surcharge", "airport_fee"]
+TRIP_SURVIVOR_ORDER = SURVIVOR_ORDER + OTHER_TRIP_COLUMNS
+RAW_SURVIVOR_ORDER = TRIP_SURVIVOR_ORDER + ["data_file_year", "data_file_month"]
 
 # Staging checks in the order they are reported for a rejected row.
 REJECT_REASONS = [
@@ -194,7 +197,10 @@ SELECT * EXCLUDE (rn, data_file_year, data_file_month) FROM (
       PARTITION BY vendor_id, pickup_datetime, dropoff_datetime, trip_distance, total_amount
       ORDER BY fare_amount ASC NULLS FIRST, tip_amount ASC NULLS FIRST, tolls_amount ASC NULLS FIRST,
                payment_type ASC NULLS FIRST, passenger_count ASC NULLS FIRST,
-               pickup_location_id ASC NULLS FIRST, dropoff_location_id ASC NULLS FIRST) AS rn
+               pickup_location_id ASC NULLS FIRST, dropoff_location_id ASC NULLS FIRST,
+               rate_code ASC NULLS FIRST, store_and_fwd_flag ASC NULLS FIRST, extra ASC NULLS FIRST,
+               mta_tax ASC NULLS FIRST, imp_surcharge ASC NULLS FIRST, airport_fee ASC NULLS FIRST,
+               data_file_year ASC NULLS FIRST, data_file_month ASC NULLS FIRST) AS rn
   FROM raw_trips
 ) WHERE rn = 1
 """
