@@ -6,6 +6,6 @@ by data-quality tests. All work is expressed with DataFrames so Catalyst
 prunes, pushes down and distributes it.
 """
 
-from meterflow.config import use_utc
+from meterflow.config import configure_session
 
-__all__ = ["use_utc"]
+__all__ = ["configure_session"]

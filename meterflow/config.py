@@ -10,9 +10,16 @@ from pyspark.sql import SparkSession
 SESSION_TIME_ZONE = "UTC"
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Evaluate dates and hours in UTC, whatever zone the cluster runs in."""
+def configure_session(spark: SparkSession) -> SparkSession:
+    """Evaluate dates and hours in UTC, whatever zone the cluster runs in.
+
+    It also turns off the map-side pre-cut of ``row_number() = 1``
+    de-duplication: trip keys repeat rarely (a few percent of rows), so
+    sorting every row before the shuffle to drop them costs more than the
+    shuffle it saves; the one sort after the shuffle remains.
+    """
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "-1")
     return spark
 
 

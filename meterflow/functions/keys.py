@@ -26,21 +26,17 @@ SEPARATOR = "|"
 def timestamp_text(ts: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS[.ffffff]+00`` of a timestamp read in UTC.
 
-    The session time zone must be UTC (see :func:`meterflow.use_utc`).
+    Spark's own timestamp-to-text cast already omits a zero fraction and
+    trailing fraction zeros, so only the zone suffix is added. The session
+    time zone must be UTC (see :func:`meterflow.configure_session`).
     """
-    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
-    fraction = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
-    return F.concat(
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
-        F.when(micros != 0, F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
-        F.lit("+00"),
-    )
+    return F.concat(ts.cast("string"), F.lit("+00"))
 
 
 def decimal_text(value: Column) -> Column:
     """Shortest plain text of a decimal: trailing fraction zeros and dot removed."""
     text = value.cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, "0+$", ""), "\\.$", "")
+    trimmed = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
     return F.when(F.instr(text, ".") > 0, trimmed).otherwise(text)
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.config import fresh_run_dir, use_utc
+from meterflow.config import fresh_run_dir, configure_session
 from meterflow.operators import analytics, approx, audits, quality, revisions
 from meterflow.operators.dims import borough_regions, dim_pickup_zones, dim_time_of_day
 from meterflow.operators.enrich import enrich
@@ -35,7 +35,7 @@ ALL_FILE_MONTHS = list(range(1, 9))
 
 
 def _setup(spark: SparkSession, data_dir: str) -> TripTables:
-    use_utc(spark)
+    configure_session(spark)
     return TripTables(data_dir.rstrip("/"))
 
 

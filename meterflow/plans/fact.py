@@ -172,19 +172,33 @@ def incremental_load(fact: FactTable, raw_table: DataFrame, updated_at: dt.datet
     return LoadResult(mark, fact.append(rows), stamp)
 
 
+def touched_days(rows: DataFrame) -> DataFrame:
+    """Distinct non-null pickup days of ``rows``: one row per calendar day."""
+    return rows.where(F.col("pickup_date").isNotNull()).select("pickup_date").distinct()
+
+
+def only_days(table: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of ``table`` on the given days.
+
+    ``days`` holds one row per calendar day, so its size is bounded by the
+    calendar (a few hundred rows per year of data), never by the trips:
+    it is broadcast, and Spark turns the semi-join into dynamic partition
+    pruning of ``table``'s day partitions instead of shuffling the table.
+    """
+    return table.join(F.broadcast(days), "pickup_date", "left_semi")
+
+
 def affected_days_load(
     fact: FactTable, raw_table: DataFrame, batch: DataFrame, updated_at: dt.datetime | None = None
 ) -> None:
     """Rebuild every pickup day present in ``batch`` from all raw rows of that day.
 
-    The batch's days drive a semi-join on the raw table's partition column,
-    which Spark turns into dynamic partition pruning: only those day folders
-    are scanned. The rebuilt days then replace their partitions in the fact;
+    The batch's days restrict the raw table by partition pruning
+    (:func:`only_days`): only those day folders are scanned. The rebuilt days then replace their partitions in the fact;
     other days are not rewritten. Late rows are never lost this way.
     """
     stamp = F.lit(updated_at or run_stamp()).cast("timestamp")
-    days = batch.where(F.col("pickup_date").isNotNull()).select("pickup_date").distinct()
-    day_rows = raw_table.join(days, "pickup_date", "left_semi")
+    day_rows = only_days(raw_table, touched_days(batch))
     fact.overwrite_days(build_fact(day_rows, stamp))
 
 
@@ -201,10 +215,7 @@ def merged_days(current: DataFrame, changes: DataFrame) -> DataFrame:
     of those days whose key is not changed stay; changed keys take the new
     row; new keys are inserted.
     """
-    days = changes.select("pickup_date").distinct()
-    kept = current.join(days, "pickup_date", "left_semi").join(
-        changes.select("trip_key"), "trip_key", "left_anti"
-    )
+    kept = only_days(current, touched_days(changes)).join(changes.select("trip_key"), "trip_key", "left_anti")
     return kept.unionByName(changes.select(*FACT_COLUMNS))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.plans.fact import FACT_ROWS_SQL, FactTable, affected_days_load, run_stamp
+from meterflow.plans.fact import FACT_ROWS_SQL, FactTable, affected_days_load, only_days, run_stamp, touched_days
 from meterflow.sources.tables import read_raw_table
 from meterflow.streaming.sources import raw_table_stream, run_available
 
@@ -22,7 +22,7 @@ COUNT_SCHEMA = "pickup_location_id string, hour_start timestamp, trips bigint, t
 
 def merge_batch_into_fact(spark: SparkSession, raw_path: str, fact: FactTable, batch: DataFrame) -> DataFrame:
     """Rebuild the fact days a batch touches from the raw table; returns those days."""
-    days = batch.where(F.col("pickup_date").isNotNull()).select("pickup_date").distinct().checkpoint(eager=True)
+    days = touched_days(batch).checkpoint(eager=True)
     affected_days_load(fact, read_raw_table(spark, raw_path), days, run_stamp())
     return days
 
@@ -56,7 +56,7 @@ def stream_zone_hourly_counts(
 
     def apply(batch: DataFrame, _id: int) -> None:
         days = merge_batch_into_fact(spark, raw_path, fact, batch)
-        counts = zone_hourly_counts(fact.read().join(days, "pickup_date", "left_semi"))
+        counts = zone_hourly_counts(only_days(fact.read(), days))
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             counts.write.mode("overwrite").partitionBy("pickup_date").parquet(counts_path)

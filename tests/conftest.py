@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from meterflow.config import use_utc
+from meterflow.config import configure_session
 
 
 def data_root() -> str:
@@ -32,7 +32,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None and session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    use_utc(session)
+    configure_session(session)
     yield session
 
 
