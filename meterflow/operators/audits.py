@@ -16,12 +16,15 @@ from meterflow.schemas import RAW_NATURAL_KEY, SOURCE_SCHEMA, TRIP_COLUMNS
 def duplicate_trip_report(raw: DataFrame) -> DataFrame:
     """Per source file month: rows, distinct rows, exact copies, keys and conflicting keys.
 
-    Three aggregations, each narrower than the one before: full rows with
-    their multiplicity, then keys with their number of distinct rows, then
-    months. Copies are counted map-side before any row crosses the network.
+    Rows are shuffled once, by month and natural key. Both following
+    aggregations (full rows with their multiplicity, then keys with their
+    number of distinct rows) group by supersets of those columns, so they
+    run inside that partitioning without a second shuffle. Only the per-month
+    totals move again, and they are combined map-side first.
     """
     all_columns = [f.name for f in SOURCE_SCHEMA.fields]
-    full_rows = raw.groupBy(*all_columns).agg(F.count(F.lit(1)).alias("n"))
+    by_key = raw.repartition("data_file_month", *RAW_NATURAL_KEY)
+    full_rows = by_key.groupBy(*all_columns).agg(F.count(F.lit(1)).alias("n"))
     keys = full_rows.groupBy("data_file_month", *RAW_NATURAL_KEY).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants")
     )

@@ -180,3 +180,72 @@ def build_selected(wh: Warehouse, zones_path: str, select: str) -> list[tuple[st
         else:
             wh.build_dim_pickup_zones(read_zones(wh.spark, zones_path))
     return [(m, m in chosen, wh.model_rows(m)) for m in MODELS]
+
+
+def _model_tests_sql() -> str:
+    from meterflow.operators.dims import DIM_PICKUP_ZONES_SQL, DIM_TIME_OF_DAY_SQL
+    from meterflow.operators.staging import STAGED_TRIPS_SQL
+    from meterflow.plans.fact import FACT_ROWS_SQL
+
+    models = {
+        "raw_trips": "raw_trips",
+        "staging_trips": f"({STAGED_TRIPS_SQL})",
+        "fct_trips": f"({FACT_ROWS_SQL})",
+        "dim_time_of_day": f"({DIM_TIME_OF_DAY_SQL})",
+        "dim_pickup_zones": f"({DIM_PICKUP_ZONES_SQL})",
+    }
+    checks = [
+        ("raw_trips", "pickup_datetime", "not_null", None),
+        ("raw_trips", "dropoff_datetime", "not_null", None),
+        ("staging_trips", "pickup_at", "not_null", None),
+        ("staging_trips", "dropoff_at", "not_null", None),
+        ("staging_trips", "trip_distance_miles", "not_null", None),
+        ("staging_trips", "total_amount", "not_null", None),
+        ("staging_trips", "trip_duration_minutes", "not_null", None),
+        ("staging_trips", "payment_type", "accepted_values", PAYMENT_CODES),
+        ("fct_trips", "trip_key", "not_null", None),
+        ("fct_trips", "pickup_date", "not_null", None),
+        ("fct_trips", "time_of_day", "not_null", None),
+        ("fct_trips", "day_type", "not_null", None),
+        ("fct_trips", "total_amount", "not_null", None),
+        ("fct_trips", "trip_key", "unique", None),
+        ("fct_trips", "time_of_day", "accepted_values", [b for b, _, _ in TIME_OF_DAY_BANDS]),
+        ("fct_trips", "day_type", "accepted_values", DAY_TYPES),
+        ("fct_trips", "payment_method", "accepted_values", PAYMENT_METHODS),
+        ("dim_time_of_day", "time_of_day", "not_null", None),
+        ("dim_time_of_day", "time_of_day", "unique", None),
+        ("dim_pickup_zones", "zone_id", "not_null", None),
+        ("dim_pickup_zones", "zone_name", "not_null", None),
+        ("dim_pickup_zones", "borough", "not_null", None),
+        ("dim_pickup_zones", "borough_region", "not_null", None),
+        ("dim_pickup_zones", "zone_id", "unique", None),
+        ("dim_pickup_zones", "borough", "accepted_values", ACCEPTED_BOROUGHS),
+        ("dim_pickup_zones", "borough_region", "accepted_values", REGIONS),
+    ]
+    parts = []
+    for model, column, test, values in checks:
+        source = models[model]
+        if test == "not_null":
+            failures = f"(SELECT count(*) FROM {source} AS t WHERE {column} IS NULL)"
+        elif test == "unique":
+            failures = (
+                f"(SELECT count(*) FROM (SELECT {column} FROM {source} AS t WHERE {column} IS NOT NULL "
+                f"GROUP BY {column} HAVING count(*) > 1))"
+            )
+        else:
+            listed = ", ".join(f"'{v}'" for v in values)
+            failures = (
+                f"(SELECT count(DISTINCT {column}) FROM {source} AS t "
+                f"WHERE {column} IS NOT NULL AND {column} NOT IN ({listed}))"
+            )
+        parts.append(f"SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test, {failures} AS failures")
+    parts.append(
+        f"SELECT 'fct_trips', '*', 'assert_no_negative_fares', "
+        f"(SELECT count(*) FROM ({FACT_ROWS_SQL}) AS t WHERE fare_amount < 0 OR total_amount < 0)"
+    )
+    union = "\nUNION ALL\n".join(parts)
+    return f"SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({union})"
+
+
+# Reference SQL (DuckDB) of the test report over freshly built models.
+MODEL_TESTS_SQL = _model_tests_sql()

@@ -78,3 +78,11 @@ def test_zone_join_is_broadcast_without_a_hint(spark, small_dir):
     joined = attach_zone(build_fact(tables.raw_trips(spark)), dim_pickup_zones(tables.zones(spark)), "pickup")
     joined.write.format("noop").mode("overwrite").save()
     assert "BroadcastHashJoin" in plan_text(joined)
+
+
+def test_duplicate_report_shuffles_rows_once(spark, small_dir):
+    from meterflow.operators.audits import duplicate_trip_report
+
+    text = formatted(duplicate_trip_report(TripTables(small_dir).raw_trips(spark)))
+    exchanges = [line for line in text.splitlines() if line.strip().startswith("Arguments: hashpartitioning")]
+    assert len(exchanges) == 2

@@ -7,7 +7,7 @@ import pytest
 from meterflow import jobs
 from meterflow.operators import analytics, audits, dims, joins, quality, revisions, staging
 from meterflow.operators.enrich import ENRICHED_TRIPS_SQL
-from meterflow.plans import fact
+from meterflow.plans import fact, flow
 from meterflow.schemas import FACT_COLUMNS
 from meterflow.sources import ingest
 from meterflow.streaming import fact_stream, monitors
@@ -72,6 +72,8 @@ SLOW_CASES = [
     (jobs.stream_quality_counts, monitors.QUALITY_COUNTS_SQL, None),
     (jobs.stream_freshness_monitor, monitors.FRESHNESS_BY_MONTH_SQL, None),
     (jobs.stream_resend_upserts, fact.UPSERT_RESENDS_SQL, FACT_FIXED),
+    (jobs.model_tests, flow.MODEL_TESTS_SQL, None),
+    (jobs.daily_flow, flow.MODEL_TESTS_SQL.replace("FROM raw_trips", "FROM (SELECT * FROM raw_trips WHERE data_file_month = 3)"), None),
 ]
 
 
