@@ -13,13 +13,12 @@ SESSION_TIME_ZONE = "UTC"
 def configure_session(spark: SparkSession) -> SparkSession:
     """Evaluate dates and hours in UTC, whatever zone the cluster runs in.
 
-    It also turns off the map-side pre-cut of ``row_number() = 1``
-    de-duplication: trip keys repeat rarely (a few percent of rows), so
-    sorting every row before the shuffle to drop them costs more than the
-    shuffle it saves; the one sort after the shuffle remains.
+    Spark's map-side cut of ``row_number() = 1`` (the partial window group
+    limit) stays on: one trip key may repeat a great many times (a file
+    loaded over and over), and the cut turns those copies into one row per
+    map task before the shuffle, so no single task receives the whole group.
     """
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
-    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "-1")
     return spark
 
 

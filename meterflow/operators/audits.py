@@ -16,15 +16,14 @@ from meterflow.schemas import RAW_NATURAL_KEY, SOURCE_SCHEMA, TRIP_COLUMNS
 def duplicate_trip_report(raw: DataFrame) -> DataFrame:
     """Per source file month: rows, distinct rows, exact copies, keys and conflicting keys.
 
-    Rows are shuffled once, by month and natural key. Both following
-    aggregations (full rows with their multiplicity, then keys with their
-    number of distinct rows) group by supersets of those columns, so they
-    run inside that partitioning without a second shuffle. Only the per-month
-    totals move again, and they are combined map-side first.
+    Each step is an aggregate that Spark combines inside every map task
+    before its shuffle: exact copies of a row collapse to one row with its
+    multiplicity before any row moves, then distinct rows collapse to one
+    row per key, then keys to one row per month. However many copies one
+    row or one key has, no task receives them all.
     """
     all_columns = [f.name for f in SOURCE_SCHEMA.fields]
-    by_key = raw.repartition("data_file_month", *RAW_NATURAL_KEY)
-    full_rows = by_key.groupBy(*all_columns).agg(F.count(F.lit(1)).alias("n"))
+    full_rows = raw.groupBy(*all_columns).agg(F.count(F.lit(1)).alias("n"))
     keys = full_rows.groupBy("data_file_month", *RAW_NATURAL_KEY).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants")
     )

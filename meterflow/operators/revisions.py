@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.keys import surrogate_key
 from meterflow.operators.enrich import enrich
-from meterflow.operators.staging import TRIP_SURVIVOR_ORDER, clean_trips, passes_staging, survivor_order
+from meterflow.operators.staging import TRIP_SURVIVOR_ORDER, clean_trips, first_per_key_counted, passes_staging
 from meterflow.plans.fact import FACT_ROWS_SQL, fact_rows, latest_per_key
 from meterflow.sql_text import trip_key as trip_key_sql
 from meterflow.schemas import RAW_NATURAL_KEY, TRIP_COLUMNS
@@ -28,16 +28,15 @@ REVISABLE_FIELDS = [
 def latest_trip_revisions(revisions: DataFrame) -> DataFrame:
     """Newest revision per natural key, with the number of distinct revisions of the key.
 
-    Exact repeats count once. Among differing rows issued at the same time
-    the survivor order decides.
+    Exact repeats count once: the distinct step drops them inside each map
+    task. Among differing rows issued at the same time the survivor order
+    decides. Newest first is an ascending order on the negated time (a
+    missing time sorts last).
     """
     distinct = revisions.select(*TRIP_COLUMNS, "revised_at").distinct()
-    by_key = Window.partitionBy(*RAW_NATURAL_KEY)
-    order = [F.col("revised_at").desc()] + survivor_order(TRIP_SURVIVOR_ORDER)
-    ranked = distinct.withColumn("revisions", F.count(F.lit(1)).over(by_key)).withColumn(
-        "_rank", F.row_number().over(by_key.orderBy(*order))
-    )
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    newest_first = [F.col("revised_at").isNull(), -F.unix_micros("revised_at")]
+    order = newest_first + [F.col(c) for c in TRIP_SURVIVOR_ORDER]
+    return first_per_key_counted(distinct, RAW_NATURAL_KEY, order, "revisions")
 
 
 def revision_fact_rows(revisions: DataFrame, updated_at=None) -> DataFrame:

@@ -106,8 +106,10 @@ def clean_trips(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 def keep_first_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     """One row per ``key``: the first by ``order``.
 
-    ``row_number() = 1`` lets Spark cut each key to one row before the
-    shuffle as well as after it, so exact copies never cross the network.
+    ``row_number() = 1`` lets Spark cut each key to one row in every map
+    task before the shuffle (a partial window group limit) as well as after
+    it, so however often a key repeats, the shuffle carries at most one row
+    of it per map task.
     """
     window = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
@@ -133,13 +135,25 @@ def rejected_trips(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
 
 
+def first_per_key_counted(df: DataFrame, key: list[str], order: list[Column], count_name: str) -> DataFrame:
+    """One row per ``key``, the first by ``order``, with the number of rows the key had.
+
+    ``order`` holds expressions sorted ascending with nulls first; the rest
+    of the row breaks remaining ties, so the survivor is fully determined.
+    Count and survivor are one aggregate (``min`` of a struct), which Spark
+    combines inside every map task before the shuffle: a key held by a third
+    of all rows still reaches its reducer as one row per map task. A window
+    count would need every row of the key in one task.
+    """
+    rest = [c for c in df.columns if c not in key]
+    first = F.min(F.struct(*[e.alias(f"_o{i}") for i, e in enumerate(order)], F.struct(*rest).alias("_row")))
+    counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias(count_name), first.alias("_first"))
+    return counted.select(*key, "_first._row.*", count_name).select(*df.columns, count_name)
+
+
 def dedup_raw_by_key(raw: DataFrame) -> DataFrame:
     """One raw row per natural key, without the staging filter, with its copy count."""
-    window = Window.partitionBy(*RAW_NATURAL_KEY)
-    ranked = raw.withColumn("copies", F.count(F.lit(1)).over(window)).withColumn(
-        "_rank", F.row_number().over(window.orderBy(*survivor_order(RAW_SURVIVOR_ORDER)))
-    )
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    return first_per_key_counted(raw, RAW_NATURAL_KEY, [F.col(c) for c in RAW_SURVIVOR_ORDER], "copies")
 
 
 # Reference SQL (DuckDB) of the staging model over a ``raw_trips`` view.

@@ -80,9 +80,30 @@ def test_zone_join_is_broadcast_without_a_hint(spark, small_dir):
     assert "BroadcastHashJoin" in plan_text(joined)
 
 
-def test_duplicate_report_shuffles_rows_once(spark, small_dir):
+def test_duplicate_report_combines_copies_before_the_shuffle(spark, small_dir):
     from meterflow.operators.audits import duplicate_trip_report
 
     text = formatted(duplicate_trip_report(TripTables(small_dir).raw_trips(spark)))
-    exchanges = [line for line in text.splitlines() if line.strip().startswith("Arguments: hashpartitioning")]
-    assert len(exchanges) == 2
+    assert "HashAggregate" in _map_side(text)
+    assert "RepartitionByExpression" not in text and "REPARTITION_BY_COL" not in text
+
+
+def _map_side(text: str) -> str:
+    """The operator tree of a formatted plan below its first exchange: the map side."""
+    tree = text.split("\n\n")[0]
+    return tree.split("Exchange")[1]
+
+
+def test_staging_cuts_each_key_to_one_row_before_the_shuffle(spark, small_dir):
+    text = formatted(staged_trips(TripTables(small_dir).raw_trips(spark)))
+    assert "WindowGroupLimit" in _map_side(text)
+    assert "row_number(), 1, Partial" in text
+
+
+def test_copy_count_is_combined_before_the_shuffle(spark, small_dir):
+    from meterflow.operators.staging import dedup_raw_by_key
+
+    text = formatted(dedup_raw_by_key(TripTables(small_dir).raw_trips(spark)))
+    assert "partial_count(1)" in text and "partial_min(" in text
+    assert "Aggregate" in _map_side(text)
+    assert "Window" not in text

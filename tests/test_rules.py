@@ -248,3 +248,36 @@ def test_declared_schema_mismatch_fails(spark, tmp_path_factory):
     bad.write.mode("overwrite").parquet(folder)
     with pytest.raises(SchemaMismatch):
         read_source(spark, folder)
+
+
+def test_hot_key_keeps_one_survivor_and_counts_every_copy(spark):
+    from meterflow.operators.revisions import latest_trip_revisions
+    from meterflow.operators.staging import dedup_raw_by_key
+
+    # One natural key repeated 6,000 times over eight partitions, some copies
+    # differing in fare, next to a few ordinary trips.
+    hot = [{"fare_amount": D("10")}] * 5000 + [{"fare_amount": D("9.5")}] * 1000
+    other = [{"pickup_location_id": str(z), "total_amount": D(str(20 + z))} for z in range(5)]
+    raw = _raw(spark, hot + other).repartition(8)
+    deduped = dedup_raw_by_key(raw)
+    rows = {r["total_amount"]: (r["copies"], r["fare_amount"]) for r in deduped.collect()}
+    assert rows[D("12.8")] == (6000, D("9.5"))
+    assert sorted(c for c, _ in rows.values()) == [1, 1, 1, 1, 1, 6000]
+    assert staged_trips(raw).count() == 6
+    stamped = raw.drop("data_file_year", "data_file_month").withColumns(
+        {"revised_at": F.lit(dt.datetime(2022, 4, 1)).cast("timestamp"), "data_file_year": F.lit(2022).cast("bigint"),
+         "data_file_month": F.lit(4).cast("bigint")}
+    )
+    latest = {r["total_amount"]: (r["revisions"], r["fare_amount"]) for r in latest_trip_revisions(stamped).collect()}
+    assert latest[D("12.8")] == (2, D("9.5"))
+
+
+def test_newest_revision_wins_over_survivor_order(spark):
+    from meterflow.operators.revisions import latest_trip_revisions
+
+    rows = _raw(spark, [{"fare_amount": D("9")}, {"fare_amount": D("11")}, {"fare_amount": D("11")}])
+    stamps = F.when(F.col("fare_amount") == D("11"), F.lit(dt.datetime(2022, 5, 1))).otherwise(
+        F.lit(dt.datetime(2022, 4, 1))
+    )
+    latest = latest_trip_revisions(rows.withColumn("revised_at", stamps.cast("timestamp"))).collect()
+    assert [(r["fare_amount"], r["revisions"]) for r in latest] == [(D("11"), 2)]
