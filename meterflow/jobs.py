@@ -329,6 +329,12 @@ def trips_by_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.trips_by_zone_pair(_fact(spark, tables), _zones_dim(spark, tables))
 
 
+def zone_pair_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone pairs whose fare per mile is far out of line with their distance band."""
+    tables = _setup(spark, data_dir)
+    return analytics.zone_pair_outliers(_fact(spark, tables))
+
+
 def daily_trips_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _setup(spark, data_dir)
     return analytics.daily_trips_by_region(_fact(spark, tables), _zones_dim(spark, tables))
@@ -392,6 +398,12 @@ def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.resend_audit(tables.revisions(spark), _fact(spark, tables))
 
 
+def revision_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of issue: revision lag after pickup and how often each field changes."""
+    tables = _setup(spark, data_dir)
+    return revisions.revision_lag_report(tables.revisions(spark), _fact(spark, tables))
+
+
 # -- data tests ------------------------------------------------------------------------------
 
 

@@ -17,6 +17,10 @@ from meterflow.plans.fact import FACT_ROWS_SQL
 HISTOGRAM_BIN_MINUTES = 5
 HISTOGRAM_TOP_MINUTES = 300
 TOP_ZONES_PER_DAY = 5
+# A zone pair's fare per mile is far off when it is at least this many times
+# its distance band's, or at most the inverse; pairs need this many trips.
+PAIR_OUTLIER_FACTOR = 2.0
+PAIR_OUTLIER_MIN_TRIPS = 10
 
 
 def _trips() -> F.Column:
@@ -263,6 +267,45 @@ def distance_mix_by_borough(fact: DataFrame, zones_dim: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of each analysis over ``raw_trips`` and ``taxi_zones`` views.
+def zone_pair_outliers(
+    fact: DataFrame, factor: float = PAIR_OUTLIER_FACTOR, min_trips: int = PAIR_OUTLIER_MIN_TRIPS
+) -> DataFrame:
+    """Zone pairs whose fare per mile lies far outside that of their distance band.
+
+    Per pickup zone, drop-off zone and distance band: total fare over total
+    miles, against the same ratio over the whole band. A pair with at least
+    ``min_trips`` trips in the band is listed when its ratio is ``factor``
+    times the band's or more, or ``1 / factor`` of it or less: meters that
+    charge out of line with the distance, or zone ids that do not fit it.
+
+    Trips are grouped once (map-side combined); the band totals are summed
+    from those groups, so the fact is not grouped a second time.
+    """
+    pairs = fact.groupBy("pickup_location_id", "dropoff_location_id", "trip_distance_category").agg(
+        _trips(),
+        F.sum("trip_distance_miles").alias("miles"),
+        F.sum("fare_amount").alias("fare_amount"),
+    )
+    bands = pairs.groupBy("trip_distance_category").agg(
+        (F.sum("fare_amount").cast("double") / F.sum("miles").cast("double")).alias("band_fare_per_mile")
+    )
+    rated = pairs.join(bands, "trip_distance_category").withColumn(
+        "fare_per_mile", F.col("fare_amount").cast("double") / F.col("miles").cast("double")
+    )
+    ratio = F.col("fare_per_mile") / F.col("band_fare_per_mile")
+    return rated.select(
+        "pickup_location_id",
+        "dropoff_location_id",
+        "trip_distance_category",
+        "trips",
+        "miles",
+        "fare_amount",
+        "fare_per_mile",
+        "band_fare_per_mile",
+        ratio.alias("ratio_to_band"),
+    ).where((F.col("trips") >= min_trips) & ((F.col("ratio_to_band") >= factor) | (F.col("ratio_to_band") <= 1 / factor)))
+
+
 _FACT = f"WITH fact AS ({FACT_ROWS_SQL}), zones AS ({DIM_PICKUP_ZONES_SQL}) "
 
 HOURLY_TRIP_COUNTS_SQL = _FACT + """
@@ -385,3 +428,22 @@ SELECT borough, trip_distance_category, trips, trips / sum(trips) OVER (PARTITIO
 FROM (SELECT z.borough, f.trip_distance_category, count(*) AS trips
       FROM fact f LEFT JOIN zones z ON z.zone_id = f.pickup_location_id GROUP BY ALL)
 """
+
+ZONE_PAIR_OUTLIERS_SQL = _FACT + f"""
+, pairs AS (
+  SELECT pickup_location_id, dropoff_location_id, trip_distance_category, count(*) AS trips,
+         sum(trip_distance_miles) AS miles, sum(fare_amount) AS fare_amount
+  FROM fact GROUP BY ALL
+), bands AS (
+  SELECT trip_distance_category, CAST(sum(fare_amount) AS DOUBLE) / CAST(sum(miles) AS DOUBLE) AS band_fare_per_mile
+  FROM pairs GROUP BY ALL
+), rated AS (
+  SELECT p.*, CAST(p.fare_amount AS DOUBLE) / CAST(p.miles AS DOUBLE) AS fare_per_mile, b.band_fare_per_mile
+  FROM pairs p JOIN bands b USING (trip_distance_category)
+)
+SELECT pickup_location_id, dropoff_location_id, trip_distance_category, trips, miles, fare_amount, fare_per_mile,
+       band_fare_per_mile, fare_per_mile / band_fare_per_mile AS ratio_to_band
+FROM rated
+WHERE trips >= {PAIR_OUTLIER_MIN_TRIPS}
+  AND (fare_per_mile / band_fare_per_mile >= {PAIR_OUTLIER_FACTOR} OR fare_per_mile / band_fare_per_mile <= 1 / {PAIR_OUTLIER_FACTOR})
+"""

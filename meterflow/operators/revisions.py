@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.keys import surrogate_key
+from meterflow.functions.classify import payment_method
 from meterflow.operators.enrich import enrich
 from meterflow.operators.staging import TRIP_SURVIVOR_ORDER, clean_trips, first_per_key_counted, passes_staging
 from meterflow.plans.fact import FACT_ROWS_SQL, fact_rows, latest_per_key
@@ -71,6 +72,56 @@ def resend_audit(revisions: DataFrame, fact: DataFrame) -> DataFrame:
     return decided.unionByName(rejected.select("trip_key", F.lit("rejected").alias("action"), empty.alias("changed")))
 
 
+# Fact fields whose changes the lag report counts, as (report name, revision value, fact column).
+LAG_REPORT_FIELDS = [
+    ("fare_changed", "fare_amount", "fare_amount"),
+    ("tip_changed", "tip_amount", "tip_amount"),
+    ("passengers_changed", "passenger_count", "passenger_count"),
+    ("payment_changed", "payment_method", "payment_method"),
+]
+
+
+def revision_lag_report(revisions: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per month of issue: how long after pickup corrections arrive and what they change.
+
+    Every distinct revision row counts (a trip revised twice counts twice;
+    exact repeats once). ``matched_trips`` are revisions of a trip in the
+    fact, ``new_trips`` the rest. The lag runs from pickup to issue, in
+    whole minutes, reported in hours. The change counts compare each matched
+    revision with its fact trip, nulls equal to nulls.
+
+    The revisions meet the fact in one join on ``trip_key``, which is unique
+    in the fact, and the result is grouped by month with map-side combining.
+    """
+    distinct = revisions.select(*TRIP_COLUMNS, "revised_at").distinct()
+    keyed = distinct.select(
+        surrogate_key(distinct, RAW_NATURAL_KEY).alias("trip_key"),
+        F.trunc(F.to_date("revised_at"), "month").alias("revision_month"),
+        F.timestamp_diff("MINUTE", F.col("pickup_datetime"), F.col("revised_at")).alias("lag_minutes"),
+        "fare_amount",
+        "tip_amount",
+        "passenger_count",
+        payment_method(F.col("payment_type")).alias("payment_method"),
+    )
+    current = fact.select(
+        "trip_key", F.lit(True).alias("_in_fact"), *[F.col(c).alias(f"_f_{c}") for _, _, c in LAG_REPORT_FIELDS]
+    )
+    compared = keyed.join(current, "trip_key", "left")
+    matched = F.col("_in_fact").isNotNull()
+    changes = [
+        F.count_if(matched & ~F.col(rev).eqNullSafe(F.col(f"_f_{col}"))).alias(name)
+        for name, rev, col in LAG_REPORT_FIELDS
+    ]
+    return compared.groupBy("revision_month").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.count_if(matched).alias("matched_trips"),
+        F.count_if(~matched).alias("new_trips"),
+        (F.avg("lag_minutes") / 60).alias("avg_lag_hours"),
+        (F.max("lag_minutes") / 60).alias("max_lag_hours"),
+        *changes,
+    )
+
+
 # Reference SQL (DuckDB): newest revision per natural key over a ``trip_revisions`` view.
 LATEST_TRIP_REVISIONS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
@@ -114,3 +165,29 @@ FROM revised r LEFT JOIN fact f ON f.trip_key = r.trip_key
 UNION ALL
 SELECT trip_key, 'rejected', CAST([] AS VARCHAR[]) FROM rejected
 """
+
+# Reference SQL (DuckDB): revision lag and changed fields per month of issue.
+REVISION_LAG_REPORT_SQL = f"""
+WITH rev AS (SELECT DISTINCT * EXCLUDE (data_file_year, data_file_month) FROM trip_revisions),
+keyed AS (
+  SELECT {trip_key_sql("vendor_id", "pickup_datetime", "dropoff_datetime", "trip_distance", "total_amount")} AS trip_key,
+    CAST(date_trunc('month', timezone('UTC', revised_at)) AS DATE) AS revision_month,
+    datesub('minute', timezone('UTC', pickup_datetime), timezone('UTC', revised_at)) AS lag_minutes,
+    fare_amount, tip_amount, passenger_count,
+    CASE payment_type WHEN '1' THEN 'credit_card' WHEN '2' THEN 'cash' WHEN '3' THEN 'no_charge'
+         WHEN '4' THEN 'dispute' ELSE 'other' END AS payment_method
+  FROM rev
+),
+fact AS ({FACT_ROWS_SQL})
+SELECT k.revision_month, count(*) AS revisions, count(f.trip_key) AS matched_trips,
+  count(*) - count(f.trip_key) AS new_trips,
+  avg(k.lag_minutes) / 60 AS avg_lag_hours, max(k.lag_minutes) / 60 AS max_lag_hours,
+  count(*) FILTER (WHERE f.trip_key IS NOT NULL AND k.fare_amount IS DISTINCT FROM f.fare_amount) AS fare_changed,
+  count(*) FILTER (WHERE f.trip_key IS NOT NULL AND k.tip_amount IS DISTINCT FROM f.tip_amount) AS tip_changed,
+  count(*) FILTER (WHERE f.trip_key IS NOT NULL AND k.passenger_count IS DISTINCT FROM f.passenger_count)
+    AS passengers_changed,
+  count(*) FILTER (WHERE f.trip_key IS NOT NULL AND k.payment_method IS DISTINCT FROM f.payment_method)
+    AS payment_changed
+FROM keyed k LEFT JOIN fact f ON f.trip_key = k.trip_key
+GROUP BY k.revision_month
+"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from meterflow import jobs
-from meterflow.operators import analytics, audits, dims, staging
+from meterflow.operators import analytics, audits, dims, revisions, staging
 from meterflow.plans import fact
 from meterflow.schemas import FACT_COLUMNS
 from tests.compare import assert_same
@@ -32,6 +32,8 @@ CASES = [
     (jobs.duplicate_trip_report, audits.DUPLICATE_TRIP_REPORT_SQL, None),
     (jobs.raw_fact_reconciliation, audits.RAW_FACT_RECONCILIATION_SQL, None),
     (jobs.week_over_week_borough, analytics.WEEK_OVER_WEEK_BOROUGH_SQL, None),
+    (jobs.latest_trip_revisions, revisions.LATEST_TRIP_REVISIONS_SQL, None),
+    (jobs.revision_lag_report, revisions.REVISION_LAG_REPORT_SQL, None),
 ]
 
 

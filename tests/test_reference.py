@@ -58,6 +58,8 @@ CASES = [
     (jobs.source_freshness, quality.SOURCE_FRESHNESS_SQL, None),
     (jobs.latest_trip_revisions, revisions.LATEST_TRIP_REVISIONS_SQL, None),
     (jobs.resend_audit, revisions.RESEND_AUDIT_SQL, None),
+    (jobs.revision_lag_report, revisions.REVISION_LAG_REPORT_SQL, None),
+    (jobs.zone_pair_outliers, analytics.ZONE_PAIR_OUTLIERS_SQL, None),
     (jobs.ingest_month, ingest.INGEST_MONTH_SQL, None),
     (jobs.flow_month_ingest, ingest.INGEST_MONTH_SQL, None),
     (jobs.ingest_month_rerun, ingest.INGEST_MONTH_RERUN_SQL, None),

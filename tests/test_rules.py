@@ -281,3 +281,52 @@ def test_newest_revision_wins_over_survivor_order(spark):
     )
     latest = latest_trip_revisions(rows.withColumn("revised_at", stamps.cast("timestamp"))).collect()
     assert [(r["fare_amount"], r["revisions"]) for r in latest] == [(D("11"), 2)]
+
+
+def test_zone_pair_outliers_against_brute_force(spark):
+    from meterflow.operators.analytics import zone_pair_outliers
+
+    # (pickup, drop-off, band, trips, miles per trip, fare per trip)
+    groups = [("1", str(z), "short", 10, "2", "10") for z in range(10, 20)]
+    groups += [
+        ("2", "3", "short", 10, "2", "50"),  # five times the band: listed
+        ("4", "5", "short", 12, "2", "1"),  # far below the band: listed
+        ("6", "7", "short", 9, "2", "50"),  # too few trips
+        (None, "8", "short", 10, "2", "40"),  # unknown pickup zone, still a pair
+        ("1", "10", "long", 10, "20", "60"),
+    ]
+    rows = [
+        (pu, do, band, D(miles), D(fare))
+        for pu, do, band, n, miles, fare in groups
+        for _ in range(n)
+    ]
+    fact = spark.createDataFrame(
+        rows,
+        "pickup_location_id string, dropoff_location_id string, trip_distance_category string, "
+        "trip_distance_miles decimal(38,9), fare_amount decimal(38,9)",
+    )
+    band_rate = {}
+    for band in {g[2] for g in groups}:
+        members = [g for g in groups if g[2] == band]
+        band_rate[band] = sum(n * float(f) for *_, n, _, f in members) / sum(n * float(m) for *_, n, m, _ in members)
+    def as_text(key):
+        return tuple("" if v is None else v for v in key)
+
+    expected = sorted(
+        (
+            (pu, do, band)
+            for pu, do, band, n, miles, fare in groups
+            if n >= 10 and not (0.5 < float(fare) / float(miles) / band_rate[band] < 2.0)
+        ),
+        key=as_text,
+    )
+    got = sorted(
+        (
+            (r["pickup_location_id"], r["dropoff_location_id"], r["trip_distance_category"])
+            for r in zone_pair_outliers(fact).collect()
+        ),
+        key=as_text,
+    )
+    assert got == expected
+    assert ("2", "3", "short") in got and ("4", "5", "short") in got and (None, "8", "short") in got
+    assert ("6", "7", "short") not in got and ("1", "10", "short") not in got
