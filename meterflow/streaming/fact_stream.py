@@ -21,8 +21,13 @@ COUNT_SCHEMA = "pickup_location_id string, hour_start timestamp, trips bigint, t
 
 
 def merge_batch_into_fact(spark: SparkSession, raw_path: str, fact: FactTable, batch: DataFrame) -> DataFrame:
-    """Rebuild the fact days a batch touches from the raw table; returns those days."""
-    days = touched_days(batch).checkpoint(eager=True)
+    """Rebuild the fact days a batch touches from the raw table; returns those days.
+
+    The days come from the batch's own raw files, which the rewrite of the
+    fact never changes, so they can be evaluated again after it (inside
+    each plan's broadcast of the day list) without being stored.
+    """
+    days = touched_days(batch)
     affected_days_load(fact, read_raw_table(spark, raw_path), days, run_stamp())
     return days
 
