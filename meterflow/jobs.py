@@ -22,7 +22,7 @@ from meterflow.operators.joins import attach_time_of_day, attach_zone
 from meterflow.operators.staging import dedup_raw_by_key, staged_trips
 from meterflow.functions.keys import surrogate_key as key_of
 from meterflow.plans import flow, loads
-from meterflow.plans.fact import build_fact, full_build, upsert
+from meterflow.plans.fact import build_fact, days_reloaded, full_build, reload_days, run_stamp, upsert
 from meterflow.plans.warehouse import Warehouse
 from meterflow.schemas import FACT_COLUMNS, NATURAL_KEY, SOURCE_SCHEMA, TRIP_COLUMNS
 from meterflow.sources import ingest as ingest_jobs
@@ -169,6 +169,24 @@ def fct_trips_affected_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.fact.read()
 
 
+def fct_trips_day_reload(
+    spark: SparkSession, data_dir: str, days: tuple[dt.date, ...] = (dt.date(2022, 3, 15),)
+) -> DataFrame:
+    """Build the fact, then reload only ``days`` from the raw table.
+
+    Returns one row per fact day with its trips and whether that day was
+    rewritten by the reload; every other day keeps the first build's rows.
+    """
+    tables = _setup(spark, data_dir)
+    wh = _warehouse(spark, "day-reload")
+    for month in ALL_FILE_MONTHS:
+        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, YEAR, month)
+    full_build(wh.fact, wh.raw())
+    stamp = run_stamp()
+    reload_days(wh.fact, wh.raw(), list(days), stamp)
+    return days_reloaded(wh.fact.read(), stamp)
+
+
 def fct_trips_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the fact incrementally, then rebuild it from scratch over all raw trips."""
     tables = _setup(spark, data_dir)

@@ -202,6 +202,31 @@ def affected_days_load(
     fact.overwrite_days(build_fact(day_rows, stamp))
 
 
+def reload_days(
+    fact: FactTable, raw_table: DataFrame, days: list[dt.date], updated_at: dt.datetime | None = None
+) -> None:
+    """Rebuild the named pickup days from all raw rows of those days.
+
+    Used when the source repairs some days: only those day folders of the
+    raw table are scanned (the day list is a literal ``IN`` filter on the
+    partition column) and only those fact partitions are rewritten. Every
+    other day keeps its files and load time. A named day with no raw rows
+    left keeps its old partition: dynamic overwrite only replaces
+    partitions that receive rows.
+    """
+    stamp = F.lit(updated_at or run_stamp()).cast("timestamp")
+    day_rows = raw_table.where(F.col("pickup_date").isin([F.lit(d) for d in days]))
+    fact.overwrite_days(build_fact(day_rows, stamp))
+
+
+def days_reloaded(fact: DataFrame, updated_at: dt.datetime) -> DataFrame:
+    """Per fact day: trips and whether every row of the day carries the load time ``updated_at``."""
+    return fact.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.bool_and(F.col("updated_at") == F.lit(updated_at).cast("timestamp")).alias("reloaded"),
+    )
+
+
 def latest_per_key(revised: DataFrame) -> DataFrame:
     """Newest revision per natural key; ties broken by the survivor order."""
     order = [F.col("revised_at").desc()] + survivor_order(SURVIVOR_ORDER)
@@ -270,3 +295,12 @@ SELECT * FROM fact WHERE trip_key NOT IN (SELECT trip_key FROM revised)
 UNION ALL
 SELECT * FROM revised
 """
+
+
+# Reference SQL (DuckDB): trips per fact day after reloading 2022-03-15, and
+# whether each day was the reloaded one.
+DAY_RELOAD_SQL = f"""
+SELECT pickup_date, count(*) AS trips, bool_or(pickup_date = DATE '2022-03-15') AS reloaded
+FROM ({FACT_ROWS_SQL}) AS fact
+GROUP BY pickup_date
+"""

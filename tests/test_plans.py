@@ -13,7 +13,7 @@ from meterflow.config import fresh_run_dir
 from meterflow.operators.dims import dim_pickup_zones
 from meterflow.operators.joins import attach_zone
 from meterflow.operators.staging import staged_trips
-from meterflow.plans.fact import build_fact, full_build, only_days, touched_days
+from meterflow.plans.fact import build_fact, full_build, only_days, reload_days, touched_days
 from meterflow.plans.warehouse import Warehouse
 from meterflow.sources.ingest import ingest_month
 from meterflow.sources.tables import TripTables
@@ -59,6 +59,27 @@ def test_touched_days_prune_by_dynamic_partition_pruning(spark, small_dir):
     assert "SortMergeJoin" not in text
 
 
+def test_day_reload_scans_and_rewrites_only_the_named_days(spark, small_dir):
+    tables = TripTables(small_dir)
+    wh = Warehouse(spark, fresh_run_dir(spark, "plan-reload"))
+    for month in (2, 3):
+        ingest_month(spark, tables.raw_trips_path, wh.raw_path, 2022, month)
+    day = dt.date(2022, 3, 15)
+    text = formatted(build_fact(wh.raw().where(F.col("pickup_date").isin(day))))
+    assert "PartitionFilters: [isnotnull(pickup_date" in text and "2022-03-15" in text
+    first = dt.datetime(2030, 1, 1)
+    full_build(wh.fact, wh.raw(), first)
+    before = {r["pickup_date"]: r["n"] for r in wh.fact.read().groupBy("pickup_date").agg(F.count("*").alias("n")).collect()}
+    reload_days(wh.fact, wh.raw(), [day], dt.datetime(2030, 1, 2))
+    after = wh.fact.read().groupBy("pickup_date").agg(
+        F.count("*").alias("n"), F.max("updated_at").alias("newest"), F.min("updated_at").alias("oldest")
+    ).collect()
+    assert {r["pickup_date"]: r["n"] for r in after} == before
+    for r in after:
+        expected = dt.datetime(2030, 1, 2) if r["pickup_date"] == day else first
+        assert r["newest"] == r["oldest"] == expected
+
+
 def test_clustered_read_prunes_days_and_pushes_cluster_columns(spark, small_dir):
     tables = TripTables(small_dir)
     wh = Warehouse(spark, fresh_run_dir(spark, "plan-clustered"))

@@ -69,6 +69,7 @@ CASES = [
 SLOW_CASES = [
     (jobs.fct_trips_affected_days, fact.FACT_ROWS_SQL, FACT_FIXED),
     (jobs.fct_trips_full_refresh, fact.FACT_ROWS_SQL, FACT_FIXED),
+    (jobs.fct_trips_day_reload, fact.DAY_RELOAD_SQL, None),
     (jobs.stream_raw_to_fact, fact.FACT_ROWS_SQL, FACT_FIXED),
     (jobs.stream_zone_hourly_counts, fact_stream.ZONE_HOURLY_COUNTS_SQL, None),
     (jobs.stream_quality_counts, monitors.QUALITY_COUNTS_SQL, None),
