@@ -16,6 +16,9 @@ SLICE_BYTES = 2 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Blanks and ASCII punctuation, for uses where "word" and "word," are one.
+IS_BREAK = IS_SPACE.copy()
+IS_BREAK[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -63,12 +66,14 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def split_words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def split_words(
+    offsets: np.ndarray, data: np.ndarray, breaks: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """(bounds, hashes): the words of text i are hashes[bounds[i]:bounds[i + 1]], in order."""
     n = len(data)
     if n == 0:
         return np.zeros(len(offsets), np.int64), np.empty(0, np.uint64)
-    inside = ~IS_SPACE[data]
+    inside = ~breaks[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
