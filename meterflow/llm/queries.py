@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, exact_dedup, quality, token_records, toxicity, warc
+from meterflow.llm import bpe, exact_dedup, ngram_join, quality, token_records, toxicity, warc
 
 
 def tokenizer_path(name: str) -> str:
@@ -94,3 +94,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_warc(manifest).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word runs."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return ngram_join.similar_documents(spark, docs, words=4, percent=85)
