@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, exact_dedup, ngram_join, quality, token_records, toxicity, warc
+from meterflow.llm import bpe, decontamination, exact_dedup, ngram_join, quality, token_records, toxicity, warc
 
 
 def tokenizer_path(name: str) -> str:
@@ -100,3 +100,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word runs."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return ngram_join.similar_documents(spark, docs, words=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark passages."""
+    docs, benchmark = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return decontamination.benchmark_leaks(spark, docs, benchmark)

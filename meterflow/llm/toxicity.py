@@ -91,6 +91,9 @@ class ToxicityModel:
         total, count = sums[bounds[1:]] - sums[bounds[:-1]], np.maximum(np.diff(bounds), 1)
         return np.stack([total / count, total / np.sqrt(count)], axis=1)
 
+    def scores(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+        return sigmoid(self.features(offsets, data) @ self.weights[:-1] + self.weights[-1])
+
 
 def _shares(counts: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Discounted counts as shares of their group's sum; 0 where the group has none."""
@@ -98,7 +101,7 @@ def _shares(counts: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return left / np.maximum(np.bincount(groups, left), 1e-9)[groups]
 
 
-def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_docs: int = 20_000) -> ToxicityModel:
+def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_docs: int = 12_000) -> ToxicityModel:
     """Count words and pairs of at most `max_docs` labelled documents; a fifth of them set the scale of the score.
 
     Spark makes the counts; what reaches the driver is bounded by `max_docs`.
@@ -161,10 +164,24 @@ def score_toxicity(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         for batch in batches:
-            found = [fitted.features(o, d) for _, o, d in text_slices(batch.column(1))]
+            found = [fitted.scores(o, d) for _, o, d in text_slices(batch.column(1))]
             if found:
-                scores = sigmoid(np.concatenate(found) @ fitted.weights[:-1] + fitted.weights[-1])
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(found))], ["doc_id", "score"])
 
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     return slim.mapInArrow(score, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def drop_toxic(
+    spark: SparkSession, docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text"
+) -> DataFrame:
+    """The table without the texts scored at `threshold` or more; all columns stay as they are."""
+    shared, place = spark.sparkContext.broadcast(model), docs.columns.index(text)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [shared.value.scores(o, d) for _, o, d in text_slices(batch.column(place))]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
