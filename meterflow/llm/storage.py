@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from meterflow.config import fresh_run_dir
 
 
+DELETE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class RunFolder:
     """A new folder below the shared checkpoint folder; tables written here cut lineage.
 
     An executor that is lost costs only its running tasks, since every later
-    step reads these tables and not the lost machine's shuffle files.
+    step reads these tables and not the lost machine's shuffle files. A step's
+    shuffle files are deleted once its table is written.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -22,8 +26,13 @@ class RunFolder:
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write a table and return it as read back."""
-        path = f"{self.path}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        path, conf = f"{self.path}/{name}", self.spark.conf
+        before = conf.get(DELETE_SHUFFLE_FILES, "false")
+        conf.set(DELETE_SHUFFLE_FILES, "true")
+        try:
+            df.select("*").write.option("compression", "zstd").parquet(path)
+        finally:
+            conf.set(DELETE_SHUFFLE_FILES, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
 

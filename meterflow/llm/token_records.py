@@ -19,6 +19,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,7 +34,7 @@ from meterflow.llm.storage import RunFolder, file_system
 HEAD, TAIL, IDENTITY = "<QI", "<I", "<Bq"
 HEAD_BYTES, TAIL_BYTES, IDENTITY_BYTES = map(struct.calcsize, (HEAD, TAIL, IDENTITY))
 SPAN_BYTES = 8 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000  # about 300 MB
 # str.split() also splits at these, tokenizers do not.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -59,19 +60,23 @@ class WordTokenizer:
         self.ids: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
 
     def encode(self, text: str) -> bytes:
         if any(c in text for c in SEPARATORS):
             return self._encode([text])[0]
         words = text.split()
-        new = [w for w in set(words) if w not in self.ids]
-        if len(self.ids) + len(new) > CACHED_WORDS:
-            self.ids.clear()
-            new = list(set(words))
-        self.ids.update(zip(new, self._encode(new)))
-        return b"".join(map(self.ids.__getitem__, words))
+        found = list(map(self.ids.get, words))
+        if None in found:
+            gaps = [i for i, ids in enumerate(found) if ids is None]
+            new = list({words[i] for i in gaps})
+            if len(self.ids) + len(new) > CACHED_WORDS:
+                self.ids.clear()
+            self.ids.update(zip(new, self._encode(new)))
+            for i in gaps:
+                found[i] = self.ids[words[i]]
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)

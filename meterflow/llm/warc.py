@@ -25,6 +25,7 @@ from meterflow.llm.storage import RunFolder, file_system, numbered
 
 DICTIONARY_FRAME = 0x184D2A5D  # magic number of the skippable frame that holds a dictionary
 DICTIONARY_BYTES = 112_640
+LEVEL = 3
 SAMPLE_ROWS, SAMPLE_CHARS = 1000, 65_536
 READ_BYTES = 1 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -99,7 +100,9 @@ def write_warc(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary.value) if dictionary.value else None
-        compressor = zstandard.ZstdCompressor(dict_data=shared, write_checksum=True)
+        if shared:
+            shared.precompute_compress(level=LEVEL)  # once, not for every record
+        compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_checksum=True)
         files, top = file_system(target)
         files.create_dir(top, recursive=True)
         name, out = f"{TaskContext.get().partitionId():07d}-{uuid.uuid4().hex}.warc.zst", None
@@ -108,8 +111,8 @@ def write_warc(
                 out = files.open_output_stream(f"{top}/{name}")
                 if shared:
                     out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary.value)) + dictionary.value)
-            for i in range(batch.num_rows):
-                out.write(compressor.compress(_record(batch.slice(i, 1).to_pylist()[0], date)))
+            for page in batch.to_pylist():
+                out.write(compressor.compress(_record(page, date)))
         if out:
             out.close()
             yield pa.RecordBatch.from_pylist([{"path": f"{target}/{name}"}])
