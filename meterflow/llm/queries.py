@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, decontamination, exact_dedup, ngram_join, quality, token_records, toxicity, warc
+from meterflow.llm import bpe, decontamination, exact_dedup, language_model, ngram_join, quality, token_records, toxicity, warc
 
 
 def tokenizer_path(name: str) -> str:
@@ -106,3 +106,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold which benchmark passages."""
     docs, benchmark = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "benchmark"))
     return decontamination.benchmark_leaks(spark, docs, benchmark)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model finds each document; one seventh of them is kept from training."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    model = language_model.fit(spark, docs.filter(~held_out(7, 2)))
+    scores = language_model.score_texts(spark, docs, model)
+    return scores.select(
+        "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )

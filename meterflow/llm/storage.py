@@ -35,6 +35,11 @@ class RunFolder:
             conf.set(DELETE_SHUFFLE_FILES, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def discard(self, name: str) -> None:
+        """Delete a table stored here that nothing reads any more."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def free_name(df: DataFrame, wanted: str) -> str:
     """A column name that the table does not have yet."""

@@ -122,3 +122,18 @@ def distinct_sets(bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, n
     keep = np.ones(len(out), bool)
     keep[1:] = (out[1:] != out[:-1]) | (text[1:] != text[:-1])
     return np.concatenate([[0], np.cumsum(np.bincount(text[keep], minlength=len(bounds) - 1))]).astype(np.int64), out[keep]
+
+
+def word_chunks(column: pa.Array, limit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bounds, hashes) of the words of runs of rows that hold about `limit` bytes of text."""
+    first, texts, words, size = 0, [np.zeros(1, np.int64)], [], 0
+    for start, offsets, data in text_slices(column):
+        if size and size + len(data) > limit:
+            yield first, np.concatenate(texts), np.concatenate(words)
+            first, texts, words, size = start, [np.zeros(1, np.int64)], [], 0
+        bounds, hashes = split_words(offsets, data)
+        texts.append(bounds[1:] + texts[-1][-1])
+        words.append(hashes)
+        size += len(data)
+    if words:
+        yield first, np.concatenate(texts), np.concatenate(words)
