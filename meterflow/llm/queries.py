@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, decontamination, exact_dedup, language_model, ngram_join, quality, token_records, toxicity, warc
+from meterflow.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_model,
+    ngram_join,
+    quality,
+    repeated_passages,
+    token_records,
+    toxicity,
+    warc,
+)
 
 
 def tokenizer_path(name: str) -> str:
@@ -117,3 +128,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def passages_in_several_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share, at least 80 % of them."""
+    return repeated_passages.repeated_passages(spark, spark.read.parquet(f"{data_dir}/documents.parquet"))
