@@ -34,8 +34,8 @@ from meterflow.llm.words import word_chunks
 CONTEXTS = 1 << 16
 CONCENTRATION = 1.0
 SWEEPS, KEPT = 4, 2
-CHUNK_BYTES = 8 << 20  # text that a task counts before it sends anything
-BUCKET_BYTES = 16 << 20  # text per bucket of words
+CHUNK_BYTES = 4 << 20  # text that a task counts before it sends anything
+BUCKET_BYTES = 8 << 20  # text per bucket of words
 MERGED_BYTES = 2 << 30  # text whose counts one task merges at first
 FAN_IN = 128
 HOT_TOKENS = 8_000_000  # a bucket with more tokens than this is scored by several tasks

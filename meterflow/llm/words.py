@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -41,7 +41,7 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the step and of its inverse, at least n of each."""
     if len(_powers["up"]) < n:
-        size = 1 << max(21, (n - 1).bit_length())
+        size = 1 << max(20, (n - 1).bit_length())
         for key, base in (("up", _STEP), ("down", pow(_STEP, -1, 1 << 64))):
             table = np.full(size, base, dtype=np.uint64)
             table[0] = 1
