@@ -27,8 +27,8 @@ from meterflow.llm.storage import RunFolder, numbered
 from meterflow.llm.words import mix, shingles, split_words, text_slices, word_chunks
 
 HASHES, NEEDED = 6, 3  # hash functions, and how many must agree before texts are compared
-CHUNK_BYTES = 8 << 20
-BUCKET_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
+BUCKET_BYTES = 6 << 20
 HOT_SHINGLES = 20_000_000  # shingles compared with one document by one task
 LARGEST_GAP = 12  # shingles between two shared ones of a passage
 LINK = "row long, source long, hash long, first long, last long"
@@ -44,8 +44,10 @@ def _nearest_less(values: np.ndarray, text: np.ndarray) -> np.ndarray:
         found[larger] = found[found[larger]]
 
 
-def compact_windows(bounds: np.ndarray, grams: np.ndarray, width: int, seed: int) -> tuple[np.ndarray, ...]:
-    """(key, text, place, first, last) of the windows that hold `width` shingles or more, places counted per text."""
+def compact_windows(
+    bounds: np.ndarray, text_of: np.ndarray, grams: np.ndarray, width: int, seed: int
+) -> tuple[np.ndarray, ...]:
+    """(key, text, place, first, last) of the windows of `width` shingles or more; `text_of` names each shingle's text."""
     hashes, bits = mix(grams + np.uint64(seed)), np.uint64(len(grams).bit_length())
     place_mask = (np.uint64(1) << bits) - np.uint64(1)
     order = (hashes & ~place_mask) | np.arange(len(grams), dtype=np.uint64)
@@ -56,7 +58,6 @@ def compact_windows(bounds: np.ndarray, grams: np.ndarray, width: int, seed: int
         return (np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 4)
     count = len(grams) - width + 1
     least = np.minimum(least[:count], least[width - span : width - span + count])
-    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     place = (least[text_of[:count] == text_of[width - 1 :]] & place_mask).astype(np.int64)
     place = place[np.concatenate([[True], place[1:] != place[:-1]])] if len(place) else place
     text, value = text_of[place], order[place]
@@ -87,9 +88,9 @@ def _window_maker(words: int, width: int, buckets: int):
             numbers = batch.column(0).to_numpy()
             for start, bounds, hashes in word_chunks(batch.column(1), CHUNK_BYTES):
                 bounds, grams = shingles(bounds, hashes, words)
-                parts = []
+                parts, text_of = [], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 for number in range(HASHES):
-                    key, text, *places = compact_windows(bounds, grams, width, number + 1)
+                    key, text, *places = compact_windows(bounds, text_of, grams, width, number + 1)
                     parts.append(np.stack([key.view(np.int64), numbers[start + text], np.full(len(key), number), *places]))
                 windows, links = _link(np.concatenate(parts, axis=1))
                 of_key = ((windows[0].view(np.uint64) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
@@ -193,8 +194,8 @@ def repeated_passages(
     """(doc_id, first_word, end_word, source_id) per passage of `min_words` words or more that another row holds too.
 
     At least `percent` per cent of the passage's runs of `words` words occur in
-    the row with id source_id. That row is listed with the passage as its own
-    source: keeping the passages with doc_id = source_id keeps one of each.
+    the row with id source_id. That row may have a source in turn; the last one is
+    its own, so keeping the passages with doc_id = source_id keeps one of each.
     Overlapping passages of a row are one. Identical passages are always found,
     nearly identical ones when NEEDED of HASHES hash functions agree. Null, empty
     and shorter texts hold no passage. Rows may repeat and ids may be null. Other
