@@ -245,7 +245,7 @@ def _sums(seated: DataFrame, previous: Sums | None) -> Sums:
         _restaurants, "context long, customers long, tables long"
     )
     found = found.groupBy("context").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables"))
-    found = found.toPandas()  # at most CONTEXTS rows
+    found = found.toArrow().to_pandas()  # at most CONTEXTS rows
     customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
     customers[found["context"]], tables[found["context"]] = found["customers"], found["tables"]
     names = ("n_words", "main_tables", "once", "twice", "words_once", "words_twice")

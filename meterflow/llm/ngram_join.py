@@ -58,7 +58,7 @@ def _common_grams(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
                 yield pa.RecordBatch.from_arrays(columns, ["gram", "n"])
 
     counts = rows.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    common = counts.filter(F.col("n") >= COMMON).orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).toPandas()
+    common = counts.filter(F.col("n") >= COMMON).orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).toArrow().to_pandas()
     grams, n = common["gram"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
     order = np.argsort(grams)
     return grams[order], n[order]

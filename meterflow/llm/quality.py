@@ -95,7 +95,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 12_000, cost: float
     """
     sample = sample_labelled(docs, labels, max_docs)
     frame = sample.mapInArrow(_rows, f"doc_id {sample.schema['doc_id'].dataType.simpleString()}, label double, grams binary")
-    frame = frame.toPandas().sort_values("doc_id", kind="stable")
+    frame = frame.toArrow().to_pandas().sort_values("doc_id", kind="stable")
     rows = [np.frombuffer(g, np.int32) for g in frame["grams"]]
     good = frame["label"].to_numpy() > 0
     held = np.arange(len(rows)) % 5 == 0

@@ -114,14 +114,14 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_docs: int =
     pairs = folder.store(pairs, "pairs")
     # The backoff level counts in how many contexts a word occurs, not how often.
     contexts = [F.sum((F.col(c) > 0).cast("long")).alias(c) for c in CLASSES]
-    words = pairs.groupBy("word").agg(*contexts, F.count("*").alias("either")).filter(f"either >= {MIN_COUNT}").toPandas()
+    words = pairs.groupBy("word").agg(*contexts, F.count("*").alias("either")).filter(f"either >= {MIN_COUNT}").toArrow().to_pandas()
     words["hash"] = words["word"].to_numpy(np.int64).view(np.uint64)
     words = words.sort_values("hash")
     known, one_group = words["hash"].to_numpy(), np.zeros(len(words), np.int64)
     shared = words["either"].to_numpy(float) / max(words["either"].sum(), 1)
     word_p = [(1 - SHARED) * _shares(words[c].to_numpy(float), one_group) + SHARED * shared for c in CLASSES]
 
-    kept = pairs.filter(F.expr("toxic + ordinary") >= MIN_COUNT).toPandas()
+    kept = pairs.filter(F.expr("toxic + ordinary") >= MIN_COUNT).toArrow().to_pandas()
     context, word = (kept[c].to_numpy(np.int64).view(np.uint64) for c in ("context", "word"))
     group = np.unique(context, return_inverse=True)[1]
     both = (kept["toxic"] + kept["ordinary"]).to_numpy(float)
@@ -146,7 +146,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_docs: int =
                 yield pa.RecordBatch.from_arrays(columns, ["label", "mean", "root"])
 
     scale = sample.filter(held).select("text", "label").mapInArrow(measure, "label double, mean double, root double")
-    scale = scale.toPandas()
+    scale = scale.toArrow().to_pandas()
     model.weights = fit_logistic(scale[["mean", "root"]].to_numpy(), (scale["label"] > 0).to_numpy(float))
     return model
 
