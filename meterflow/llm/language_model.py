@@ -297,7 +297,7 @@ def fit(spark: SparkSession, docs: DataFrame, text: str = "text") -> LanguageMod
 
 
 def _sender(buckets: int, hot: dict[int, int]):
-    """Deal the tokens of chunks of texts out to the buckets; the first row of a chunk also carries its ids."""
+    """Deal the tokens of chunks of texts out to the buckets; one row of a chunk also carries its ids."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
@@ -318,9 +318,10 @@ def _sender(buckets: int, hot: dict[int, int]):
                     packed = map(pack, (words[own], sizes[own], context[inside], row[inside]))
                     rows.append((bucket, chunk % hot.get(bucket, 1), chunk, *packed))
                 columns = [pa.array(c) for c in zip(*rows)]
-                lengths = pa.array([0, *[texts] * len(rows)], pa.int32())
-                empty = pa.array([i > 0 for i in range(len(rows))])
-                columns.append(pa.ListArray.from_arrays(lengths, ids, mask=empty))
+                carrier = (chunk + (chunk >> 32)) % len(rows)
+                lengths = pa.array([0] * (carrier + 1) + [texts] * (len(rows) - carrier), pa.int32())
+                others = pa.array([i != carrier for i in range(len(rows))])
+                columns.append(pa.ListArray.from_arrays(lengths, ids, mask=others))
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", "part", "chunk", "words", "sizes", "contexts", "rows", "ids"])
 
     return send

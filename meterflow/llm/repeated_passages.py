@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,7 +98,8 @@ def _window_maker(words: int, width: int, buckets: int):
                 found, first = np.unique(of_key, return_index=True)
                 packed = [pack(part.ravel()) for part in np.split(windows, first[1:], axis=1)][: len(found)]
                 columns = [pa.array(found.astype(np.int64)), pa.array(packed, pa.binary())]
-                columns.append(pa.array([pack(links.ravel()), *[None] * len(found)][: len(found)], pa.binary()))
+                carrier = TaskContext.get().partitionId() % max(len(found), 1)  # any bucket may pass the links on
+                columns.append(pa.array([pack(links.ravel()) if i == carrier else None for i in range(len(found))], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", "windows", "links"])
 
     return make
