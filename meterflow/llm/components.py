@@ -31,3 +31,4 @@ def components(edges: DataFrame, folder: RunFolder, name: str) -> DataFrame:
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         small = small.unionByName(least.select("a", F.col("least").alias("b"))).filter("a <> b").distinct()
         edges = folder.store(small, f"{name}-{turn}")
+        folder.discard(f"{name}-{turn - 1}")

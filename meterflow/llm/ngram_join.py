@@ -111,9 +111,10 @@ def _signatures(spark: SparkSession, rows: DataFrame, words: int, percent: int)
 
 def _candidates(sets: DataFrame, folder: RunFolder, percent: int) -> DataFrame:
     """Edges (a, b) such that any two similar sets are connected by them."""
-    grams = sets.select("node", "size", "share", F.explode("prefix").alias("gram"))
+    grams = sets.select("node", F.explode("prefix").alias("gram"))
     lists = grams.groupBy("gram").agg(F.count("*").alias("length"), F.min("node").alias("hub")).filter("length > 1")
-    shared = folder.store(grams.join(lists, "gram"), "shared-grams")
+    shared = grams.join(lists, "gram").join(sets.select("node", "size", "share"), "node")
+    shared = folder.store(shared, "shared-grams")
     short = shared.filter(F.col("length") <= PAIRED)
     one, two = (short.select("gram", *[F.col(c).alias(c + x) for c in ("node", "size", "share")]) for x in ("_a", "_b"))
     pairs = (
@@ -181,6 +182,7 @@ def _links_of(percent: int):
 def _links(rows: DataFrame, sets: DataFrame, folder: RunFolder, words: int, percent: int) -> DataFrame:
     """(a, b, links): each set with links, connected to one of its component; links add up over its lines."""
     families = folder.store(components(_candidates(sets, folder, percent), folder, "families"), "family-members")
+    folder.discard("shared-grams")
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = sets.select("node", "copies").join(families, F.col("node") == F.col("id")).join(sizes, "component")
     members = folder.store(members.select("node", "copies", "component", "blocks"), "members")
@@ -218,6 +220,8 @@ def _groups(
     alike = signed.filter("size > 0").groupBy("set_a", "set_b")
     first = [F.first(c).alias(c) for c in ("size", "share", "prefix")]
     sets = folder.store(alike.agg(F.min("row").alias("node"), F.count("*").alias("copies"), *first), "sets")
+    signed = folder.store(signed.drop("share", "prefix"), "identities")
+    folder.discard("signatures")
     links = _links(rows, sets, folder, words, percent)
     joined = components(links.select("a", "b"), folder, "groups")
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
