@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Calendar parts (date, hour, weekday) of a pickup are defined in UTC.
 SESSION_TIME_ZONE = "UTC"
 
 
 def configure_session(spark: SparkSession) -> SparkSession:
-    """Evaluate dates and hours in UTC, whatever zone the cluster runs in.
+    """Evaluate dates and hours in UTC, whatever zone the cluster runs in, and casts by the ANSI rules.
+
+    Surrogate keys are made of casts to text, which differ without those rules.
 
     Spark's map-side cut of ``row_number() = 1`` (the partial window group
     limit) stays on: one trip key may repeat a great many times (a file
@@ -19,9 +23,15 @@ def configure_session(spark: SparkSession) -> SparkSession:
     map task before the shuffle, so no single task receives the whole group.
     """
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    spark.conf.set("spark.sql.ansi.enabled", "true")
     return spark
 
 
+def utc_time(moment: dt.datetime) -> Column:
+    """A timestamp literal; a time without a zone is in UTC, wherever the driver runs."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -111,10 +111,9 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows staging drops to a quarantine table and return it."""
     tables = _setup(spark, data_dir)
     wh = _warehouse(spark, "quarantine")
-    audits.staging_rejects(tables.raw_trips(spark)).write.mode("overwrite").partitionBy("reason").parquet(
-        wh.quarantine_path
-    )
-    stored = spark.read.parquet(wh.quarantine_path)
+    rejects = audits.staging_rejects(tables.raw_trips(spark))
+    rejects.write.mode("overwrite").partitionBy("reason").parquet(wh.quarantine_path)
+    stored = spark.read.schema(rejects.schema).parquet(wh.quarantine_path)  # a clean source leaves no file to infer it from
     return stored.select(*TRIP_COLUMNS, "data_file_month", "reason")
 
 
@@ -179,8 +178,7 @@ def fct_trips_day_reload(
     """
     tables = _setup(spark, data_dir)
     wh = _warehouse(spark, "day-reload")
-    for month in ALL_FILE_MONTHS:
-        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, YEAR, month)
+    ingest_jobs.ingest_all(spark, tables.raw_trips_path, wh.raw_path)
     full_build(wh.fact, wh.raw())
     stamp = run_stamp()
     reload_days(wh.fact, wh.raw(), list(days), stamp)
@@ -192,7 +190,7 @@ def fct_trips_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _setup(spark, data_dir)
     wh = _warehouse(spark, "refresh")
     loads.load_runs(spark, tables.raw_trips_path, wh, [[m] for m in ALL_FILE_MONTHS])
-    full_build(wh.fact, wh.raw())
+    full_build(wh.fact, tables.raw_trips(spark))
     return wh.fact.read()
 
 
@@ -457,8 +455,7 @@ def source_freshness(
 def _built_warehouse(spark: SparkSession, tables: TripTables, label: str) -> Warehouse:
     """A warehouse holding all raw trips, the full fact and both dimensions."""
     wh = _warehouse(spark, label)
-    for month in ALL_FILE_MONTHS:
-        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, YEAR, month)
+    ingest_jobs.ingest_all(spark, tables.raw_trips_path, wh.raw_path)
     full_build(wh.fact, wh.raw())
     wh.build_dim_time_of_day()
     wh.build_dim_pickup_zones(tables.zones(spark))
@@ -559,11 +556,11 @@ def approx_duration_median_by_zone(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_raw_to_fact(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Ingest months 1..8 one at a time; after each, the stream resumes and merges the new files."""
+    """Ingest the source months one at a time; after each, the stream resumes and merges the new files."""
     tables = _setup(spark, data_dir)
     wh = _warehouse(spark, "stream-fact")
-    for month in ALL_FILE_MONTHS:
-        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, YEAR, month)
+    for year, month in ingest_jobs.source_months(tables.raw_trips(spark)):
+        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, year, month)
         fact_stream.stream_raw_to_fact(
             spark, wh.raw_path, wh.fact, wh.stream_checkpoint("raw_to_fact"), files_per_batch
         )
@@ -574,8 +571,8 @@ def stream_zone_hourly_counts(spark: SparkSession, data_dir: str, files_per_batc
     tables = _setup(spark, data_dir)
     wh = _warehouse(spark, "stream-zone")
     counts_path = f"{wh.root}/zone_hourly_counts"
-    for month in ALL_FILE_MONTHS:
-        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, YEAR, month)
+    for year, month in ingest_jobs.source_months(tables.raw_trips(spark)):
+        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, year, month)
         fact_stream.stream_zone_hourly_counts(
             spark, wh.raw_path, wh.fact, counts_path, wh.stream_checkpoint("zone_hourly"), files_per_batch
         )
@@ -586,8 +583,8 @@ def stream_quality_counts(spark: SparkSession, data_dir: str, files_per_batch: i
     tables = _setup(spark, data_dir)
     wh = _warehouse(spark, "stream-quality")
     out = f"{wh.root}/quality_counts"
-    for month in ALL_FILE_MONTHS:
-        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, YEAR, month)
+    for year, month in ingest_jobs.source_months(tables.raw_trips(spark)):
+        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, year, month)
         monitors.stream_quality_counts(spark, wh.raw_path, out, wh.stream_checkpoint("quality"), files_per_batch)
     return spark.read.parquet(out)
 
@@ -596,8 +593,8 @@ def stream_freshness_monitor(spark: SparkSession, data_dir: str, files_per_batch
     tables = _setup(spark, data_dir)
     wh = _warehouse(spark, "stream-fresh")
     out = f"{wh.root}/latest_pickup"
-    for month in ALL_FILE_MONTHS:
-        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, YEAR, month)
+    for year, month in ingest_jobs.source_months(tables.raw_trips(spark)):
+        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, year, month)
         monitors.stream_latest_pickup(spark, wh.raw_path, out, wh.stream_checkpoint("freshness"), files_per_batch)
     return monitors.freshness_by_month(spark.read.parquet(out))
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.config import utc_time
 from meterflow.functions.classify import PAYMENT_CODES
 from meterflow.operators.staging import passes_staging, rejected_trips, staging_filter
 from meterflow.schemas import RAW_NATURAL_KEY, SOURCE_SCHEMA, TRIP_COLUMNS
@@ -50,7 +51,7 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
 
 def future_dated_trips(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Raw trips picked up after ``as_of`` (bad clocks), repeats kept."""
-    return raw.where(F.col("pickup_datetime") > F.lit(as_of).cast("timestamp")).select(
+    return raw.where(F.col("pickup_datetime") > utc_time(as_of)).select(
         *TRIP_COLUMNS, "data_file_month", F.to_date("pickup_datetime").alias("pickup_date")
     )
 

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.config import utc_time
+
 WARN_AFTER_SECONDS = 24 * 3600
 ERROR_AFTER_SECONDS = 48 * 3600
 
@@ -63,7 +65,7 @@ def negative_fares(fact: DataFrame) -> DataFrame:
 def freshness(df: DataFrame, loaded_at: str, as_of: dt.datetime) -> DataFrame:
     """Age of the newest ``loaded_at`` value at ``as_of``: pass, warn (> 24 h), error (> 48 h or none)."""
     newest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-    stamp = F.lit(as_of).cast("timestamp")
+    stamp = utc_time(as_of)
     age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), stamp)
     return newest.select(
         stamp.alias("as_of"),

@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.config import utc_time
 from meterflow.functions.keys import surrogate_key
 from meterflow.operators.enrich import ENRICHED_TRIPS_SQL, enrich
 from meterflow.operators.staging import STAGED_TRIPS_SQL, SURVIVOR_ORDER, keep_first_per_key, staged_trips, survivor_order
@@ -58,7 +59,7 @@ def build_fact(raw: DataFrame, updated_at: Column | None = None) -> DataFrame:
 
 def run_stamp() -> dt.datetime:
     """One load time shared by every row a run writes."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def clustered(df: DataFrame) -> DataFrame:
@@ -115,16 +116,15 @@ class FactTable:
         clustered(rows).write.mode("errorifexists").partitionBy("pickup_date").parquet(target)
         return target
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows (new day partitions) to the current version; returns the rows written."""
-        observed = Observation("fact_rows_appended")
+    def add_days(self, rows: DataFrame) -> int:
+        """Add days to the current version; returns the rows written.
+
+        What a stopped attempt left of the same days is replaced.
+        """
+        observed = Observation("fact_rows_added")
         counted = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
-        current = self.current_version()
-        if current is None:
-            self.replace_all(counted)
-        else:
-            clustered(counted).write.mode("append").partitionBy("pickup_date").parquet(current)
-        return int(observed.get.get("rows", 0))
+        self.overwrite_days(counted)
+        return storage.rows_observed(observed)
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace exactly the day partitions present in ``rows``."""
@@ -132,11 +132,8 @@ class FactTable:
         if current is None:
             self.replace_all(rows)
             return
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            clustered(rows).write.mode("overwrite").partitionBy("pickup_date").parquet(current)
-        finally:
-            self.spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        writer = clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("pickup_date").parquet(current)
 
 
 # -- load modes ---------------------------------------------------------------
@@ -144,7 +141,7 @@ class FactTable:
 
 def full_build(fact: FactTable, raw: DataFrame, updated_at: dt.datetime | None = None) -> int:
     """Build (or fully refresh) the fact from all raw trips; returns the row count."""
-    stamp = F.lit(updated_at or run_stamp()).cast("timestamp")
+    stamp = utc_time(updated_at or run_stamp())
     fact.replace_all(build_fact(raw, stamp))
     return fact.count()
 
@@ -157,19 +154,27 @@ class LoadResult:
 
 
 def incremental_load(fact: FactTable, raw_table: DataFrame, updated_at: dt.datetime | None = None) -> LoadResult:
-    """Strict high-water-mark load.
+    """Strict high-water-mark load: adds the days after the latest one in the fact."""
+    return load_after(fact, raw_table, fact.watermark(), updated_at)
+
 
-    The mark (latest loaded day) is read first and passed on as a literal:
-    the day filter then reaches the raw table as a partition filter, below
+def load_after(
+    fact: FactTable, raw_table: DataFrame, mark: dt.date | None, updated_at: dt.datetime | None = None
+) -> LoadResult:
+    """Load the days after ``mark``, the latest day loaded before.
+
+    To try again after a failure, pass the same mark: a stopped write may have
+    left some of the days, and the mark must not move past the others.
+
+    The mark is a literal: the day filter then reaches the raw table as a partition filter, below
     the de-duplication, so only days after the mark are read. An empty fact
     takes everything. Existing rows never change; late rows of days at or
     before the mark are not loaded (see :func:`affected_days_load`).
     """
     stamp = updated_at or run_stamp()
-    mark = fact.watermark()
     source = raw_table if mark is None else raw_table.where(F.col("pickup_date") > F.lit(mark))
-    rows = build_fact(source, F.lit(stamp).cast("timestamp"))
-    return LoadResult(mark, fact.append(rows), stamp)
+    rows = build_fact(source, utc_time(stamp))
+    return LoadResult(mark, fact.add_days(rows), stamp)
 
 
 def touched_days(rows: DataFrame) -> DataFrame:
@@ -197,7 +202,7 @@ def affected_days_load(
     (:func:`only_days`): only those day folders are scanned. The rebuilt days then replace their partitions in the fact;
     other days are not rewritten. Late rows are never lost this way.
     """
-    stamp = F.lit(updated_at or run_stamp()).cast("timestamp")
+    stamp = utc_time(updated_at or run_stamp())
     day_rows = only_days(raw_table, touched_days(batch))
     fact.overwrite_days(build_fact(day_rows, stamp))
 
@@ -214,7 +219,7 @@ def reload_days(
     left keeps its old partition: dynamic overwrite only replaces
     partitions that receive rows.
     """
-    stamp = F.lit(updated_at or run_stamp()).cast("timestamp")
+    stamp = utc_time(updated_at or run_stamp())
     day_rows = raw_table.where(F.col("pickup_date").isin([F.lit(d) for d in days]))
     fact.overwrite_days(build_fact(day_rows, stamp))
 
@@ -223,14 +228,18 @@ def days_reloaded(fact: DataFrame, updated_at: dt.datetime) -> DataFrame:
     """Per fact day: trips and whether every row of the day carries the load time ``updated_at``."""
     return fact.groupBy("pickup_date").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.bool_and(F.col("updated_at") == F.lit(updated_at).cast("timestamp")).alias("reloaded"),
+        F.bool_and(F.col("updated_at") == utc_time(updated_at)).alias("reloaded"),
     )
 
 
 def latest_per_key(revised: DataFrame) -> DataFrame:
-    """Newest revision per natural key; ties broken by the survivor order."""
+    """Newest revision per trip key; ties broken by the survivor order.
+
+    A missing vendor and the text 'NULL' have one key, so the key itself decides.
+    """
     order = [F.col("revised_at").desc()] + survivor_order(SURVIVOR_ORDER)
-    return keep_first_per_key(revised, NATURAL_KEY + ["pickup_date"], order)
+    keyed = revised.withColumn("_key", surrogate_key(revised, NATURAL_KEY))
+    return keep_first_per_key(keyed, ["_key", "pickup_date"], order).drop("_key")
 
 
 def merged_days(current: DataFrame, changes: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from meterflow.functions.classify import (
     TIME_OF_DAY_BANDS,
 )
 from meterflow.operators.quality import TableTests, assertion_report, negative_fares, table_test_report
-from meterflow.plans.fact import LoadResult, incremental_load
+from meterflow.plans.fact import LoadResult, incremental_load, load_after
 from meterflow.plans.warehouse import Warehouse
 from meterflow.sources.ingest import FLOW_SOURCE_YEAR, cycled_source_month, ingest_month
 from meterflow.sources.tables import read_zones
@@ -139,14 +139,12 @@ def daily_flow(
         INGEST_PAUSE_SECONDS if pause_seconds is None else pause_seconds,
         "ingest",
     )
-    load = with_retries(
-        lambda: incremental_load(wh.fact, wh.raw()),
-        build_attempts,
-        BUILD_PAUSE_SECONDS if pause_seconds is None else pause_seconds,
-        "build fct_trips",
-    )
-    wh.build_dim_time_of_day()
-    wh.build_dim_pickup_zones(read_zones(spark, zones_path))
+    pause = BUILD_PAUSE_SECONDS if pause_seconds is None else pause_seconds
+    mark = wh.fact.watermark()  # read once: a stopped attempt may leave later days behind
+    load = with_retries(lambda: load_after(wh.fact, wh.raw(), mark), build_attempts, pause, "build fct_trips")
+    with_retries(wh.build_dim_time_of_day, build_attempts, pause, "build dim_time_of_day")
+    zones = read_zones(spark, zones_path)
+    with_retries(lambda: wh.build_dim_pickup_zones(zones), build_attempts, pause, "build dim_pickup_zones")
     report, failed = run_model_tests(wh)
     run = DailyRun(run_date, month, ingested, load, wh.fact.count(), failed, report)
     if gate and failed:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.schemas import TRIP_COLUMNS
+from meterflow.sources.storage import rows_observed
 from meterflow.sources.tables import read_source
 
 RAW_PARTITIONS = ["pickup_date", "data_file_year", "data_file_month"]
@@ -34,6 +35,18 @@ def source_month(source: DataFrame, year: int, month: int) -> DataFrame:
     )
 
 
+def source_months(source: DataFrame) -> list[tuple[int, int]]:
+    """(year, month) of every file month that the source holds, in order."""
+    months = source.select("data_file_year", "data_file_month").distinct().orderBy("data_file_year", "data_file_month")
+    return [(r[0], r[1]) for r in months.collect()]
+
+
+def ingest_all(spark: SparkSession, source_path: str, raw_path: str) -> int:
+    """Append every source month to the raw table in one pass; returns the rows written."""
+    source = read_source(spark, source_path).select(*TRIP_COLUMNS, "data_file_year", "data_file_month")
+    return _write_raw(source.withColumn("pickup_date", F.to_date("pickup_datetime")), raw_path, "append")
+
+
 def _write_raw(rows: DataFrame, raw_path: str, mode: str) -> int:
     """Write rows into the raw table and return how many were written."""
     observed = Observation("raw_rows_written")
@@ -44,10 +57,11 @@ def _write_raw(rows: DataFrame, raw_path: str, mode: str) -> int:
         counted.hint("rebalance", "pickup_date")
         .sortWithinPartitions(*RAW_PARTITIONS)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*RAW_PARTITIONS)
         .parquet(raw_path)
     )
-    return int(observed.get.get("rows", 0))
+    return rows_observed(observed)
 
 
 def ingest_month(
@@ -71,11 +85,7 @@ def replace_month(spark: SparkSession, source_path: str, raw_path: str, year: in
     same days are kept.
     """
     rows = source_month(read_source(spark, source_path), year, month)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        return _write_raw(rows, raw_path, "overwrite")
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    return _write_raw(rows, raw_path, "overwrite")
 
 
 def cycled_source_month(run_date: dt.date) -> int:
@@ -90,7 +100,7 @@ def ingest_revisions_month(spark: SparkSession, revisions: DataFrame, target_pat
     rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
         "data_file_month"
     ).parquet(target_path)
-    return int(observed.get.get("rows", 0))
+    return rows_observed(observed)
 
 
 # Reference SQL (DuckDB): the rows one ingest of March 2022 appends.

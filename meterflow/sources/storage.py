@@ -6,7 +6,8 @@ because they go through the same Hadoop ``FileSystem`` as Spark's writers.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -15,6 +16,16 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def rows_observed(observed: Observation) -> int:
+    """The observed number of rows; Spark reports no figures for a write that it knows to be empty."""
+    try:
+        return int(observed.get.get("rows", 0))
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
+        return 0
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

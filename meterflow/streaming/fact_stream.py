@@ -62,11 +62,8 @@ def stream_zone_hourly_counts(
     def apply(batch: DataFrame, _id: int) -> None:
         days = merge_batch_into_fact(spark, raw_path, fact, batch)
         counts = zone_hourly_counts(only_days(fact.read(), days))
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            counts.write.mode("overwrite").partitionBy("pickup_date").parquet(counts_path)
-        finally:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        writer = counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("pickup_date").parquet(counts_path)
 
     run_available(raw_table_stream(spark, raw_path, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
 
