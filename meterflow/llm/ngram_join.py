@@ -32,7 +32,7 @@ COMMON = 16  # documents from which on an n-gram counts as common
 COMMON_GRAMS = 1 << 20  # common n-grams that the order tells apart; the others count as rare
 PAIRED = 32  # longest list of documents that is paired directly
 BLOCK = 512
-SMALL_TABLE = 2_000_000  # rows of one number each that may be sent to every executor
+SMALL_TABLE = 1_000_000  # rows of four numbers each that may be sent to every executor
 
 
 def gram_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -179,14 +179,14 @@ def _links_of(percent: int):
     return compare
 
 
-def _links(rows: DataFrame, sets: DataFrame, folder: RunFolder, words: int, percent: int) -> DataFrame:
+def _links(
+    rows: DataFrame, families: DataFrame, sets: DataFrame, folder: RunFolder, words: int, percent: int
+) -> DataFrame:
     """(a, b, links): each set with links, connected to one of its component; links add up over its lines."""
-    families = folder.store(components(_candidates(sets, folder, percent), folder, "families"), "family-members")
-    folder.discard("shared-grams")
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = sets.select("node", "copies").join(families, F.col("node") == F.col("id")).join(sizes, "component")
     members = folder.store(members.select("node", "copies", "component", "blocks"), "members")
-    wanted = members.select(F.col("node").alias("row"))
+    wanted = members.withColumnRenamed("node", "row")  # joined before the sets are made, so these travel once
     if wanted.count() <= SMALL_TABLE:
         wanted = F.broadcast(wanted)
 
@@ -194,15 +194,16 @@ def _links(rows: DataFrame, sets: DataFrame, folder: RunFolder, words: int, perc
         for batch in batches:
             for first, bounds, values in gram_sets(batch.column(1), words):
                 packed = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                nodes = batch.column(0).slice(first, len(packed))
-                yield pa.RecordBatch.from_arrays([nodes, pa.array(packed, pa.binary())], ["node", "grams"])
+                known = [batch.column(c).slice(first, len(packed)) for c in ("row", "copies", "component", "blocks")]
+                names = ["node", "copies", "component", "blocks", "grams"]
+                yield pa.RecordBatch.from_arrays([*known, pa.array(packed, pa.binary())], names)
 
-    grams = rows.select("row", "text").join(wanted, "row").mapInArrow(pack, "node long, grams binary")
+    wanted_rows = rows.select("row", "text").join(wanted, "row").select("row", "text", "copies", "component", "blocks")
+    grams = wanted_rows.mapInArrow(pack, "node long, copies long, component long, blocks int, grams binary")
     part = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     blocks = (
-        grams.join(members, "node")
-        .withColumn("part", part)
+        grams.withColumn("part", part)
         .withColumn("other", other)
         .withColumn("i", F.least("part", "other"))
         .withColumn("j", F.greatest("part", "other"))
@@ -219,10 +220,14 @@ def _groups(
     signed = folder.store(_signatures(spark, rows, words, percent), "signatures")
     alike = signed.filter("size > 0").groupBy("set_a", "set_b")
     first = [F.first(c).alias(c) for c in ("size", "share", "prefix")]
-    sets = folder.store(alike.agg(F.min("row").alias("node"), F.count("*").alias("copies"), *first), "sets")
+    prefixes = folder.store(alike.agg(F.min("row").alias("node"), F.count("*").alias("copies"), *first), "prefixes")
     signed = folder.store(signed.drop("share", "prefix"), "identities")
     folder.discard("signatures")
-    links = _links(rows, sets, folder, words, percent)
+    sets = folder.store(prefixes.drop("size", "share", "prefix"), "sets")
+    families = folder.store(components(_candidates(prefixes, folder, percent), folder, "families"), "family-members")
+    for used in ("shared-grams", "prefixes"):
+        folder.discard(used)
+    links = _links(rows, families, sets, folder, words, percent)
     joined = components(links.select("a", "b"), folder, "groups")
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     nodes = (
