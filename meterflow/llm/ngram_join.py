@@ -27,7 +27,7 @@ from meterflow.llm.components import components
 from meterflow.llm.storage import RunFolder, free_name, numbered
 from meterflow.llm.words import distinct_sets, mix, shingles, split_words, text_slices
 
-MAX_SHARED = 4  # n-grams that a pair may be asked to share
+MAX_SHARED = 16  # n-grams that a pair may be asked to share
 COMMON = 16  # documents from which on an n-gram counts as common
 COMMON_GRAMS = 1 << 20  # common n-grams that the order tells apart; the others count as rare
 PAIRED = 32  # longest list of documents that is paired directly
@@ -41,21 +41,27 @@ def gram_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, n
         yield first, *distinct_sets(*shingles(*split_words(offsets, data), words))
 
 
-def _common_grams(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+def _first_grams(bounds: np.ndarray, values: np.ndarray, percent: int) -> np.ndarray:
+    """The lowest n-grams of each set: its prefix if all were equally common, and a quarter more."""
+    size = np.diff(bounds)
+    first = np.minimum(size, (size * (100 - percent) * 5 // 400) + MAX_SHARED)
+    return values[np.arange(len(values)) - np.repeat(bounds[:-1], size) < np.repeat(first, size)]
+
+
+def _common_grams(rows: DataFrame, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(n-grams, numbers of documents) of the commonest n-grams, sorted; at most COMMON_GRAMS of them.
 
-    A batch reports what it holds three times or more. The numbers only steer
-    the order of n-grams: any order gives the same result.
+    Equally rare n-grams are ordered by value, so only each set's lowest values
+    can come into its prefix; those are counted over all documents. The numbers
+    only steer the order of n-grams: any order gives the same result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [v for _, _, v in gram_sets(batch.column(0), words)]
+            values = [_first_grams(bounds, v, percent) for _, bounds, v in gram_sets(batch.column(0), words)]
             if values:
                 grams, counts = np.unique(np.concatenate(values), return_counts=True)
-                often = counts >= 3
-                columns = [pa.array(grams[often].view(np.int64)), pa.array(counts[often])]
-                yield pa.RecordBatch.from_arrays(columns, ["gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
     counts = rows.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     common = counts.filter(F.col("n") >= COMMON).orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).toArrow().to_pandas()
@@ -70,14 +76,14 @@ def _prefix(values: np.ndarray, documents: np.ndarray, percent: int) -> tuple[in
     order = np.lexsort((values, documents))
     needed = -(-percent * size // 100)  # a similar set shares at least so many
     share = np.arange(1, min(MAX_SHARED, needed) + 1)
-    candidates = np.cumsum(documents[order])[size - needed + share - 1] / share
+    candidates = np.cumsum(documents[order] + 1)[size - needed + share - 1] / share  # even a rare one may have a partner
     best = int(np.argmin(candidates + share))
     return int(share[best]), values[order[: size - needed + share[best]]]
 
 
 def _signatures(spark: SparkSession, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Per row: size, identity (two numbers) and prefix of its set of n-grams."""
-    common = spark.sparkContext.broadcast(_common_grams(rows, words))  # at most COMMON_GRAMS entries
+    common = spark.sparkContext.broadcast(_common_grams(rows, words, percent))  # at most COMMON_GRAMS entries
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_documents = common.value
@@ -110,23 +116,38 @@ def _signatures(spark: SparkSession, rows: DataFrame, words: int, percent: int)
 
 
 def _candidates(sets: DataFrame, folder: RunFolder, percent: int) -> DataFrame:
-    """Edges (a, b) such that any two similar sets are connected by them."""
-    grams = sets.select("node", F.explode("prefix").alias("gram"))
-    lists = grams.groupBy("gram").agg(F.count("*").alias("length"), F.min("node").alias("hub")).filter("length > 1")
-    shared = grams.join(lists, "gram").join(sets.select("node", "size", "share"), "node")
+    """Edges (a, b) such that any two similar sets are connected by them.
+
+    Similar sets share at least as many prefix n-grams as one of the two asks
+    for. Those with long lists are not paired: a pair is credited with as many
+    of them as both have. A pair that shares no others has at least as many of
+    them as the least that any set in such a list asks for; only such sets are
+    linked to the list's first one.
+    """
+    grams = sets.select("node", "share", F.explode("prefix").alias("gram"))
+    lists = grams.groupBy("gram").agg(
+        F.count("*").alias("length"), F.min("node").alias("hub"), F.min("share").alias("least_share")
+    )
+    shared = grams.select("node", "gram").join(lists.filter("length > 1"), "gram")
+    common = F.count(F.when(F.col("length") > PAIRED, 1)).alias("common")
     shared = folder.store(shared, "shared-grams")
+    known = sets.select("node", "size", "share").join(shared.groupBy("node").agg(common), "node")
+    shared = shared.join(known, "node")
     short = shared.filter(F.col("length") <= PAIRED)
-    one, two = (short.select("gram", *[F.col(c).alias(c + x) for c in ("node", "size", "share")]) for x in ("_a", "_b"))
+    columns = ("node", "size", "share", "common")
+    one, two = (short.select("gram", *[F.col(c).alias(c + x) for c in columns]) for x in ("_a", "_b"))
+    asked = F.least("share_a", "share_b") - F.least("common_a", "common_b")
     pairs = (
         one.join(two, "gram")
         .filter("node_a < node_b")
         .filter(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
         .groupBy("node_a", "node_b")
-        .agg(F.count("*").alias("both"), F.first(F.least("share_a", "share_b")).alias("share"))
-        .filter("both >= share")
+        .agg(F.count("*").alias("both"), F.first(asked).alias("asked"))
+        .filter("both >= asked")
     )
-    long = shared.filter(F.col("length") > PAIRED).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).unionByName(long.distinct())
+    long = shared.filter(F.col("length") > PAIRED).filter("common >= least_share")
+    hubs = long.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).unionByName(hubs)
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
