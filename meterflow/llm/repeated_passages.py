@@ -11,6 +11,11 @@ Windows with equal shingles are linked to one of them, first inside a task, then
 among all tasks, so a passage that very many documents hold costs each of them
 one link per window. Where the windows of enough hash functions overlap, the
 two documents' shingles are compared.
+
+A passage may consist of lines that other documents hold singly; its windows are
+then linked to those. So passages whose least shingles all occur elsewhere are
+linked once more, by the least shingles of several hash functions together and by
+all their shingles.
 """
 
 from __future__ import annotations
@@ -25,14 +30,15 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.packed import pack, unpack
 from meterflow.llm.storage import RunFolder, numbered
-from meterflow.llm.words import mix, shingles, split_words, text_slices, word_chunks
+from meterflow.llm.words import chain, mix, shingles, split_words, text_slices, word_chunks
 
 HASHES, NEEDED = 6, 3  # hash functions, and how many must agree before texts are compared
+JOINT = (0, 1, 2), (3, 4, 5)  # hash functions whose least shingles also make a key together
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 6 << 20
 HOT_SHINGLES = 20_000_000  # shingles compared with one document by one task
 LARGEST_GAP = 12  # shingles between two shared ones of a passage
-LINK = "row long, source long, hash long, first long, last long"
+LINK = "row long, source long, hashes long, first long, last long, place long"  # hashes has a bit per hash function
 
 
 def _nearest_less(values: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -45,21 +51,26 @@ def _nearest_less(values: np.ndarray, text: np.ndarray) -> np.ndarray:
         found[larger] = found[found[larger]]
 
 
-def compact_windows(
-    bounds: np.ndarray, text_of: np.ndarray, grams: np.ndarray, width: int, seed: int
-) -> tuple[np.ndarray, ...]:
-    """(key, text, place, first, last) of the windows of `width` shingles or more; `text_of` names each shingle's text."""
+def least_shingles(text_of: np.ndarray, grams: np.ndarray, width: int, seed: int) -> tuple[np.ndarray, ...]:
+    """(hashes, values that order all shingles, place of the least of each `width` shingles that one text holds)."""
     hashes, bits = mix(grams + np.uint64(seed)), np.uint64(len(grams).bit_length())
     place_mask = (np.uint64(1) << bits) - np.uint64(1)
     order = (hashes & ~place_mask) | np.arange(len(grams), dtype=np.uint64)
+    if len(grams) < width:
+        return hashes, order, np.empty(0, np.int64)
     least, span = order, 1
     while 2 * span <= width:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
-    if len(grams) < width:
-        return (np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 4)
     count = len(grams) - width + 1
     least = np.minimum(least[:count], least[width - span : width - span + count])
-    place = (least[text_of[:count] == text_of[width - 1 :]] & place_mask).astype(np.int64)
+    return hashes, order, (least[text_of[:count] == text_of[width - 1 :]] & place_mask).astype(np.int64)
+
+
+def compact_windows(
+    bounds: np.ndarray, text_of: np.ndarray, grams: np.ndarray, width: int, seed: int
+) -> tuple[np.ndarray, ...]:
+    """(key, text, place, first, last) of the windows of `width` shingles or more; `text_of` names each shingle's text."""
+    hashes, order, place = least_shingles(text_of, grams, width, seed)
     place = place[np.concatenate([[True], place[1:] != place[:-1]])] if len(place) else place
     text, value = text_of[place], order[place]
     # A smaller value beside a window is the least of a longer window, so looking at these places is enough.
@@ -69,18 +80,70 @@ def compact_windows(
     return hashes[place], text, place - bounds[text], first - bounds[text], last - bounds[text]
 
 
+def joint_windows(
+    bounds: np.ndarray, text_of: np.ndarray, grams: np.ndarray, width: int, common: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """(key, text, hashes, place, first, last) of runs of passages of `width` shingles with equal least shingles.
+
+    `common` has a bit per hash function at the shingles that other texts'
+    windows have as least one too; passages without them have no partner. Where
+    all least shingles are common, each passage also has a key of all its shingles.
+    """
+    if len(grams) < width:
+        return
+    starts = np.flatnonzero(text_of[: len(grams) - width + 1] == text_of[width - 1 :])
+    values, shared = [], np.zeros(len(starts), np.int64)
+    for number in range(HASHES):
+        hashes, _, place = least_shingles(text_of, grams, width, number + 1)
+        values.append(hashes[place])
+        shared |= common[place] & (1 << number)
+    whole, span = grams, 1
+    while 2 * span <= width:
+        whole, span = chain([whole[:-span], whole[span:]]), 2 * span
+    keys = [(numbers, chain([values[n] for n in numbers])) for numbers in JOINT]
+    keys.append((range(HASHES), chain([whole[starts], whole[starts + width - span]])))
+    for numbers, key in keys:
+        bits = sum(1 << n for n in numbers)
+        at = np.flatnonzero(shared & bits == bits)
+        if len(at):
+            first, key = starts[at], key[at]
+            new = np.append(True, (key[1:] != key[:-1]) | (first[1:] != first[:-1] + 1))
+            last = first[np.append(new[1:], True)] + width - 1
+            first, key = first[new], key[new]
+            text = text_of[first]
+            first, last = first - bounds[text], last - bounds[text]
+            yield key, text, np.full(len(key), bits), first, first, last
+
+
 def _link(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(one window per key, links of the others to it); windows are columns of key, row, hash, place, first, last."""
+    """(one window per key, links of the others to it); windows are columns of key, row, hashes, place, first, last.
+
+    A window that others are linked to gets a link to its own row.
+    """
     windows = windows[:, np.lexsort((windows[1], windows[0].view(np.uint64)))]
     new = np.ones(windows.shape[1], bool)
     new[1:] = windows[0, 1:] != windows[0, :-1]
-    source = windows[:, np.flatnonzero(new)[np.cumsum(new) - 1]] if len(new) else windows
+    group = np.cumsum(new) - 1
+    source = windows[:, np.flatnonzero(new)[group]] if len(new) else windows
     other = source[1] != windows[1]
-    own, source = windows[:, other], source[:, other]
+    linked = windows[:, new][:, np.bincount(group, other, new.sum()) > 0]
+    own, source = (np.concatenate([part[:, other], linked], axis=1) for part in (windows, source))
     # Only what both windows hold around the common shingle can be shared.
     first = own[3] - np.minimum(own[3] - own[4], source[3] - source[4])
     last = own[3] + np.minimum(own[5] - own[3], source[5] - source[3])
-    return windows[:, new], np.stack([own[1], source[1], own[2], first, last])
+    return windows[:, new], np.stack([own[1], source[1], own[2], first, last, own[3]])
+
+
+def _deal(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Link a chunk's windows; what is left of them goes to the buckets of their keys."""
+    windows, links = _link(windows)
+    of_key = ((windows[0].view(np.uint64) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    found, first = np.unique(of_key, return_index=True)
+    packed = [pack(part.ravel()) for part in np.split(windows, first[1:], axis=1)][: len(found)]
+    columns = [pa.array(found.astype(np.int64)), pa.array(packed, pa.binary())]
+    carrier = TaskContext.get().partitionId() % max(len(found), 1)  # any bucket may pass the links on
+    columns.append(pa.array([pack(links.ravel()) if i == carrier else None for i in range(len(found))], pa.binary()))
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "windows", "links"])
 
 
 def _window_maker(words: int, width: int, buckets: int):
@@ -92,15 +155,33 @@ def _window_maker(words: int, width: int, buckets: int):
                 parts, text_of = [], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 for number in range(HASHES):
                     key, text, *places = compact_windows(bounds, text_of, grams, width, number + 1)
-                    parts.append(np.stack([key.view(np.int64), numbers[start + text], np.full(len(key), number), *places]))
-                windows, links = _link(np.concatenate(parts, axis=1))
-                of_key = ((windows[0].view(np.uint64) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                found, first = np.unique(of_key, return_index=True)
-                packed = [pack(part.ravel()) for part in np.split(windows, first[1:], axis=1)][: len(found)]
-                columns = [pa.array(found.astype(np.int64)), pa.array(packed, pa.binary())]
-                carrier = TaskContext.get().partitionId() % max(len(found), 1)  # any bucket may pass the links on
-                columns.append(pa.array([pack(links.ravel()) if i == carrier else None for i in range(len(found))], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "windows", "links"])
+                    parts.append(np.stack([key.view(np.int64), numbers[start + text], np.full(len(key), 1 << number), *places]))
+                yield _deal(np.concatenate(parts, axis=1), buckets)
+
+    return make
+
+
+def _joint_maker(words: int, width: int, buckets: int):
+    """The same for joint windows; `common` lists each text's common least shingles as place and hash function."""
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, listed = batch.column(0).to_numpy(), batch.column(2)
+            for start, bounds, hashes in word_chunks(batch.column(1), CHUNK_BYTES):
+                bounds, grams = shingles(bounds, hashes, words)
+                text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                own = listed.slice(start, len(bounds) - 1)
+                marks, text = own.flatten().to_numpy(), np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+                # A shingle that a text repeats is listed at one place only.
+                distinct, same = np.unique(chain([grams, text_of.astype(np.uint64)]), return_inverse=True)
+                common = np.zeros(len(distinct), np.int64)
+                np.bitwise_or.at(common, same[bounds[text] + (marks >> HASHES)], marks & ((1 << HASHES) - 1))
+                parts = [
+                    np.stack([key.view(np.int64), numbers[start + text], *places])
+                    for key, text, *places in joint_windows(bounds, text_of, grams, width, common[same])
+                ]
+                if parts:
+                    yield _deal(np.concatenate(parts, axis=1), buckets)
 
     return make
 
@@ -108,7 +189,7 @@ def _window_maker(words: int, width: int, buckets: int):
 def _link_chunks(table: pa.Table) -> pa.Table:
     """The links that tasks found by themselves, and those between their windows."""
     windows = [unpack(x, np.int64).reshape(6, -1) for x in table["windows"].to_pylist()]
-    links = [unpack(x, np.int64).reshape(5, -1) for x in table["links"].drop_null().to_pylist()]
+    links = [unpack(x, np.int64).reshape(6, -1) for x in table["links"].drop_null().to_pylist()]
     columns = np.concatenate([_link(np.concatenate(windows, axis=1))[1], *links], axis=1)
     return pa.table(dict(zip(LINK.split()[::2], columns)))
 
@@ -199,19 +280,26 @@ def repeated_passages(
     the row with id source_id. That row may have a source in turn; the last one is
     its own, so keeping the passages with doc_id = source_id keeps one of each.
     Overlapping passages of a row are one. Identical passages are always found,
-    nearly identical ones when NEEDED of HASHES hash functions agree. Null, empty
+    nearly identical ones when NEEDED of HASHES hash functions lead to the same
+    row, or all of one group in JOINT to a row that holds the passage. Null, empty
     and shorter texts hold no passage. Rows may repeat and ids may be null. Other
     columns are not read.
     """
     folder, width = RunFolder(spark, "repeated-passages"), min_words - words + 1
     rows = numbered(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), folder, "row")
     buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
-    windows = rows.select("row", "text").mapInArrow(
-        _window_maker(words, width, buckets), "bucket long, windows binary, links binary"
-    )
+    packed = "bucket long, windows binary, links binary"
+    windows = rows.select("row", "text").mapInArrow(_window_maker(words, width, buckets), packed)
     links = folder.store(windows.groupBy("bucket").applyInArrow(_link_chunks, LINK), "links")
+    marks = F.collect_list(F.shiftleft("place", HASHES) + F.col("hashes")).alias("common")
+    common = links.groupBy("row").agg(marks, F.bit_or("hashes").alias("hashes")).filter(F.bit_count("hashes") >= NEEDED)
+    windows = rows.select("row", "text").join(common.drop("hashes"), "row").select("row", "text", "common").mapInArrow(
+        _joint_maker(words, width, buckets), packed
+    )
+    joint = folder.store(windows.groupBy("bucket").applyInArrow(_link_chunks, LINK).filter("row <> source"), "joint")
+    links = links.filter("row <> source").unionByName(joint).drop("place")
     pairs = merge_spans(links, ["row", "source"]).groupBy("row", "source", "group").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.bit_or(F.expr("shiftleft(1, int(hash))")).alias("hashes")
+        F.min("first").alias("first"), F.max("last").alias("last"), F.bit_or("hashes").alias("hashes")
     )
     pairs = folder.store(pairs.filter(F.bit_count("hashes") >= NEEDED).drop("group", "hashes"), "pairs")
 

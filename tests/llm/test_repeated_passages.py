@@ -30,5 +30,18 @@ def test_every_shared_passage_is_found_and_clean_texts_are_not(spark):
     assert sum(r["doc_id"] == r["source_id"] for r in found if r["doc_id"] in range(5)) == 1
 
 
+def test_passages_made_of_frequent_lines_are_found(spark):
+    """Earlier texts hold each line singly; only two texts hold a passage's three lines together."""
+    lines = [[prose(1000 + 3 * i + j, 18) for j in range(3)] for i in range(20)]
+    texts = [
+        (-1, f"{prose(2000 + 100 * i + 10 * j + k, 40)} {line} {prose(9000 + 100 * i + 10 * j + k, 40)}")
+        for i, passage in enumerate(lines) for j, line in enumerate(passage) for k in range(8)
+    ]
+    texts += [(i, f"{prose(5000 + 20 * n + i, 60)} {' '.join(lines[i])} {prose(7000 + 20 * n + i, 60)}") for n in range(2) for i in range(20)]
+    docs = documents(spark, texts).coalesce(1).orderBy("doc_id")
+    found = [r["doc_id"] for r in repeated_passages(spark, docs).collect()]
+    assert sorted(found) == sorted([*range(20), *range(20)])
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark, documents(spark, [(1, "x")]).limit(0)).count() == 0
