@@ -1,8 +1,7 @@
 """Word probabilities from a hierarchical Pitman-Yor model of the whole corpus.
 
-Each preceding word has a restaurant, in which the words that follow it sit as
-customers; preceding words share CONTEXTS restaurants by their hash. Tables serve
-one word each. Opening a table sends one customer to the main restaurant that
+Each preceding word has its own restaurant, in which the words that follow it sit
+as customers. Tables serve one word each. Opening a table sends one customer to the main restaurant that
 all others share, so a word is likely after any word if it follows many.
 
 How many tables a word has somewhere is sampled by Gibbs: all its customers
@@ -11,9 +10,10 @@ every restaurant; the tables that others hold are those of the sweep before.
 Probabilities are averaged over the last sweeps.
 
 Words are dealt into buckets by their hash. A bucket holds every count of its
-words and is one row, so sweeps need no shuffle; only the sums per restaurant
-are collected, CONTEXTS of them. To score texts, their words go to the buckets
-and come back as sums per text.
+words and is one row. After a sweep, the tables of each restaurant are added up
+over all buckets, and each bucket gets the sums that it needs for the next. To
+score texts, their words go to the buckets; what these know of each word, as a
+word and as a restaurant, comes back and is put together per text.
 """
 
 from __future__ import annotations
@@ -24,14 +24,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.packed import pack, unpack
 from meterflow.llm.storage import RunFolder
 from meterflow.llm.words import word_chunks
 
-CONTEXTS = 1 << 16
 CONCENTRATION = 1.0
 SWEEPS, KEPT = 4, 2
 CHUNK_BYTES = 4 << 20  # text that a task counts before it sends anything
@@ -45,7 +44,7 @@ END = np.uint64(0x5E17)  # the token after the last word; the first word of a te
 COUNTS = "bucket long, part long, words binary, sizes binary, contexts binary, counts binary"
 SEATED = (
     "bucket long, words binary, sizes binary, contexts binary, counts binary, tables binary, kept binary, main binary, "
-    "n_words long, n_tokens long, main_tables long, once long, twice long, words_once long, words_twice long"
+    "n_words long, n_tokens long, n_tables long, main_tables long, once long, twice long, words_once long, words_twice long"
 )
 
 
@@ -59,7 +58,7 @@ def tokens_of(bounds: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nd
     tokens[word] = hashes
     context = np.full(len(row), END)
     context[1:] = tokens[:-1]
-    return row, (context >> np.uint64(48)).astype(np.int64), tokens
+    return row, context, tokens
 
 
 def _by_bucket(words: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
@@ -79,10 +78,10 @@ def _counter(buckets: int, parts: int):
             for _, bounds, hashes in word_chunks(batch.column(0), CHUNK_BYTES):
                 _, context, tokens = tokens_of(bounds, hashes)
                 words, at = np.unique(tokens, return_inverse=True)
-                cells, counts = np.unique(at * CONTEXTS + context, return_counts=True)
-                sizes = np.bincount(cells // CONTEXTS, minlength=len(words))
+                cells, counts = np.unique(at * len(words) + np.searchsorted(words, context), return_counts=True)
+                sizes = np.bincount(cells // len(words), minlength=len(words))
                 starts = np.concatenate([[0], np.cumsum(sizes)])
-                context = (cells % CONTEXTS).astype(np.uint16)
+                context = words[cells % len(words)]
                 rows = []
                 for bucket, own in _by_bucket(words, buckets):
                     inside = slice(starts[own.start], starts[own.stop])
@@ -97,26 +96,28 @@ def _merge(table: pa.Table) -> pa.Table:
     """One row with the summed counts of several."""
     columns = {c: [unpack(x, t) for x in table[c].to_pylist()] for c, t in _TYPES.items() if c in table.column_names}
     words, at = np.unique(np.concatenate(columns["words"]), return_inverse=True)
-    cells = np.repeat(at, np.concatenate(columns["sizes"])) * CONTEXTS + np.concatenate(columns["contexts"])
+    contexts, before = np.unique(np.concatenate(columns["contexts"]), return_inverse=True)
+    cells = np.repeat(at, np.concatenate(columns["sizes"])) * len(contexts) + before
     order = np.argsort(cells)
     cells, counts = cells[order], np.concatenate(columns["counts"])[order]
     first = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
     cells, counts = cells[first], np.add.reduceat(counts, first)
-    arrays = words, np.bincount(cells // CONTEXTS, minlength=len(words)), (cells % CONTEXTS).astype(np.uint16), counts
+    sizes = np.bincount(cells // len(contexts), minlength=len(words))
+    arrays = words, sizes, contexts[cells % len(contexts)], counts
     row = {"bucket": table["bucket"][0].as_py(), "part": table["part"][0].as_py()}
     return pa.Table.from_pylist([row | dict(zip(("words", "sizes", "contexts", "counts"), map(pack, arrays)))])
 
 
-_TYPES = {"words": np.uint64, "sizes": np.int64, "contexts": np.uint16, "counts": np.int64}
+_TYPES = {"words": np.uint64, "sizes": np.int64, "contexts": np.uint64, "counts": np.int64}
 _TYPES |= {"tables": np.int64, "kept": np.int64, "main": np.int64}
 
 
 @dataclass
 class Sums:
-    """What one sweep leaves for all words: customers and tables per restaurant, and figures of the main one."""
+    """Figures of one sweep over all words."""
 
-    customers: np.ndarray
-    tables: np.ndarray
+    n_tokens: int
+    n_tables: int  # in all restaurants but the main one
     n_words: int
     main_tables: int
     discount: float = 0.8
@@ -125,7 +126,7 @@ class Sums:
     def main_share(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         """Probability, in the main restaurant, of a word with so many customers and tables there."""
         new = (CONCENTRATION + self.main_discount * self.main_tables) / (self.n_words + 1)
-        return (customers - self.main_discount * tables + new) / (CONCENTRATION + self.tables.sum())
+        return (customers - self.main_discount * tables + new) / (CONCENTRATION + self.n_tables)
 
 
 def log_seatings(discount: float) -> np.ndarray:
@@ -175,34 +176,38 @@ def draw_tables(
     return tables
 
 
-def _seat(row: dict, sums: Sums | None, sweep: int) -> dict:
-    """Seat all customers of a bucket's words anew; without `sums`, every word gets one table."""
+def _seat(row: dict, sums: Sums | None, sweep: int, restaurants: np.ndarray, total: np.ndarray) -> dict:
+    """Seat all customers of a bucket's words anew; without `sums`, every word gets one table.
+
+    `total` has the tables of each of `restaurants`, which are sorted.
+    """
     sizes, counts = unpack(row["sizes"], np.int64), unpack(row["counts"], np.int64)
     word, random = np.repeat(np.arange(len(sizes)), sizes), np.random.default_rng([row["bucket"], sweep])
     if sums is None:
         tables, main = np.ones(len(counts), np.int64), np.ones(len(sizes), np.int64)
-        kept, seats = np.zeros(len(counts), np.int64), np.empty(0, np.int64)
+        kept, seats = np.empty(0, np.int64), np.empty(0, np.int64)
     else:
-        context = unpack(row["contexts"], np.uint16)
+        context = unpack(row["contexts"], np.uint64)
         tables, kept, seats = (unpack(row[c], np.int64) for c in ("tables", "kept", "main"))
         guests = np.bincount(word, tables).astype(np.int64)
         several = np.flatnonzero(counts > 1)
         own, others = tables[several], (guests[word] - tables)[several]
-        before = CONCENTRATION + sums.discount * (sums.tables[context[several]] - own)
+        before = CONCENTRATION + sums.discount * (total[np.searchsorted(restaurants, context[several])] - own)
         share = sums.main_share(others, np.ones(len(several)))
-        step = 1 / (CONCENTRATION + sums.tables.sum())
+        step = 1 / (CONCENTRATION + sums.n_tables)
         tables[several] = draw_tables(counts[several], sums.discount, before, share, step, own, random)
         guests = np.bincount(word, tables).astype(np.int64)
         tables_before = np.full(len(guests), CONCENTRATION + sums.main_discount * (sums.main_tables - 1.0))
         chance = np.full(len(guests), 1 / (sums.n_words + 1))
         main = draw_tables(guests, sums.main_discount, tables_before, chance, 0.0, np.ones(len(guests)), random)
         if sweep > SWEEPS - KEPT:
-            kept, seats = kept + tables, np.concatenate([seats, guests, main])
+            kept, seats = np.concatenate([kept, tables]), np.concatenate([seats, guests, main])
     per_word = np.bincount(word, tables)
     packed = {"tables": pack(tables), "kept": pack(kept), "main": pack(seats)}
     figures = {
         "n_words": len(sizes),
         "n_tokens": counts.sum(),
+        "n_tables": tables.sum(),
         "main_tables": main.sum(),
         "once": (counts == 1).sum(),
         "twice": (counts == 2).sum(),
@@ -212,45 +217,85 @@ def _seat(row: dict, sums: Sums | None, sweep: int) -> dict:
     return row | packed | {k: int(v) for k, v in figures.items()}
 
 
-def _seater(sums: Sums | None, sweep: int):
+def _first_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    nothing = np.empty(0, np.uint64)
+    for batch in batches:
+        for i in range(batch.num_rows):
+            (row,) = batch.slice(i, 1).to_pylist()
+            yield from _as_table(_seat(row, None, 0, nothing, nothing)).to_batches()
+
+
+def _as_table(row: dict) -> pa.Table:
     names = SEATED.split()[::2]
+    return pa.table([pa.array([row[c]]) for c in names], names)
 
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                (row,) = batch.slice(i, 1).to_pylist()
-                row = _seat(row, sums, sweep)
-                yield pa.RecordBatch.from_arrays([pa.array([row[c]]) for c in names], names)
+
+def _seater(sums: Sums, sweep: int):
+    def seat(seated: pa.Table, totals: pa.Table) -> pa.Table:
+        (row,) = seated.to_pylist()
+        restaurants = totals["context"].to_numpy().view(np.uint64)
+        order = np.argsort(restaurants)
+        return _as_table(_seat(row, sums, sweep, restaurants[order], totals["total"].to_numpy()[order]))
 
     return seat
 
 
 def _restaurants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Customers and tables per restaurant over all rows of a task."""
-    customers, tables = np.zeros(CONTEXTS, np.int64), np.zeros(CONTEXTS, np.int64)
+    """Tables per restaurant that a bucket's words sit in, and whether some word may change its number there."""
     for batch in batches:
-        for contexts, counts, seats in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            context = unpack(contexts, np.uint16)
-            customers += np.bincount(context, unpack(counts, np.int64), CONTEXTS).astype(np.int64)
-            tables += np.bincount(context, unpack(seats, np.int64), CONTEXTS).astype(np.int64)
-    used = np.flatnonzero(customers)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used), pa.array(customers[used]), pa.array(tables[used])], ["context", "customers", "tables"]
+        for bucket, *packed in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            context, counts, tables = (unpack(x, t) for x, t in zip(packed, (np.uint64, np.int64, np.int64)))
+            names, at = np.unique(context, return_inverse=True)
+            columns = [np.full(len(names), bucket), names.view(np.int64), np.bincount(at, tables).astype(np.int64)]
+            columns.append(np.bincount(at, counts > 1) > 0)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "context", "tables", "wanted"])
+
+
+def _totals(seated: DataFrame) -> DataFrame:
+    """(bucket, context, total): tables in each restaurant, for the buckets that need them."""
+    found = seated.select("bucket", "contexts", "counts", "tables").mapInArrow(
+        _restaurants, "bucket long, context long, tables long, wanted boolean"
+    )
+    total = F.sum("tables").over(Window.partitionBy("context")).alias("total")
+    return found.select("bucket", "context", total, "wanted").filter("wanted").drop("wanted")
+
+
+def _kept_restaurants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Customers and the tables of each kept sweep, per restaurant that a bucket's words sit in."""
+    for batch in batches:
+        for packed in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            context, counts, kept = (unpack(x, t) for x, t in zip(packed, (np.uint64, np.int64, np.int64)))
+            names, at = np.unique(context, return_inverse=True)
+            sums = [np.bincount(at, c).astype(np.int64) for c in (counts, *kept.reshape(KEPT, -1))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (names.view(np.int64), *sums)], ["context", *HOUSE])
+
+
+HOUSE = ["customers", *(f"tables_{i}" for i in range(KEPT))]
+
+
+def _pack_restaurants(table: pa.Table) -> pa.Table:
+    names = table["context"].to_numpy().view(np.uint64)
+    order = np.argsort(names)
+    sums = np.concatenate([table[c].to_numpy()[order] for c in HOUSE])
+    return pa.table({"bucket": table["bucket"][:1], "restaurants": [pack(names[order])], "house": [pack(sums)]})
+
+
+def _by_restaurant(seated: DataFrame, buckets: int) -> DataFrame:
+    """One row per bucket with the sums of the restaurants that its words have as preceding words."""
+    columns = ", ".join(f"{c} long" for c in HOUSE)
+    found = seated.select("contexts", "counts", "kept").mapInArrow(_kept_restaurants, f"context long, {columns}")
+    found = found.groupBy("context").agg(*[F.sum(c).alias(c) for c in HOUSE])
+    bucket = F.shiftrightunsigned(F.shiftrightunsigned("context", 32) * F.lit(buckets).cast("long"), 32)
+    return found.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(
+        _pack_restaurants, "bucket long, restaurants binary, house binary"
     )
 
 
 def _sums(seated: DataFrame, previous: Sums | None) -> Sums:
     """Add up a sweep; the discounts are set once, from how many words were seen once and twice."""
-    found = seated.select("contexts", "counts", "tables").mapInArrow(
-        _restaurants, "context long, customers long, tables long"
-    )
-    found = found.groupBy("context").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables"))
-    found = found.toArrow().to_pandas()  # at most CONTEXTS rows
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    customers[found["context"]], tables[found["context"]] = found["customers"], found["tables"]
-    names = ("n_words", "main_tables", "once", "twice", "words_once", "words_twice")
+    names = ("n_tokens", "n_tables", "n_words", "main_tables", "once", "twice", "words_once", "words_twice")
     figures = seated.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names]).first()
-    sums = Sums(customers, tables, figures["n_words"], figures["main_tables"])
+    sums = Sums(*(figures[c] for c in names[:4]))
     if previous is None:
         pairs = (("once", "twice"), ("words_once", "words_twice"))
         shares = [figures[a] / max(figures[a] + 2 * figures[b], 1) for a, b in pairs]
@@ -262,13 +307,13 @@ def _sums(seated: DataFrame, previous: Sums | None) -> Sums:
 
 @dataclass
 class LanguageModel:
-    seated: DataFrame  # one row per bucket
+    seated: DataFrame  # one row per bucket, with the restaurants of its words
     buckets: int
     kept: list[Sums]  # of the sweeps over which probabilities are averaged
 
     @property
     def train_tokens(self) -> int:
-        return int(self.kept[-1].customers.sum())
+        return self.kept[-1].n_tokens
 
 
 def fit(spark: SparkSession, docs: DataFrame, text: str = "text") -> LanguageModel:
@@ -285,15 +330,23 @@ def fit(spark: SparkSession, docs: DataFrame, text: str = "text") -> LanguageMod
     while parts > 1:
         parts = -(-parts // FAN_IN)
         counts = counts.withColumn("part", F.col("part") % parts).groupBy("bucket", "part").applyInArrow(_merge, COUNTS)
-    seated = folder.store(counts.drop("part").mapInArrow(_seater(None, 0), SEATED), "sweep-0")
+    seated = folder.store(counts.drop("part").mapInArrow(_first_seats, SEATED), "sweep-0")
     sums, kept = _sums(seated, None), []
     for sweep in range(1, SWEEPS + 1):
-        seated = folder.store(seated.mapInArrow(_seater(sums, sweep), SEATED), f"sweep-{sweep}")
+        together = seated.groupBy("bucket").cogroup(_totals(seated).groupBy("bucket"))
+        seated = folder.store(together.applyInArrow(_seater(sums, sweep), SEATED), f"sweep-{sweep}")
         folder.discard(f"sweep-{sweep - 1}")
         sums = _sums(seated, sums)
         if sweep > SWEEPS - KEPT:
             kept.append(sums)
-    return LanguageModel(seated, buckets, kept)
+    slim = seated.select("bucket", "n_tokens", "words", "sizes", "contexts", "counts", "kept", "main")
+    model = folder.store(slim.join(_by_restaurant(seated, buckets), "bucket", "left"), "model")
+    folder.discard(f"sweep-{SWEEPS}")
+    return LanguageModel(model, buckets, kept)
+
+
+SENT = ["bucket", "part", "chunk", "words", "sizes", "names", "contexts", "rows"]  # contexts are places among a chunk's words
+FOUND = ["sizes", "contexts", "rows", "seen", "figures"]
 
 
 def _sender(buckets: int, hot: dict[int, int]):
@@ -307,62 +360,59 @@ def _sender(buckets: int, hot: dict[int, int]):
                 row, context, tokens = tokens_of(bounds, hashes)
                 words, at = np.unique(tokens, return_inverse=True)
                 texts = len(bounds) - 1
-                entries = np.sort((at * CONTEXTS + context) * texts + row)
-                cells, row = entries // texts, (entries % texts).astype(np.int32)
-                sizes = np.bincount(cells // CONTEXTS, minlength=len(words))
+                order = np.lexsort((row, context, at))
+                row, before = row[order].astype(np.int32), np.searchsorted(words, context[order]).astype(np.int32)
+                sizes = np.bincount(at, minlength=len(words))
                 starts = np.concatenate([[0], np.cumsum(sizes)])
-                context = (cells % CONTEXTS).astype(np.uint16)
                 ids, rows = batch.column(0).slice(first, texts), []
                 for bucket, own in _by_bucket(words, buckets):
                     inside = slice(starts[own.start], starts[own.stop])
-                    packed = map(pack, (words[own], sizes[own], context[inside], row[inside]))
+                    names = words[np.unique(before[inside])]
+                    packed = map(pack, (words[own], sizes[own], names, before[inside], row[inside]))
                     rows.append((bucket, chunk % hot.get(bucket, 1), chunk, *packed))
                 columns = [pa.array(c) for c in zip(*rows)]
                 carrier = (chunk + (chunk >> 32)) % len(rows)
                 lengths = pa.array([0] * (carrier + 1) + [texts] * (len(rows) - carrier), pa.int32())
                 others = pa.array([i != carrier for i in range(len(rows))])
                 columns.append(pa.ListArray.from_arrays(lengths, ids, mask=others))
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "part", "chunk", "words", "sizes", "contexts", "rows", "ids"])
+                yield pa.RecordBatch.from_arrays(columns, [*SENT, "ids"])
 
     return send
 
 
 def _scorer(kept: list[Sums]):
-    """Per chunk and bucket: sums over each text's tokens of this bucket."""
+    """Per chunk and bucket: what the bucket knows of each word, and of each pair of words."""
     last = kept[-1]
-    # Per sample and restaurant: weight of the main restaurant's probability.
-    backoff = np.array([CONCENTRATION + s.discount * s.tables for s in kept])
-    all_tokens = last.customers.sum() + last.n_words + 1
 
     def score(sent: pa.Table, seated: pa.Table) -> pa.Table:
-        words, counts, cells, kept_tables = np.empty(0, np.uint64), np.empty(0), np.empty(0, np.int64), np.empty(0)
-        per_word, seats = np.zeros(1), np.zeros((len(kept), 2, 1))
+        words, restaurants, names = (np.empty(0, np.uint64) for _ in range(3))
+        counts, cells, tables = np.empty(0), np.empty(0, np.int64), np.empty(0)
+        per_word, seats, house = np.zeros(1), np.zeros((len(kept), 2, 1)), np.zeros((1 + len(kept), 1))
         if seated.num_rows:
             row = {c: unpack(seated[c][0].as_py(), t) for c, t in _TYPES.items() if c != "tables"}
-            words, counts, kept_tables = row["words"], row["counts"], row["kept"]
+            words, counts, tables = row["words"], row["counts"], row["kept"].reshape(len(kept), -1).mean(axis=0)
             word = np.repeat(np.arange(len(words)), row["sizes"])
-            cells = word * CONTEXTS + row["contexts"]
+            names, at = np.unique(row["contexts"], return_inverse=True)
+            cells = word * (len(names) + 1) + at
             per_word = np.append(np.bincount(word, counts), 0)
             seats = np.concatenate([row["main"].reshape(len(kept), 2, -1), seats], axis=2)
+            if seated["house"][0].is_valid:
+                restaurants = unpack(seated["restaurants"][0].as_py(), np.uint64)
+                house = np.concatenate([unpack(seated["house"][0].as_py(), np.int64).reshape(1 + len(kept), -1), house], axis=1)
         main = np.array([s.main_share(*seat) for s, seat in zip(kept, seats)])  # ends with an unknown word
-        seen = np.append(counts - last.discount * kept_tables / len(kept), 0)
+        seen = np.append(counts - last.discount * tables, 0)
         out = []
-        for chunk, ids, *packed in zip(*(sent[c].to_pylist() for c in ("chunk", "ids", "words", "sizes", "contexts", "rows"))):
-            types = np.uint64, np.int64, np.uint16, np.int32
-            own, sizes, context, row = (unpack(x, t) for x, t in zip(packed, types))
-            word = np.repeat(_find(words, own), sizes)
-            cell = _find(cells, word * CONTEXTS + context)
-            shared = sum(b[context] * m[word] for b, m in zip(backoff, main)) / len(kept)
-            chance = (seen[cell] + shared) / (CONCENTRATION + last.customers[context])
-            texts, at = np.unique(row, return_inverse=True)
-            sums = [
-                np.bincount(at), np.bincount(at, per_word[word] > 0),
-                np.bincount(at, np.log10((per_word[word] + 1) / all_tokens)), np.bincount(at, np.log10(chance)),
-            ]
-            out.append((chunk, ids, pack(texts), *(pack(s.astype(float)) for s in sums)))
-        kinds = [sent.schema.field("chunk").type, sent.schema.field("ids").type, *[pa.binary()] * 5]
+        for bucket, chunk, ids, *packed in zip(*(sent[c].to_pylist() for c in ("bucket", "chunk", "ids", *SENT[3:7]))):
+            types = np.uint64, np.int64, np.uint64, np.int32
+            own, sizes, context, before = (unpack(x, t) for x, t in zip(packed, types))
+            word, context = _find(words, own), _find(names, context)[np.unique(before, return_inverse=True)[1]]
+            cell = _find(cells, np.repeat(word, sizes) * (len(names) + 1) + context)
+            figures = np.concatenate([per_word[None, word], main[:, word], house[:, _find(restaurants, own)]])
+            out.append((bucket, chunk, ids, packed[1], packed[3], pack(seen[cell]), pack(figures.ravel())))
+        kinds = [pa.int64(), pa.int64(), sent.schema.field("ids").type, *[pa.binary()] * 4]
         columns = [pa.array(c, t) for c, t in zip(zip(*out), kinds)] if out else [pa.array([], t) for t in kinds]
-        return pa.table(columns, ["chunk", "ids", "rows", "n_tokens", "n_known", "base_score", "score"])
+        columns.append(sent["rows"].cast(pa.binary()))
+        return pa.table(columns, ["bucket", "chunk", "ids", "sizes", "contexts", "seen", "figures", "rows"])
 
     return score
 
@@ -375,16 +425,34 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return at
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    """Per text of a chunk: its id and the sums over all buckets."""
-    ids = table["ids"].combine_chunks().drop_null().flatten()
-    rows = np.concatenate([unpack(x, np.int32) for x in table["rows"].to_pylist()])
-    sums = {}
-    for name in ("n_tokens", "n_known", "base_score", "score"):
-        values = np.concatenate([unpack(x, np.float64) for x in table[name].to_pylist()])
-        total = np.bincount(rows, values, len(ids))
-        sums[name] = total.astype(np.int64) if name.startswith("n_") else total
-    return pa.table({"doc_id": ids} | sums)
+def _adder(kept: list[Sums]):
+    """Per text of a chunk: its id and the sums over its tokens."""
+    last = kept[-1]
+    all_tokens = last.n_tokens + last.n_words + 1
+
+    def add_up(table: pa.Table) -> pa.Table:
+        table = table.sort_by("bucket")  # the order of a chunk's words
+        ids = table["ids"].combine_chunks().drop_null().flatten()
+        types = np.int64, np.int32, np.int32, np.float64
+        sizes, before, row, seen = (
+            np.concatenate([unpack(x, t) for x in table[c].to_pylist()]) for c, t in zip(FOUND, types)
+        )
+        figures = [unpack(x, np.float64).reshape(2 + 2 * len(kept), -1) for x in table["figures"].to_pylist()]
+        count, *others = np.concatenate(figures, axis=1)
+        main, customers, tables = others[: len(kept)], others[len(kept)], others[len(kept) + 1 :]
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        # Per sample: weight of the main restaurant's probability, times that probability.
+        shared = sum((CONCENTRATION + s.discount * t[before]) * m[word] for s, t, m in zip(kept, tables, main)) / len(kept)
+        chance = (seen + shared) / (CONCENTRATION + customers[before])
+        sums = {
+            "n_tokens": np.bincount(row, minlength=len(ids)),
+            "n_known": np.bincount(row, count[word] > 0, len(ids)).astype(np.int64),
+            "base_score": np.bincount(row, np.log10((count[word] + 1) / all_tokens), len(ids)),
+            "score": np.bincount(row, np.log10(chance), len(ids)),
+        }
+        return pa.table({"doc_id": ids} | sums)
+
+    return add_up
 
 
 def score_texts(
@@ -404,18 +472,19 @@ def score_texts(
     hot = {r["bucket"]: -(-r["n_tokens"] // HOT_TOKENS) for r in hot}
     sent = slim.mapInArrow(
         _sender(model.buckets, hot),
-        f"bucket long, part long, chunk long, words binary, sizes binary, contexts binary, rows binary, ids array<{kind}>",
+        ", ".join([*(f"{c} long" for c in SENT[:3]), *(f"{c} binary" for c in SENT[3:]), f"ids array<{kind}>"]),
     )
     tasks = F.greatest(F.ceil(F.col("n_tokens") / HOT_TOKENS), F.lit(1))
     seated = model.seated.withColumn("part", F.explode(F.sequence(F.lit(0), tasks - 1))).select(
-        "bucket", F.col("part").cast("long").alias("part"), "words", "sizes", "contexts", "counts", "kept", "main"
+        "bucket", F.col("part").cast("long").alias("part"), "words", "sizes", "contexts", "counts", "kept", "main",
+        "restaurants", "house",
     )
-    sums = ", ".join(f"{c} binary" for c in ("rows", "n_tokens", "n_known", "base_score", "score"))
+    found = ", ".join(f"{c} binary" for c in ("sizes", "contexts", "seen", "figures", "rows"))
     pieces = (
         sent.groupBy("bucket", "part")
         .cogroup(seated.groupBy("bucket", "part"))
-        .applyInArrow(_scorer(model.kept), f"chunk long, ids array<{kind}>, {sums}")
+        .applyInArrow(_scorer(model.kept), f"bucket long, chunk long, ids array<{kind}>, {found}")
     )
     return pieces.groupBy("chunk").applyInArrow(
-        _add_up, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
+        _adder(model.kept), f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
     )

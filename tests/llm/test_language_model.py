@@ -83,3 +83,16 @@ def test_known_style_is_likelier_than_noise_and_an_empty_table_works(spark):
     assert nothing.train_tokens == 0
     assert language_model.score_texts(spark, new, nothing).count() == 2
     assert language_model.score_texts(spark, docs.limit(0), model).count() == 0
+
+
+def test_each_preceding_word_has_its_own_restaurant(spark):
+    """Far more different words than 65,536, each always followed by the same one."""
+    texts = [(i, " ".join(f"w{i}x{j} v{i}x{j}" for j in range(2000))) for i in range(80)]
+    model = language_model.fit(spark, documents(spark, texts))
+    customers = Counter()
+    for row in model.seated.collect():
+        names = language_model.unpack(row["restaurants"], np.uint64)
+        sums = language_model.unpack(row["house"], np.int64).reshape(-1, len(names))
+        customers.update(sums[0].tolist())
+        assert (sums[1:] <= sums[0]).all()
+    assert customers == {1: 2 * 80 * 2000, 80: 1}
