@@ -114,7 +114,9 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_docs: int =
     pairs = folder.store(pairs, "pairs")
     # The backoff level counts in how many contexts a word occurs, not how often.
     contexts = [F.sum((F.col(c) > 0).cast("long")).alias(c) for c in CLASSES]
-    words = pairs.groupBy("word").agg(*contexts, F.count("*").alias("either")).filter(f"either >= {MIN_COUNT}").toArrow().to_pandas()
+    seen = F.sum(F.col("toxic") + F.col("ordinary")).alias("seen")  # a word of a fixed phrase has one context, however frequent
+    words = pairs.groupBy("word").agg(*contexts, F.count("*").alias("either"), seen).filter(f"seen >= {MIN_COUNT}")
+    words = words.drop("seen").toArrow().to_pandas()
     words["hash"] = words["word"].to_numpy(np.int64).view(np.uint64)
     words = words.sort_values("hash")
     known, one_group = words["hash"].to_numpy(), np.zeros(len(words), np.int64)

@@ -35,6 +35,14 @@ def test_toxic_texts_are_told_from_others(spark, labelled):
     assert toxicity.score_toxicity(spark, docs.limit(0), model).count() == 0
 
 
+def test_a_toxic_word_that_always_follows_the_same_word_counts(spark):
+    """The insult is invented."""
+    texts = [(i, prose(i, 60) + (" the grumbol" * 3 if i % 3 == 0 else " the table" * 20)) for i in range(240)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(160)], "doc_id long, label int")
+    docs = documents(spark, texts)
+    assert accuracy(toxicity.score_toxicity(spark, docs, toxicity.fit(spark, docs, labels))) > 0.95
+
+
 def test_quality_is_learned_from_labels(spark, labelled):
     docs, labels = labelled
     scores = quality.score_quality(spark, docs, quality.fit(docs, labels))
