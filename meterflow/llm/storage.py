@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.config import fresh_run_dir
@@ -57,6 +57,11 @@ def numbered(docs: DataFrame, folder: RunFolder, row: str) -> DataFrame:
     return folder.store(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
 
 
+def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Deal few rows that each stand for much work over many tasks; Spark would merge so little data into one."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and inner path of a folder given as URI or absolute path."""
     if "://" not in path and path.startswith("file:"):

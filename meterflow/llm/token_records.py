@@ -3,8 +3,9 @@
 Each record file has an index file beside it. Layout, all little-endian:
 
 * record: payload length (u64), masked CRC-32 of those 8 bytes (u32), payload,
-  masked CRC-32 of the payload (u32). The payload is a flag (u8: has an id),
-  the document id (i64) and the token ids (u32 each).
+  masked CRC-32 of the payload (u32). The payload is a flag (u8: has an id), the
+  bytes of a token id (u8: 2 if the vocabulary allows it, else 4), the document
+  id (i64) and the token ids.
 * index: per record its byte offset (u64) and the number of tokens before it
   in the file (u64); a last entry holds both totals.
 
@@ -29,9 +30,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.storage import RunFolder, file_system
+from meterflow.llm.storage import RunFolder, file_system, spread
 
-HEAD, TAIL, IDENTITY = "<QI", "<I", "<Bq"
+HEAD, TAIL, IDENTITY = "<QI", "<I", "<BBq"
 HEAD_BYTES, TAIL_BYTES, IDENTITY_BYTES = map(struct.calcsize, (HEAD, TAIL, IDENTITY))
 SPAN_BYTES = 8 << 20
 CACHED_WORDS = 1_500_000  # about 300 MB
@@ -45,7 +46,7 @@ def masked_crc(data: bytes) -> int:
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, with the ids of each distinct word kept.
+    """A tokenizer that drops white space, with the ids of each distinct word kept as `width` bytes each.
 
     No token spans white space, so the ids of a text are those of its words.
     """
@@ -57,11 +58,12 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.width = 2 if max(self.tokenizer.get_vocab().values(), default=0) < 1 << 16 else 4
         self.ids: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        return [array("H" if self.width == 2 else "I", x.ids).tobytes() for x in found]
 
     def encode(self, text: str) -> bytes:
         if any(c in text for c in SEPARATORS):
@@ -104,10 +106,11 @@ def write_token_records(
     folder = folder or RunFolder(spark, "token-records")
     with open(tokenizer, encoding="utf-8") as file:
         description = spark.sparkContext.broadcast(file.read())  # a vocabulary, whatever the corpus
-    target, end = f"{folder.path}/records", struct.pack("<I", end_id)
+    target = f"{folder.path}/records"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, shard = _tokenizer(description.value), TaskContext.get().partitionId()
+        width, end = tokenizer.width, end_id.to_bytes(tokenizer.width, "little")
         files, top = file_system(target)
         files.create_dir(top, recursive=True)
         name, index, at, tokens = f"{shard:07d}-{uuid.uuid4().hex}", [], 0, 0
@@ -116,11 +119,11 @@ def write_token_records(
             out = out or files.open_output_stream(f"{top}/{name}.rec")
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = tokenizer.encode(value.as_py() or "") + end
-                payload = struct.pack(IDENTITY, key is not None, key or 0) + ids
+                payload = struct.pack(IDENTITY, key is not None, width, key or 0) + ids
                 length = struct.pack("<Q", len(payload))
                 out.write(length + struct.pack(TAIL, masked_crc(length)) + payload + struct.pack(TAIL, masked_crc(payload)))
                 index.append((at, tokens))
-                at, tokens = at + HEAD_BYTES + len(payload) + TAIL_BYTES, tokens + len(ids) // 4
+                at, tokens = at + HEAD_BYTES + len(payload) + TAIL_BYTES, tokens + len(ids) // width
         if out:
             out.close()
             with files.open_output_stream(f"{top}/{name}.idx") as file:
@@ -181,14 +184,15 @@ def read_token_records(manifest: DataFrame, shuffle_seed: int | None = None) ->
                     (whole,) = struct.unpack_from(TAIL, data, at + HEAD_BYTES + length)
                     if masked_crc(data[at : at + 8]) != check or masked_crc(payload) != whole:
                         raise ValueError(f"damaged record {span['first'] + i} in {path}.rec")
-                    known, key = struct.unpack_from(IDENTITY, payload)
+                    known, width, key = struct.unpack_from(IDENTITY, payload)
+                    ids = np.frombuffer(payload, f"<u{width}", offset=IDENTITY_BYTES).astype("<u4").tobytes()
                     start = span["file_start"] + int(index[i, 1])
-                    rows.append((key if known else None, start, payload[IDENTITY_BYTES :]))
+                    rows.append((key if known else None, start, ids))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = manifest.select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("file_start"))
-    spans = files.repartition("path").mapInArrow(_spans, "path string, file_start long, first long, last long")
+    spans = spread(files, "path").mapInArrow(_spans, "path string, file_start long, first long, last long")
     order = F.rand(shuffle_seed) if shuffle_seed is not None else F.xxhash64("path", "first")
-    return spans.repartition(order).mapInArrow(read, "doc_id long, start long, ids binary")
+    return spread(spans, order).mapInArrow(read, "doc_id long, start long, ids binary")
