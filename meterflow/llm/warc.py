@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.storage import RunFolder, file_system, numbered
+from meterflow.llm.storage import RunFolder, file_system, numbered, spread
 
 DICTIONARY_FRAME = 0x184D2A5D  # magic number of the skippable frame that holds a dictionary
 DICTIONARY_BYTES = 112_640
@@ -32,9 +32,13 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 
 def train_dictionary(pages: DataFrame, text: str) -> bytes:
-    """A dictionary from at most SAMPLE_ROWS records of moderate length; empty if they are too few to train on."""
-    short = pages.filter(F.length(text).between(1, SAMPLE_CHARS)).select(text)
-    sample = short.orderBy(F.xxhash64(text)).limit(SAMPLE_ROWS).collect()
+    """A dictionary from at most SAMPLE_ROWS records of moderate length; empty if they are too few to train on.
+
+    The records are chosen by a hash and their row numbers; only the chosen ones leave their tasks.
+    """
+    short = pages.filter(F.length(text).between(1, SAMPLE_CHARS)).select("row", text)
+    chosen = short.select(F.xxhash64(text).alias("order"), "row").orderBy("order", "row").limit(SAMPLE_ROWS).select("row")
+    sample = short.join(F.broadcast(chosen), "row", "left_semi").select(text).collect()
     try:
         records = [r[0].encode() for r in sample]
         return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=1024, d=8).as_bytes()
@@ -197,4 +201,4 @@ def read_warc(manifest: DataFrame) -> DataFrame:
         [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
          ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())]
     )
-    return manifest.repartition("path").mapInArrow(batched, schema)
+    return spread(manifest, "path").mapInArrow(batched, schema)

@@ -72,3 +72,11 @@ def test_archives_read_back(spark):
         assert (row["record_type"], row["refers_to"]) == (("response", None) if i == response else ("revisit", response))
         assert row["payload"] is None or bytes(row["payload"]) == payload
     assert warc.read_warc(warc.write_warc(spark, table.limit(0))).count() == 0
+
+
+def test_several_files_are_read_by_several_tasks(spark):
+    table = documents(spark, [(i, f"text {i}") for i in range(40)])
+    manifest = token_records.write_token_records(spark, table, tokenizer_path("word_bpe_49k.json"), 2)
+    assert token_records.read_token_records(manifest).rdd.getNumPartitions() > 1
+    pages = spark.createDataFrame([(i, None, f"<p>{i}</p>") for i in range(40)], "page_id long, url string, html string")
+    assert warc.read_warc(warc.write_warc(spark, pages.repartition(4))).rdd.getNumPartitions() > 1
