@@ -15,18 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.config import fresh_run_dir, configure_session
-from meterflow.operators import analytics, approx, audits, quality, revisions
+from meterflow.operators import analytics, approx, audits, fleet, forecast, quality, revisions, zone_map
 from meterflow.operators.dims import borough_regions, dim_pickup_zones, dim_time_of_day
 from meterflow.operators.enrich import enrich
+from meterflow.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA, trip_versions
 from meterflow.operators.joins import attach_time_of_day, attach_zone
 from meterflow.operators.staging import dedup_raw_by_key, staged_trips
 from meterflow.functions.keys import surrogate_key as key_of
 from meterflow.plans import flow, loads
+from meterflow.plans.catalog import store_catalog
 from meterflow.plans.fact import build_fact, days_reloaded, full_build, reload_days, run_stamp, upsert
 from meterflow.plans.warehouse import Warehouse
 from meterflow.schemas import FACT_COLUMNS, NATURAL_KEY, SOURCE_SCHEMA, TRIP_COLUMNS
 from meterflow.sources import ingest as ingest_jobs
-from meterflow.sources.tables import TripTables
+from meterflow.sources.compaction import compaction_report
+from meterflow.sources.parts import PartTable
+from meterflow.sources.tables import TripTables, raw_table
 from meterflow.streaming import fact_stream, monitors
 from meterflow.streaming import revisions as revision_stream
 
@@ -99,6 +103,15 @@ def flow_month_ingest(spark: SparkSession, data_dir: str, run_date: dt.date = dt
     return ingest_month(spark, data_dir, month=ingest_jobs.cycled_source_month(run_date), year=YEAR)
 
 
+def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the source month after month, then merge the small files this leaves; rows and files per day."""
+    tables = _setup(spark, data_dir)
+    wh = _warehouse(spark, "compact")
+    for year, month in ingest_jobs.source_months(tables.raw_trips(spark)):
+        ingest_jobs.ingest_month(spark, tables.raw_trips_path, wh.raw_path, year, month)
+    return compaction_report(raw_table(spark, wh.raw_path))
+
+
 # -- staging and enrichment ------------------------------------------------------
 
 
@@ -371,6 +384,26 @@ def distance_mix_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.distance_mix_by_borough(_fact(spark, tables), _zones_dim(spark, tables))
 
 
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips are under way at once in each hour, to size the fleet."""
+    tables = _setup(spark, data_dir)
+    return fleet.trips_under_way(_fact(spark, tables))
+
+
+def zone_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outline, centre and area of each zone with its pickups, for a dashboard's map."""
+    tables = _setup(spark, data_dir)
+    return zone_map.zone_map_layer(_fact(spark, tables), tables.zones(spark))
+
+
+def zone_demand_forecast(
+    spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2022, 6, 24)
+) -> DataFrame:
+    """Trips expected in each zone and hour of the week from ``start``, beside what happened."""
+    tables = _setup(spark, data_dir)
+    return forecast.zone_demand_forecast(_fact(spark, tables), start)
+
+
 # -- raw audits ------------------------------------------------------------------------
 
 
@@ -420,6 +453,14 @@ def revision_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_lag_report(tables.revisions(spark), _fact(spark, tables))
 
 
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each trip with the time it was valid, and return the table."""
+    tables = _setup(spark, data_dir)
+    history = PartTable(spark, f"{_warehouse(spark, 'history').root}/trip_versions", HISTORY_SCHEMA)
+    history.replace_all(trip_versions(tables.raw_trips(spark), tables.revisions(spark)).hint("rebalance", "pickup_date"))
+    return history.read().select(*HISTORY_COLUMNS)
+
+
 # -- data tests ------------------------------------------------------------------------------
 
 
@@ -495,6 +536,13 @@ def daily_flow(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2
     return spark.read.parquet(wh.report_path)
 
 
+def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all models over the whole input and document their columns; the stored catalogue."""
+    tables = _setup(spark, data_dir)
+    wh = _built_warehouse(spark, tables, "catalog")
+    return store_catalog(wh, flow.declared_tests(wh))
+
+
 def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job on the first of each month, January to August 2022, in order."""
     tables = _setup(spark, data_dir)

@@ -1,18 +1,10 @@
 """The trip fact: building, storing and loading it.
 
-Storage layout
---------------
-The fact lives in a folder of versions, ``<path>/v=<stamp>-<id>/``, each a
-Parquet table partitioned by ``pickup_date`` with rows clustered by
-``time_of_day`` and ``payment_method`` inside every day. Readers use the
-newest version that carries Spark's ``_SUCCESS`` marker.
-
-* A full build or refresh writes a new version. Until its job commits,
-  readers keep seeing the previous one; a build stopped part way leaves an
-  uncommitted folder that is never read, so a restart needs no cleanup.
-* Incremental loads append new day partitions to the current version.
-* Day-scoped loads and upserts overwrite only the touched day partitions
-  (dynamic partition overwrite).
+The fact is partitioned by ``pickup_date``, with rows clustered by
+``time_of_day`` and ``payment_method`` inside every day. It changes by whole
+finished writes (:mod:`meterflow.sources.parts`): a build, load or merge that
+stops part way is never seen, its restart needs no cleanup, and earlier versions
+stay readable and can be restored.
 
 Parquet has no MERGE; the upsert is a rewrite of the days that hold
 changed keys. A key can never move to another day, because ``pickup_at`` is
@@ -22,9 +14,8 @@ part of it and fixes ``pickup_date``.
 from __future__ import annotations
 
 import datetime as dt
-import time
-import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +26,10 @@ from meterflow.operators.enrich import ENRICHED_TRIPS_SQL, enrich
 from meterflow.operators.staging import STAGED_TRIPS_SQL, SURVIVOR_ORDER, keep_first_per_key, staged_trips, survivor_order
 from meterflow.schemas import FACT_COLUMNS, FACT_SCHEMA, NATURAL_KEY
 from meterflow.sources import storage
+from meterflow.sources.parts import PartTable, day_of, part_of
 from meterflow.sql_text import trip_key as trip_key_sql
 
 CLUSTER_COLUMNS = ["time_of_day", "payment_method"]
-VERSION_PREFIX = "v="
 
 
 def fact_rows(enriched: DataFrame, updated_at: Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -74,66 +65,51 @@ def clustered(df: DataFrame) -> DataFrame:
 
 @dataclass
 class FactTable:
-    """A versioned, day-partitioned fact table at ``path``."""
+    """The day-partitioned fact at ``path``; every finished write makes the next version."""
 
     spark: SparkSession
     path: str
+    table: PartTable = field(init=False)
 
-    # -- versions -----------------------------------------------------------
-    def versions(self) -> list[str]:
-        return [d for d in storage.child_dirs(self.spark, self.path) if d.startswith(VERSION_PREFIX)]
-
-    def current_version(self) -> str | None:
-        committed = [
-            v for v in self.versions() if storage.exists(self.spark, f"{self.path}/{v}/_SUCCESS")
-        ]
-        return f"{self.path}/{committed[-1]}" if committed else None
-
-    def _new_version(self) -> str:
-        return f"{self.path}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    def __post_init__(self) -> None:
+        self.table = PartTable(self.spark, self.path, FACT_SCHEMA)
 
     # -- reads --------------------------------------------------------------
-    def read(self) -> DataFrame:
-        """The committed fact; an empty frame when nothing was built yet."""
-        current = self.current_version()
-        if current is None or not storage.has_data_files(self.spark, current):
-            return self.spark.createDataFrame([], FACT_SCHEMA).select(*FACT_COLUMNS)
-        return (
-            self.spark.read.schema(FACT_SCHEMA).option("basePath", current).parquet(current).select(*FACT_COLUMNS)
-        )
+    def versions(self) -> list[int]:
+        """The finished versions, oldest first; none before the first build."""
+        return self.table.numbers()
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The fact as of its newest, or a given, version; an empty frame when nothing was built yet."""
+        return self.table.read(version).select(*FACT_COLUMNS)
 
     def watermark(self) -> dt.date | None:
-        """Latest pickup day in the fact: only the partition column is read."""
-        return self.read().agg(F.max("pickup_date")).first()[0]
+        """Latest pickup day in the fact, from the names of its partitions."""
+        state = self.table.parts()
+        days = [day_of(part) for part in (state.folders if state else {})]
+        return max((dt.date.fromisoformat(day) for day in days if day), default=None)
 
     def count(self) -> int:
         return self.read().count()
 
     # -- writes -------------------------------------------------------------
-    def replace_all(self, rows: DataFrame) -> str:
-        """Write ``rows`` as a new version; it becomes current when the job commits."""
-        target = self._new_version()
-        clustered(rows).write.mode("errorifexists").partitionBy("pickup_date").parquet(target)
-        return target
+    def replace_all(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the whole fact."""
+        self.table.replace_all(clustered(rows))
 
     def add_days(self, rows: DataFrame) -> int:
-        """Add days to the current version; returns the rows written.
-
-        What a stopped attempt left of the same days is replaced.
-        """
+        """Add the days of ``rows``, or replace them if they are there; returns the rows written."""
         observed = Observation("fact_rows_added")
-        counted = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
-        self.overwrite_days(counted)
+        self.overwrite_days(rows.observe(observed, F.count(F.lit(1)).alias("rows")))
         return storage.rows_observed(observed)
 
-    def overwrite_days(self, rows: DataFrame) -> None:
-        """Replace exactly the day partitions present in ``rows``."""
-        current = self.current_version()
-        if current is None:
-            self.replace_all(rows)
-            return
-        writer = clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("pickup_date").parquet(current)
+    def overwrite_days(self, rows: DataFrame, days: Iterable[dt.date] = ()) -> None:
+        """Replace the day partitions present in ``rows``; those of ``days`` without rows end empty."""
+        self.table.replace(clustered(rows), also=map(part_of, days))
+
+    def restore(self, version: int) -> None:
+        """Make an earlier version the current fact again."""
+        self.table.restore(version)
 
 
 # -- load modes ---------------------------------------------------------------
@@ -163,9 +139,6 @@ def load_after(
 ) -> LoadResult:
     """Load the days after ``mark``, the latest day loaded before.
 
-    To try again after a failure, pass the same mark: a stopped write may have
-    left some of the days, and the mark must not move past the others.
-
     The mark is a literal: the day filter then reaches the raw table as a partition filter, below
     the de-duplication, so only days after the mark are read. An empty fact
     takes everything. Existing rows never change; late rows of days at or
@@ -215,13 +188,12 @@ def reload_days(
     Used when the source repairs some days: only those day folders of the
     raw table are scanned (the day list is a literal ``IN`` filter on the
     partition column) and only those fact partitions are rewritten. Every
-    other day keeps its files and load time. A named day with no raw rows
-    left keeps its old partition: dynamic overwrite only replaces
-    partitions that receive rows.
+    other day keeps its files and load time. A named day without trips left
+    ends empty.
     """
     stamp = utc_time(updated_at or run_stamp())
     day_rows = raw_table.where(F.col("pickup_date").isin([F.lit(d) for d in days]))
-    fact.overwrite_days(build_fact(day_rows, stamp))
+    fact.overwrite_days(build_fact(day_rows, stamp), days)
 
 
 def days_reloaded(fact: DataFrame, updated_at: dt.datetime) -> DataFrame:
@@ -256,12 +228,10 @@ def merged_days(current: DataFrame, changes: DataFrame) -> DataFrame:
 def upsert(fact: FactTable, changes: DataFrame) -> None:
     """Merge fact rows by ``trip_key``: matched keys replaced, new keys inserted.
 
-    Only the days holding changed keys are rewritten. The rows are
-    checkpointed before the write because the write replaces the very
-    partitions they were read from.
+    Only the days holding changed keys are rewritten, next to the files they
+    are read from.
     """
-    merged = merged_days(fact.read(), changes).checkpoint(eager=True)
-    fact.overwrite_days(merged)
+    fact.overwrite_days(merged_days(fact.read(), changes))
 
 
 # Reference SQL (DuckDB) of the fact rows over a ``raw_trips`` view, every

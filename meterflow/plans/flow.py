@@ -1,22 +1,18 @@
 """The daily job and what is built on it: model tests, selection, backfill.
 
 Daily job, in order, each step starting only after the one before
-succeeded: ingest the cycled source month, load the fact incrementally
-(the first run builds it fully), rebuild both dimensions, run every
-declared data test and fail when any test fails. Ingest and build steps are
-retried on error; both are safe to retry because a failed Spark write job
-commits nothing.
+succeeded: ingest the cycled source month; build the models (the fact
+incrementally, both dimensions); run every declared data test and fail when any
+test fails; write the data documentation. A failed ingest or build is tried
+again from its beginning. That is safe, because every table changes by whole
+finished writes only. Each run adds its steps to a log table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
-import time
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +26,13 @@ from meterflow.functions.classify import (
     TIME_OF_DAY_BANDS,
 )
 from meterflow.operators.quality import TableTests, assertion_report, negative_fares, table_test_report
-from meterflow.plans.fact import LoadResult, incremental_load, load_after
+from meterflow.plans.catalog import store_catalog
+from meterflow.plans.fact import incremental_load
+from meterflow.plans.steps import Step, StepResult, run_steps
 from meterflow.plans.warehouse import Warehouse
 from meterflow.sources.ingest import FLOW_SOURCE_YEAR, cycled_source_month, ingest_month
 from meterflow.sources.tables import read_zones
 
-log = logging.getLogger(__name__)
-T = TypeVar("T")
-
 MODELS = ["fct_trips", "dim_time_of_day", "dim_pickup_zones"]
 # Attempts and pause between them for the ingest and build steps.
 INGEST_ATTEMPTS, INGEST_PAUSE_SECONDS = 3, 60
@@ -53,22 +48,9 @@ class DataTestsFailed(RuntimeError):
         self.report_path = report_path
 
 
-def with_retries(step: Callable[[], T], attempts: int, pause_seconds: float, name: str) -> T:
-    for attempt in range(1, attempts + 1):
-        try:
-            return step()
-        except Exception:
-            if attempt == attempts:
-                raise
-            log.warning("step %s failed (attempt %d of %d); retrying", name, attempt, attempts, exc_info=True)
-            time.sleep(pause_seconds)
-    raise AssertionError("unreachable")
-
-
-def model_test_report(wh: Warehouse) -> DataFrame:
-    """Every declared test of the built models plus the negative-fare assertion."""
-    fact = wh.fact.read()
-    declared = [
+def declared_tests(wh: Warehouse) -> list[TableTests]:
+    """The data tests of every model."""
+    return [
         TableTests("raw_trips", wh.raw(), not_null=["pickup_datetime", "dropoff_datetime"]),
         TableTests(
             "staging_trips",
@@ -78,7 +60,7 @@ def model_test_report(wh: Warehouse) -> DataFrame:
         ),
         TableTests(
             "fct_trips",
-            fact,
+            wh.fact.read(),
             not_null=["trip_key", "pickup_date", "time_of_day", "day_type", "total_amount"],
             unique=["trip_key"],
             accepted_values={
@@ -96,8 +78,12 @@ def model_test_report(wh: Warehouse) -> DataFrame:
             accepted_values={"borough": ACCEPTED_BOROUGHS, "borough_region": REGIONS},
         ),
     ]
-    reports = [table_test_report(t) for t in declared]
-    reports.append(assertion_report("fct_trips", "assert_no_negative_fares", negative_fares(fact)))
+
+
+def model_test_report(wh: Warehouse) -> DataFrame:
+    """Every declared test of the built models plus the negative-fare assertion."""
+    reports = [table_test_report(t) for t in declared_tests(wh)]
+    reports.append(assertion_report("fct_trips", "assert_no_negative_fares", negative_fares(wh.fact.read())))
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -109,15 +95,61 @@ def run_model_tests(wh: Warehouse) -> tuple[DataFrame, int]:
     return report, failed
 
 
+def build_models(wh: Warehouse, zones_path: str) -> int:
+    """Load the fact incrementally and rebuild both dimensions; returns the fact's rows."""
+    incremental_load(wh.fact, wh.raw())
+    wh.build_dim_time_of_day()
+    wh.build_dim_pickup_zones(read_zones(wh.spark, zones_path))
+    return wh.fact.count()
+
+
+def daily_steps(
+    wh: Warehouse, source_path: str, zones_path: str, run_date: dt.date, pause_seconds: float | None = None
+) -> list[Step]:
+    """The steps of the daily job for ``run_date``; ``pause_seconds`` replaces the pauses before further attempts."""
+
+    def ingest() -> int:
+        month = cycled_source_month(run_date)
+        return ingest_month(wh.spark, source_path, wh.raw_path, FLOW_SOURCE_YEAR, month)[1]
+
+    def test() -> None:
+        _, failed = run_model_tests(wh)
+        if failed:
+            raise DataTestsFailed(failed, wh.report_path)
+
+    def document() -> None:
+        store_catalog(wh, declared_tests(wh))
+
+    def pause(seconds: float) -> float:
+        return seconds if pause_seconds is None else pause_seconds
+
+    return [
+        Step("ingest", ingest, INGEST_ATTEMPTS, pause(INGEST_PAUSE_SECONDS)),
+        Step("build", lambda: build_models(wh, zones_path), BUILD_ATTEMPTS, pause(BUILD_PAUSE_SECONDS)),
+        Step("test", test),
+        Step("docs", document),
+    ]
+
+
+RUN_LOG = "run_date date, step string, attempts int, status string, rows bigint, finished_at timestamp"
+
+
+def run_logged(wh: Warehouse, run_date: dt.date, steps: list[Step]) -> tuple[list[StepResult], Exception | None]:
+    """Run the steps and add what happened to the warehouse's run log."""
+    results, failure = run_steps(steps)
+    finished = dt.datetime.now(dt.timezone.utc)
+    rows = [(run_date, r.step, r.attempts, r.status, r.rows, finished) for r in results]
+    wh.spark.createDataFrame(rows, RUN_LOG).coalesce(1).write.mode("append").parquet(wh.run_log_path)
+    return results, failure
+
+
 @dataclass(frozen=True)
 class DailyRun:
     run_date: dt.date
     source_month: int
     rows_ingested: int
-    load: LoadResult
     fact_rows: int
     failed_tests: int
-    report: DataFrame
 
 
 def daily_flow(
@@ -126,30 +158,16 @@ def daily_flow(
     zones_path: str,
     run_date: dt.date,
     gate: bool = True,
-    ingest_attempts: int = INGEST_ATTEMPTS,
-    build_attempts: int = BUILD_ATTEMPTS,
     pause_seconds: float | None = None,
 ) -> DailyRun:
-    """Run the daily job for ``run_date``; with ``gate`` it raises when a test fails."""
-    spark = wh.spark
-    month = cycled_source_month(run_date)
-    _, ingested = with_retries(
-        lambda: ingest_month(spark, source_path, wh.raw_path, FLOW_SOURCE_YEAR, month),
-        ingest_attempts,
-        INGEST_PAUSE_SECONDS if pause_seconds is None else pause_seconds,
-        "ingest",
-    )
-    pause = BUILD_PAUSE_SECONDS if pause_seconds is None else pause_seconds
-    mark = wh.fact.watermark()  # read once: a stopped attempt may leave later days behind
-    load = with_retries(lambda: load_after(wh.fact, wh.raw(), mark), build_attempts, pause, "build fct_trips")
-    with_retries(wh.build_dim_time_of_day, build_attempts, pause, "build dim_time_of_day")
-    zones = read_zones(spark, zones_path)
-    with_retries(lambda: wh.build_dim_pickup_zones(zones), build_attempts, pause, "build dim_pickup_zones")
-    report, failed = run_model_tests(wh)
-    run = DailyRun(run_date, month, ingested, load, wh.fact.count(), failed, report)
-    if gate and failed:
-        raise DataTestsFailed(failed, wh.report_path)
-    return run
+    """Run the daily job for ``run_date``; without ``gate``, failed data tests do not count as an error."""
+    results, failure = run_logged(wh, run_date, daily_steps(wh, source_path, zones_path, run_date, pause_seconds))
+    tests_failed = isinstance(failure, DataTestsFailed)
+    if failure is not None and (gate or not tests_failed):
+        raise failure
+    rows = {result.step: result.rows for result in results}
+    failed = failure.failed if tests_failed else 0
+    return DailyRun(run_date, cycled_source_month(run_date), rows["ingest"], rows["build"], failed)
 
 
 def monthly_backfill(

@@ -8,14 +8,17 @@ build.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.plans.fact import LoadResult, affected_days_load, incremental_load, run_stamp
+from meterflow.plans.fact import LoadResult, incremental_load, reload_days, run_stamp
 from meterflow.plans.warehouse import Warehouse
 from meterflow.sources.ingest import ingest_month
+from meterflow.sources.parts import day_of
+from meterflow.sources.tables import raw_table
 
 SOURCE_YEAR = 2022
 
@@ -79,10 +82,12 @@ def fact_with_load_run(spark: SparkSession, wh: Warehouse, logs: list[RunLog]) -
 def load_affected_days(
     spark: SparkSession, source_path: str, wh: Warehouse, months: list[int], year: int = SOURCE_YEAR
 ) -> None:
-    """For each month: ingest it, then rebuild the fact days that month touches."""
+    """For each month: ingest it, then rebuild the fact days whose raw partitions it changed."""
     for month in months:
-        batch, _ = ingest_month(spark, source_path, wh.raw_path, year, month)
-        affected_days_load(wh.fact, wh.raw(), batch, run_stamp())
+        ingest_month(spark, source_path, wh.raw_path, year, month)
+        days = [dt.date.fromisoformat(day) for day in map(day_of, raw_table(spark, wh.raw_path).last_changed()) if day]
+        if days:
+            reload_days(wh.fact, wh.raw(), days, run_stamp())
 
 
 def missing_days(loaded: DataFrame, expected: DataFrame) -> DataFrame:

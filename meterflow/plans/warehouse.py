@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterflow.operators.dims import dim_pickup_zones, dim_time_of_day
 from meterflow.operators.staging import staged_trips
 from meterflow.plans.fact import FactTable
-from meterflow.schemas import RAW_TABLE_SCHEMA
-from meterflow.sources import storage
 from meterflow.sources.tables import read_raw_table
 
 
@@ -48,14 +44,20 @@ class Warehouse:
     def report_path(self) -> str:
         return f"{self.root}/model_tests"
 
+    @property
+    def catalog_path(self) -> str:
+        return f"{self.root}/model_catalog"
+
+    @property
+    def run_log_path(self) -> str:
+        return f"{self.root}/run_log"
+
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.root}/_streams/{name}"
 
     # -- models -------------------------------------------------------------
     def raw(self) -> DataFrame:
         """The raw table; empty before the first ingest."""
-        if not storage.has_data_files(self.spark, self.raw_path):
-            return self.spark.createDataFrame([], RAW_TABLE_SCHEMA)
         return read_raw_table(self.spark, self.raw_path)
 
     def staging(self) -> DataFrame:
@@ -85,6 +87,3 @@ class Warehouse:
             return self.read_dim_pickup_zones().count()
         raise ValueError(f"unknown model {model!r}")
 
-
-def as_timestamp(value: dt.datetime):
-    return F.lit(value).cast("timestamp")

@@ -1,12 +1,9 @@
 """Loading monthly slices of the trip source into the raw table.
 
-The raw table is Parquet partitioned by UTC pickup day, then by the source
-file (year and month) that delivered the rows:
-``pickup_date=D/data_file_year=Y/data_file_month=M``. A day is one
-top-level partition, so a later job that filters on ``pickup_date`` opens only
-those folders; the file level lets one month be replaced without touching
-other months' rows of the same day. A null pickup lands in the default
-(null) partition.
+The raw table is partitioned by UTC pickup day, so a later job that filters on
+``pickup_date`` opens only those folders; a null pickup has a partition too.
+Rows keep the year and month of the source file that delivered them. Every load
+counts as a whole or not at all (see :mod:`meterflow.sources.parts`).
 """
 
 from __future__ import annotations
@@ -17,10 +14,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.schemas import TRIP_COLUMNS
+from meterflow.sources.parts import part_of
 from meterflow.sources.storage import rows_observed
-from meterflow.sources.tables import read_source
+from meterflow.sources.tables import raw_table, read_source
 
-RAW_PARTITIONS = ["pickup_date", "data_file_year", "data_file_month"]
+FILE_COLUMNS = ["data_file_year", "data_file_month"]
 # The daily flow cycles through these source months of this year.
 FLOW_SOURCE_YEAR = 2022
 FLOW_MONTH_CYCLE = 6
@@ -30,7 +28,7 @@ def source_month(source: DataFrame, year: int, month: int) -> DataFrame:
     """One source file month: its 18 trip columns, file columns and pickup day."""
     return (
         source.where((F.col("data_file_year") == year) & (F.col("data_file_month") == month))
-        .select(*TRIP_COLUMNS, "data_file_year", "data_file_month")
+        .select(*TRIP_COLUMNS, *FILE_COLUMNS)
         .withColumn("pickup_date", F.to_date("pickup_datetime"))
     )
 
@@ -43,24 +41,19 @@ def source_months(source: DataFrame) -> list[tuple[int, int]]:
 
 def ingest_all(spark: SparkSession, source_path: str, raw_path: str) -> int:
     """Append every source month to the raw table in one pass; returns the rows written."""
-    source = read_source(spark, source_path).select(*TRIP_COLUMNS, "data_file_year", "data_file_month")
-    return _write_raw(source.withColumn("pickup_date", F.to_date("pickup_datetime")), raw_path, "append")
+    source = read_source(spark, source_path).select(*TRIP_COLUMNS, *FILE_COLUMNS)
+    return _append_raw(spark, source.withColumn("pickup_date", F.to_date("pickup_datetime")), raw_path)
 
 
-def _write_raw(rows: DataFrame, raw_path: str, mode: str) -> int:
-    """Write rows into the raw table and return how many were written."""
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """Rows dealt by day, a heavy day over several tasks, and sorted so that file months lie together."""
+    return rows.hint("rebalance", "pickup_date").sortWithinPartitions("pickup_date", *FILE_COLUMNS)
+
+
+def _append_raw(spark: SparkSession, rows: DataFrame, raw_path: str) -> int:
+    """Add rows to the raw table and return how many were written."""
     observed = Observation("raw_rows_written")
-    counted = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
-    # Rebalancing by day keeps one day's rows in few files while AQE splits
-    # a heavy day over several tasks.
-    (
-        counted.hint("rebalance", "pickup_date")
-        .sortWithinPartitions(*RAW_PARTITIONS)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*RAW_PARTITIONS)
-        .parquet(raw_path)
-    )
+    raw_table(spark, raw_path).append(_laid_out(rows.observe(observed, F.count(F.lit(1)).alias("rows"))))
     return rows_observed(observed)
 
 
@@ -73,19 +66,28 @@ def ingest_month(
     count written, taken from the same pass that wrote them.
     """
     rows = source_month(read_source(spark, source_path), year, month)
-    written = _write_raw(rows, raw_path, "append")
+    written = _append_raw(spark, rows, raw_path)
     return rows.select(*TRIP_COLUMNS, "pickup_date"), written
 
 
 def replace_month(spark: SparkSession, source_path: str, raw_path: str, year: int, month: int) -> int:
-    """Idempotent ingest: the month's rows replace any earlier load of it.
+    """Idempotent ingest: the month's rows replace any earlier load of it, also on days that it no longer has.
 
-    Only the ``(pickup_date, year, month)`` partitions of this file month are
-    overwritten (dynamic partition overwrite), so other months' rows of the
-    same days are kept.
+    Only the days that the month has or had are written again; other months'
+    rows of those days are carried over.
     """
+    table = raw_table(spark, raw_path)
+    of_month = (F.col("data_file_year") == year) & (F.col("data_file_month") == month)
     rows = source_month(read_source(spark, source_path), year, month)
-    return _write_raw(rows, raw_path, "overwrite")
+    days = table.read().where(of_month).select("pickup_date").union(rows.select("pickup_date")).distinct()
+    touched = {part_of(day) for (day,) in days.collect()}  # one per calendar day at most
+    state = table.parts()
+    held = {part: folders for part, folders in (state.folders if state else {}).items() if part in touched}
+    observed = Observation("raw_rows_replaced")
+    counted = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
+    others = table.read_parts(held).where(~of_month)
+    table.replace(_laid_out(others.unionByName(counted)), also=touched)
+    return rows_observed(observed)
 
 
 def cycled_source_month(run_date: dt.date) -> int:

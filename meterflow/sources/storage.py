@@ -6,6 +6,8 @@ because they go through the same Hadoop ``FileSystem`` as Spark's writers.
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Observation, SparkSession
 
@@ -39,14 +41,37 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one Parquet file anywhere below it."""
+def child_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly below ``path`` (empty if it is missing)."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
-        return False
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if name.endswith(".parquet"):
-            return True
-    return False
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
+
+
+def data_file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Bytes of each Parquet file directly below ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [s.getLen() for s in fs.listStatus(hpath) if s.getPath().getName().endswith(".parquet")]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    fs, target = _fs_and_path(spark, path)
+    _, unfinished = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(unfinished)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if fs.exists(target) or not fs.rename(unfinished, target):
+        raise FileExistsError(f"{path} was written by another job")

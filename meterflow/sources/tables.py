@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StructType
 
 from meterflow.schemas import RAW_TABLE_SCHEMA, REVISION_SCHEMA, SOURCE_SCHEMA, ZONE_SCHEMA
+from meterflow.sources.parts import PartTable
 
 
 class SchemaMismatch(ValueError):
@@ -62,13 +63,14 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     return _read_declared(spark, path, ZONE_SCHEMA)
 
 
-def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
-    """The day-partitioned raw table written by :func:`ingest_month`.
+def raw_table(spark: SparkSession, path: str) -> PartTable:
+    """The raw table that :func:`ingest_month` fills, partitioned by UTC pickup day."""
+    return PartTable(spark, path, RAW_TABLE_SCHEMA)
+
 
-    ``pickup_date`` is the partition column, so filters on it prune
-    directories instead of reading rows.
-    """
-    return spark.read.schema(RAW_TABLE_SCHEMA).option("basePath", path).parquet(path)
+def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the raw table; filters on ``pickup_date`` prune folders instead of reading rows."""
+    return raw_table(spark, path).read()
 
 
 @dataclass(frozen=True)
