@@ -95,6 +95,19 @@ class TableTests:
     accepted_values: dict[str, list[str]] = field(default_factory=dict)
 
 
+def _stray_counts(table: DataFrame, strays: dict[str, Column]) -> DataFrame:
+    """Distinct stray values per column.
+
+    Several distinct counts in one aggregate would copy every row once per
+    column; here only rows that hold a stray value go further than the scan.
+    """
+    found = F.array(*[F.struct(F.lit(c).alias("column_name"), stray.cast("string").alias("value")) for c, stray in strays.items()])
+    found = table.select(F.explode(F.filter(found, lambda f: f["value"].isNotNull())).alias("f")).select("f.*")
+    counts = found.distinct().groupBy().agg(*[F.count_if(F.col("column_name") == c).alias(c) for c in strays])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in strays])
+    return counts.select(F.explode(rows).alias("r")).select("r.column_name", F.lit("accepted_values").alias("test"), "r.failures")
+
+
 def table_test_report(tests: TableTests) -> DataFrame:
     """Report rows ``(model, column_name, test, failures, status)`` of one model.
 
@@ -107,9 +120,11 @@ def table_test_report(tests: TableTests) -> DataFrame:
     aggregates: list[tuple[str, str, Column]] = []
     for c in tests.not_null:
         aggregates.append((c, "not_null", F.count_if(F.col(c).isNull())))
-    for c, values in tests.accepted_values.items():
-        stray = F.when(F.col(c).isNotNull() & ~F.col(c).isin(values), F.col(c))
-        aggregates.append((c, "accepted_values", F.count_distinct(stray)))
+    strays = {c: F.when(~F.col(c).isin(values), F.col(c)) for c, values in tests.accepted_values.items()}
+    if len(strays) == 1:
+        aggregates += [(c, "accepted_values", F.count_distinct(stray)) for c, stray in strays.items()]
+    elif strays:
+        parts.append(_stray_counts(t, strays))
     if aggregates:
         one_pass = t.agg(*[agg.alias(f"_{i}") for i, (_, _, agg) in enumerate(aggregates)])
         rows = F.array(

@@ -54,8 +54,8 @@ DESCRIPTIONS = {
     "description": "What the band covers",
 }
 
-# Standard error of the distinct counts; five times it stays within 5 %.
-DISTINCT_ERROR = 0.01
+# Sketches of 2**14 registers: a standard error below 1 %.
+SKETCH_SIZE = 14
 
 
 def profile(model: str, table: DataFrame, tests: dict[str, list[str]]) -> DataFrame:
@@ -67,7 +67,7 @@ def profile(model: str, table: DataFrame, tests: dict[str, list[str]]) -> DataFr
     figures = [
         F.struct(
             F.count_if(F.col(c).isNull()).alias("nulls"),
-            F.approx_count_distinct(c, DISTINCT_ERROR).alias("distinct_values"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), SKETCH_SIZE)).alias("distinct_values"),
         ).alias(f"_{i}")
         for i, c in enumerate(table.columns)
     ]

@@ -124,6 +124,18 @@ def test_compaction_keeps_rows_and_runs_once(spark, monkeypatch):
 
 
 def test_compaction_leaves_large_days_in_several_files(spark):
+    # Else Spark would write these tiny files in one task.
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        check_large_days(spark)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def check_large_days(spark):
     table = table_of(spark)
     for start in (0, 5000):
         table.append(rows(spark, *((n, 0) for n in range(start, start + 5000))))
