@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.packed import pack, unpack
@@ -233,62 +233,76 @@ def _as_table(row: dict) -> pa.Table:
 def _seater(sums: Sums, sweep: int):
     def seat(seated: pa.Table, totals: pa.Table) -> pa.Table:
         (row,) = seated.to_pylist()
-        restaurants = totals["context"].to_numpy().view(np.uint64)
-        order = np.argsort(restaurants)
-        return _as_table(_seat(row, sums, sweep, restaurants[order], totals["total"].to_numpy()[order]))
+        totals = totals.sort_by("home")  # the order of the restaurants' names
+        restaurants = [np.empty(0, np.uint64), *(unpack(x, np.uint64) for x in totals["names"].to_pylist())]
+        total = [np.empty(0, np.int64), *(unpack(x, np.int64) for x in totals["sums"].to_pylist())]
+        return _as_table(_seat(row, sums, sweep, np.concatenate(restaurants), np.concatenate(total)))
 
     return seat
 
 
-def _restaurants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tables per restaurant that a bucket's words sit in, and whether some word may change its number there."""
-    for batch in batches:
-        for bucket, *packed in zip(*(batch.column(i).to_pylist() for i in range(4))):
-            context, counts, tables = (unpack(x, t) for x, t in zip(packed, (np.uint64, np.int64, np.int64)))
-            names, at = np.unique(context, return_inverse=True)
-            columns = [np.full(len(names), bucket), names.view(np.int64), np.bincount(at, tables).astype(np.int64)]
-            columns.append(np.bincount(at, counts > 1) > 0)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "context", "tables", "wanted"])
-
-
-def _totals(seated: DataFrame) -> DataFrame:
-    """(bucket, context, total): tables in each restaurant, for the buckets that need them."""
-    found = seated.select("bucket", "contexts", "counts", "tables").mapInArrow(
-        _restaurants, "bucket long, context long, tables long, wanted boolean"
-    )
-    total = F.sum("tables").over(Window.partitionBy("context")).alias("total")
-    return found.select("bucket", "context", total, "wanted").filter("wanted").drop("wanted")
+DEALT = "home long, bucket long, names binary, sums binary, wanted binary"
 
 
-def _kept_restaurants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Customers and the tables of each kept sweep, per restaurant that a bucket's words sit in."""
-    for batch in batches:
-        for packed in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            context, counts, kept = (unpack(x, t) for x, t in zip(packed, (np.uint64, np.int64, np.int64)))
-            names, at = np.unique(context, return_inverse=True)
-            sums = [np.bincount(at, c).astype(np.int64) for c in (counts, *kept.reshape(KEPT, -1))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (names.view(np.int64), *sums)], ["context", *HOUSE])
+def _dealer(buckets: int, customers: bool):
+    """Send what a bucket's words have in each restaurant to the home of the restaurant: the bucket of its own word.
+
+    These are the tables or, with `customers`, the customers and the tables of
+    each kept sweep. `wanted` marks restaurants where some word of the
+    bucket may change its number of tables.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+            counts, figures = unpack(row["counts"], np.int64), unpack(row["figures"], np.int64)
+            names, at = np.unique(unpack(row["contexts"], np.uint64), return_inverse=True)
+            columns = [counts, *figures.reshape(KEPT, -1)] if customers else [figures]
+            sums = np.array([np.bincount(at, c, len(names)) for c in columns]).astype(np.int64)
+            wanted, rows = np.bincount(at, counts > 1, len(names)) > 0, []
+            for home, own in _by_bucket(names, buckets):
+                rows.append((home, row["bucket"], *map(pack, (names[own], sums[:, own].ravel(), wanted[own]))))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], DEALT.split()[::2])
+
+    return deal
+
 
+def _at_home(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The restaurants of a home, what all buckets have in each, and each bucket's places among them."""
+    names = [unpack(x, np.uint64) for x in table["names"].to_pylist()]
+    sums = [unpack(x, np.int64).reshape(-1, len(n)) for x, n in zip(table["sums"].to_pylist(), names)]
+    every, at = np.unique(np.concatenate(names), return_inverse=True)
+    total = np.array([np.bincount(at, c, len(every)) for c in np.concatenate(sums, axis=1)]).astype(np.int64)
+    return every, total, np.split(at, np.cumsum([len(n) for n in names])[:-1])
 
-HOUSE = ["customers", *(f"tables_{i}" for i in range(KEPT))]
 
+def _answer(table: pa.Table) -> pa.Table:
+    """Send each bucket the tables of the restaurants that it wants."""
+    every, (total,), places = _at_home(table)
+    wanted = [at[unpack(x, np.bool_)] for at, x in zip(places, table["wanted"].to_pylist())]
+    columns = [[pack(values[at]) for at in wanted] for values in (every, total)]
+    return pa.table([table["bucket"], table["home"], *map(pa.array, columns)], ["bucket", "home", "names", "sums"])
 
-def _pack_restaurants(table: pa.Table) -> pa.Table:
-    names = table["context"].to_numpy().view(np.uint64)
-    order = np.argsort(names)
-    sums = np.concatenate([table[c].to_numpy()[order] for c in HOUSE])
-    return pa.table({"bucket": table["bucket"][:1], "restaurants": [pack(names[order])], "house": [pack(sums)]})
+
+def _house(table: pa.Table) -> pa.Table:
+    every, total, _ = _at_home(table)
+    return pa.table({"bucket": table["home"][:1], "restaurants": [pack(every)], "house": [pack(total.ravel())]})
+
+
+def _dealt(seated: DataFrame, buckets: int, figures: str):
+    sent = seated.select("bucket", "contexts", "counts", F.col(figures).alias("figures")).mapInArrow(
+        _dealer(buckets, figures == "kept"), DEALT
+    )
+    return sent.groupBy("home")
+
+
+def _totals(seated: DataFrame, buckets: int) -> DataFrame:
+    """Per bucket and home: the tables in each restaurant that the bucket needs, packed."""
+    return _dealt(seated, buckets, "tables").applyInArrow(_answer, "bucket long, home long, names binary, sums binary")
 
 
 def _by_restaurant(seated: DataFrame, buckets: int) -> DataFrame:
     """One row per bucket with the sums of the restaurants that its words have as preceding words."""
-    columns = ", ".join(f"{c} long" for c in HOUSE)
-    found = seated.select("contexts", "counts", "kept").mapInArrow(_kept_restaurants, f"context long, {columns}")
-    found = found.groupBy("context").agg(*[F.sum(c).alias(c) for c in HOUSE])
-    bucket = F.shiftrightunsigned(F.shiftrightunsigned("context", 32) * F.lit(buckets).cast("long"), 32)
-    return found.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(
-        _pack_restaurants, "bucket long, restaurants binary, house binary"
-    )
+    return _dealt(seated, buckets, "kept").applyInArrow(_house, "bucket long, restaurants binary, house binary")
 
 
 def _sums(seated: DataFrame, previous: Sums | None) -> Sums:
@@ -333,7 +347,7 @@ def fit(spark: SparkSession, docs: DataFrame, text: str = "text") -> LanguageMod
     seated = folder.store(counts.drop("part").mapInArrow(_first_seats, SEATED), "sweep-0")
     sums, kept = _sums(seated, None), []
     for sweep in range(1, SWEEPS + 1):
-        together = seated.groupBy("bucket").cogroup(_totals(seated).groupBy("bucket"))
+        together = seated.groupBy("bucket").cogroup(_totals(seated, buckets).groupBy("bucket"))
         seated = folder.store(together.applyInArrow(_seater(sums, sweep), SEATED), f"sweep-{sweep}")
         folder.discard(f"sweep-{sweep - 1}")
         sums = _sums(seated, sums)
