@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.llm.storage import filter_batches
 from meterflow.llm.words import IS_SPACE, LOWER, mix, text_slices
 
 Q = 10
@@ -183,7 +184,10 @@ def benchmark_leaks(
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The table without the documents that hold a benchmark passage; all columns stay as they are."""
+    """The table without the documents that hold a benchmark passage; all columns stay as they are.
+
+    Null and empty texts hold none and stay. Rows may repeat; each is judged alone.
+    """
     place = docs.columns.index(text)
     for block in _passages(benchmark):
         shared = spark.sparkContext.broadcast(block)
@@ -196,5 +200,5 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, text:
                     keep[np.array(found, np.int64)] = False
                 yield batch.filter(pa.array(keep))
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = filter_batches(docs, clean)
     return docs

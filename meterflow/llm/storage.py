@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +65,14 @@ def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
+def filter_batches(
+    rows: DataFrame, keep: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+) -> DataFrame:
+    """Pass the table through a function that leaves rows out; columns may have any names, as 'a.b'."""
+    plain = rows.toDF(*(f"c{i}" for i in range(len(rows.columns))))
+    return plain.mapInArrow(keep, plain.schema).toDF(*rows.columns)
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and inner path of a folder given as URI or absolute path."""
     if "://" not in path and path.startswith("file:"):

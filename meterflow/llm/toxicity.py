@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.labelled import fit_logistic, sample_labelled, sigmoid
-from meterflow.llm.storage import RunFolder
+from meterflow.llm.storage import RunFolder, filter_batches
 from meterflow.llm.words import IS_BREAK, chain, split_words, text_slices
 
 CLASSES = ("toxic", "ordinary")
@@ -177,7 +177,10 @@ def score_toxicity(
 def drop_toxic(
     spark: SparkSession, docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text"
 ) -> DataFrame:
-    """The table without the texts scored at `threshold` or more; all columns stay as they are."""
+    """The table without the texts scored at `threshold` or more; all columns stay as they are.
+
+    Null and empty texts are scored as in `score_toxicity`. Rows may repeat; each is judged alone.
+    """
     shared, place = spark.sparkContext.broadcast(model), docs.columns.index(text)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,4 +189,4 @@ def drop_toxic(
             if scores:
                 yield batch.filter(pa.array(np.concatenate(scores) < threshold))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return filter_batches(docs, clean)

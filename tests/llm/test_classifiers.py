@@ -65,3 +65,11 @@ def test_benchmark_passages_are_found_despite_edits(spark):
     kept = decontamination.drop_leaks(spark, docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 2
     assert decontamination.benchmark_leaks(spark, docs, benchmark.limit(0)).count() == 0
+
+
+def test_filters_accept_columns_of_any_name(spark, labelled):
+    docs, labels = labelled
+    docs = docs.withColumn("a.b", F.lit(1)).withColumn("c0", F.lit(None).cast("string"))
+    benchmark = spark.createDataFrame([(1, prose(7, 30))], "item_id long, text string")
+    for kept in (toxicity.drop_toxic(spark, docs, toxicity.fit(spark, docs, labels)), decontamination.drop_leaks(spark, docs, benchmark)):
+        assert kept.columns == docs.columns and kept.count() > 0
