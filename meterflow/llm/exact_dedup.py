@@ -95,7 +95,7 @@ def _decisions(docs: DataFrame, folder: RunFolder, row: str, doc_id: str, text:
     facts = docs.select(
         F.col(row).alias("row"), F.col(doc_id).alias("doc_id"), F.length(whole).alias("points"),
         F.sha2(F.regexp_replace(whole, WHITE_SPACE, ""), 256).alias("text_sha256"),
-    )
+    )
     rows = folder.store(facts.join(name_texts(texts, folder), "row"), "identified")
     # The longest original stays, then the smallest doc_id (null ids last), then the first row.
     rank = F.struct(-F.col("points"), F.col("doc_id").isNull(), "doc_id", "row")
@@ -103,7 +103,7 @@ def _decisions(docs: DataFrame, folder: RunFolder, row: str, doc_id: str, text:
     return rows.join(groups, ["level", "name"]).select(
         "row", "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256",
-    )
+    )
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -259,7 +259,7 @@ def _groups(
             "set_a", "set_b", F.coalesce("component", "id").alias("component"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
-    )
+    )
     # Empty texts have no set: each stands alone.
     key = [F.when(F.col("size") > 0, F.col(c)).alias(c) for c in ("set_a", "set_b")]
     return signed.select("row", F.col("size").alias("n_shingles"), *key).join(nodes, ["set_a", "set_b"], "left").select(

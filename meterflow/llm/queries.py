@@ -127,7 +127,7 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score",
-    )
+    )
 
 
 def passages_in_several_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -309,7 +309,7 @@ def repeated_passages(
     whole = parts.select(
         F.col("source").alias("row"), "source", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.lit(None).cast("long").alias("first"), F.lit(None).cast("long").alias("last"),
-    )
+    )
     part = F.pmod(F.xxhash64("row"), F.col("parts")).alias("part")
     spans = pairs.join(parts, "source").select("row", "source", part, "first", "last").unionByName(whole)
     wanted = spans.groupBy("row").agg(F.collect_list(F.struct("source", "part", "first", "last")).alias("wanted"))

@@ -98,7 +98,7 @@ def write_warc(
     linked = rows.join(best, "payload_key").select(
         "row", "page_id", "url", "html",
         F.col("best.row").alias("response_row"), F.col("best.page_id").alias("response_id"),
-    )
+    )
     dictionary = spark.sparkContext.broadcast(train_dictionary(rows, "html"))  # at most DICTIONARY_BYTES
     target = f"{folder.path}/archives"
 
@@ -200,5 +200,5 @@ def read_warc(manifest: DataFrame) -> DataFrame:
     arrow = pa.schema(
         [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
          ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())]
-    )
+    )
     return spread(manifest, "path").mapInArrow(batched, schema)

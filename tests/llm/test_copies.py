@@ -14,7 +14,7 @@ from tests.llm.made_up import documents, prose
 TEXTS = [
     (5, "same text"), (3, "same  text\n"), (9, "sametext"), (4, "same text "), (None, "same text"), (1, None), (2, ""),
     (6, " \t"), (7, "other"), (7, "other"), (8, prose(1, 900)), (10, prose(1, 900)), (11, prose(1, 900) + " x"),
-]
+]
 
 
 def test_exact_copies_equal_a_plain_grouping(spark):

@@ -17,7 +17,7 @@ tokenizers = pytest.importorskip("tokenizers")
 TEXTS = [
     (3, "Hello  world\n\n it's 42 naïve Öl 東京 🙂"), (1, None), (2, ""), (2, "a<|endoftext|>b  "), (None, " x"),
     (5, "z" * 3000), (6, prose(1, 2000)), (7, "tab\tand\x1cseparators\x00   end "), (8, "  non breaking"),
-]
+]
 
 
 def library(name: str):
