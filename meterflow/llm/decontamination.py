@@ -1,11 +1,15 @@
-"""Documents that hold passages of a benchmark, found although some characters were changed.
+"""Documents that hold benchmark items or parts of them, found although some characters were changed.
 
-A passage of m characters within k edits still shares at least
+Besides each whole item, overlapping parts of it are searched for, so a document
+that quotes a piece of a long item is found as well. All of them are passages. A passage of m characters within k edits still shares at least
 m - q + 1 - k * q of its q-grams with the text, and they lie on diagonals
 (place in the text minus place in the passage) at most k apart. So shared
 q-grams are counted in overlapping bands of diagonals, and only bands with
 enough of them are aligned, inside the band.
 
+A part that several different items have, such as an instruction to the reader,
+tells none of them and is not searched for. Short items must occur unchanged, as whole words.
+
 Texts are compared in lower case (A-Z and accented Latin letters) with each run of white space as one
 blank. The benchmark is searched for in blocks of bounded size, so only a block
 is ever sent to the executors.
@@ -22,12 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.storage import filter_batches
-from meterflow.llm.words import IS_SPACE, LOWER, mix, text_slices
+from meterflow.llm.words import IS_BREAK, IS_SPACE, LOWER, mix, text_slices
 
 Q = 10
 EDITS_PER_HUNDRED = 8
-MIN_CHARS = 40
-BLOCK_CHARS = 4_000_000
+MIN_CHARS = 16  # what is shorter, as a name or a number, occurs in ordinary sentences
+EXACT_CHARS = 40  # shorter items must occur unchanged
+PART, STEP = 72, 36  # bytes of a part, and from one part's beginning to the next's
+BLOCK_BYTES = 8_000_000
+ALIGNED_BYTES = 4_000_000  # text beside which passages are aligned at once
 _PLAIN = np.where(IS_SPACE, np.uint8(32), LOWER)
 
 
@@ -57,45 +64,30 @@ def grams(data: np.ndarray) -> np.ndarray:
     return mix(eight[:count] + mix(eight[Q - 8 : count + Q - 8]))
 
 
-def banded_distance(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
-    """(least edits, end in the text) of the passage aligned within diagonals low..high; it may begin and end anywhere."""
-    width = high - low + 1
-    padded = np.full(len(passage) + width, 0xFF, np.uint8)  # a byte that no text holds
-    begin, end = max(low, 0), min(low + len(padded), len(text))
-    if end > begin:
-        padded[begin - low : end - low] = text[begin:end]
-    step = np.arange(width)
-    cost = np.zeros(width, np.int64)
-    for i, char in enumerate(passage):
-        new = cost + (padded[i : i + width] != char)
-        new[:-1] = np.minimum(new[:-1], cost[1:] + 1)
-        cost = np.minimum.accumulate(new - step) + step
-    best = int(cost.argmin())
-    return int(cost[best]), len(passage) + low + best
-
-
 @dataclass
 class Passages:
-    """Benchmark passages with an index of their q-grams."""
+    """Passages to search for, with an index of their q-grams; `items` names the item of each, `whole` marks whole items."""
 
-    ids: list
+    items: np.ndarray
     texts: list[np.ndarray]
+    whole: np.ndarray
 
     def __post_init__(self):
         self.size = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = np.minimum(self.size * EDITS_PER_HUNDRED // 100, (self.size - Q) // Q)
+        self.edits = np.where(self.size < EXACT_CHARS, 0, np.minimum(self.size * EDITS_PER_HUNDRED // 100, (self.size - Q) // Q))
         self.needed = self.size - Q + 1 - self.edits * Q
-        codes = np.concatenate([np.empty(0, np.uint64), *map(grams, self.texts)])
+        self.data = np.concatenate(self.texts)
+        self.start = np.cumsum(self.size) - self.size
+        codes = np.concatenate([*map(grams, self.texts)])
         order = np.argsort(codes, kind="stable")
-        self.item = np.repeat(np.arange(len(self.texts)), self.size - Q + 1)[order]
-        self.place = np.concatenate([np.empty(0, np.int64), *(np.arange(s - Q + 1) for s in self.size)])[order]
+        self.passage = np.repeat(np.arange(len(self.texts)), self.size - Q + 1)[order]
+        self.place = np.concatenate([np.arange(s - Q + 1) for s in self.size])[order]
         self.codes, self.first, self.count = np.unique(codes[order], return_index=True, return_counts=True)
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.codes >> np.uint64(42)] = True
 
-    def find(self, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text, passage, edits, first byte, end byte) of each passage found in each text, best place only."""
-        normal, place = normal_bytes(data, offsets[:-1])
+    def candidates(self, normal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(passage, lowest diagonal) of the bands that share enough q-grams with a passage."""
         codes = grams(normal)
         at = np.flatnonzero(self.maybe[codes >> np.uint64(42)])
         code = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
@@ -103,63 +95,124 @@ class Passages:
         at, code = at[exact], code[exact]
         count = self.count[code]
         entry = np.repeat(self.first[code] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        item, diagonal = self.item[entry], np.repeat(at, count) - self.place[entry]
+        passage, diagonal = self.passage[entry], np.repeat(at, count) - self.place[entry]
         # Bands as wide as the edits allowed; two neighbours together hold every alignment.
         width = np.maximum(self.edits, 1)
-        band = diagonal // width[item]
-        keys, shared = np.unique((item << 40) + band + (1 << 32), return_counts=True)
-        item, band = keys >> 40, (keys & ((1 << 40) - 1)) - (1 << 32)
+        keys, shared = np.unique((passage << 40) + diagonal // width[passage] + (1 << 32), return_counts=True)
+        passage, band = keys >> 40, (keys & ((1 << 40) - 1)) - (1 << 32)
         after = np.zeros_like(shared)
         after[:-1] = np.where(keys[1:] == keys[:-1] + 1, shared[1:], 0)
+        enough = shared + after >= self.needed[passage]
+        return passage[enough], (band * width[passage])[enough]
+
+    def align(
+        self, passage: np.ndarray, low: np.ndarray, begin: np.ndarray, end: np.ndarray, normal: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """(least edits, end in `normal`) of each passage within its band and the text from begin to end.
+
+        All passages advance together, one character a step; the longest come first, so those
+        still unfinished are always the first ones.
+        """
+        size, width = self.size[passage], 2 * int(np.maximum(self.edits[passage], 1).max())
+        steps = np.arange(int(size[0]) + width)
+        at = low[:, None] + steps
+        beside = normal[np.clip(at, 0, len(normal) - 1)]
+        beside[(at < begin[:, None]) | (at >= end[:, None])] = 0xFF  # a byte that no text holds
+        own = self.data[np.minimum(self.start[passage][:, None] + steps[: size[0]], len(self.data) - 1)]
+        step, cost = np.arange(width), np.zeros((len(passage), width), np.int64)
+        unfinished = np.searchsorted(-size, -steps[: size[0]], side="left")
+        for i, n in enumerate(unfinished):
+            new = cost[:n] + (beside[:n, i : i + width] != own[:n, i, None])
+            new[:, :-1] = np.minimum(new[:, :-1], cost[:n, 1:] + 1)
+            cost[:n] = np.minimum.accumulate(new - step, axis=1) + step
+        best = cost.argmin(axis=1)
+        return cost[np.arange(len(cost)), best], low + size + best
+
+    def find(self, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, passage, edits, first byte, end byte): each item found in each text, by its best passage and place."""
+        normal, place = normal_bytes(data, offsets[:-1])
+        passage, low = self.candidates(normal)
+        if len(passage) == 0:
+            return
+        order = np.argsort(-self.size[passage], kind="stable")
+        passage, low = passage[order], low[order]
         starts = np.searchsorted(place, offsets)
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for i in np.flatnonzero(shared + after >= self.needed[item]):
-            passage, low = int(item[i]), int(band[i] * width[item[i]])
-            high = low + 2 * int(width[passage]) - 1
-            middle = min(max((low + high + int(self.size[passage])) // 2, 0), len(normal) - 1)
-            text = int(np.searchsorted(starts, middle, side="right")) - 1
-            begin, end = int(starts[text]), int(starts[text + 1])
-            edits, stop = banded_distance(self.texts[passage], normal[begin:end], low - begin, high - begin)
-            if edits <= self.edits[passage]:
-                best[text, passage] = min(best.get((text, passage), (edits, stop + begin)), (edits, stop + begin))
-        for (text, passage), (edits, stop) in best.items():
-            first = max(stop - int(self.size[passage]), int(starts[text]))
-            last = min(stop, int(starts[text + 1])) - 1
-            yield text, passage, edits, int(place[first]), int(place[last]) + 1
+        middle = np.clip(low + np.maximum(self.edits[passage], 1) + self.size[passage] // 2, 0, len(normal) - 1)
+        text = np.searchsorted(starts, middle, side="right") - 1
+        edits, stop, done = np.empty_like(low), np.empty_like(low), 0
+        while done < len(low):
+            part = slice(done, done + max(1, ALIGNED_BYTES // (2 * int(self.size[passage[done]]))))
+            bounds = starts[text[part]], starts[text[part] + 1]
+            edits[part], stop[part] = self.align(passage[part], low[part], *bounds, normal)
+            done = part.stop
+        first, last = np.maximum(stop - self.size[passage], starts[text]), np.minimum(stop, starts[text + 1])
+        # A short item within a longer word is another word.
+        open_before = (first == starts[text]) | IS_BREAK[normal[first - 1]]
+        open_after = (last == starts[text + 1]) | IS_BREAK[normal[np.minimum(last, len(normal) - 1)]]
+        good = (edits <= self.edits[passage]) & ((self.size[passage] >= EXACT_CHARS) | (open_before & open_after))
+        order = np.flatnonzero(good)
+        order = order[np.lexsort([c[order] for c in (stop, edits, ~self.whole[passage], self.items[passage], text)])]
+        seen = None
+        for i in order:
+            if seen != (text[i], self.items[passage[i]]):
+                seen = text[i], self.items[passage[i]]
+                yield int(text[i]), int(passage[i]), int(edits[i]), int(place[first[i]]), int(place[last[i] - 1]) + 1
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(item, passage, whole) of each text: itself and its parts, the last of which ends with it."""
+    for batch in batches:
+        rows = []
+        for item, text in zip(*(c.to_pylist() for c in batch.columns)):
+            whole = normal_bytes(np.frombuffer(text.encode(), np.uint8), np.zeros(1, np.int64))[0].tobytes()
+            if len(whole) >= MIN_CHARS:
+                rows.append((item, whole, True))
+            if len(whole) > PART:
+                begins = {*range(0, len(whole) - PART, STEP), len(whole) - PART}
+                rows.extend((item, part, False) for part in {whole[b : b + PART] for b in begins})
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["item", "passage", "whole"])
+
+
+PLAIN_TEXT = r"trim(regexp_replace(text, '[\\x20\\x09-\\x0D]+', ' '))"
+ITEM = f"xxhash64(lower({PLAIN_TEXT}))"  # equal for items that differ in case and white space only
 
 
 def _passages(benchmark: DataFrame) -> Iterator[Passages]:
-    """The benchmark's distinct passages in blocks of about BLOCK_CHARS characters."""
-    known = benchmark.select("item_id", "text").filter(F.length("text") >= MIN_CHARS)
-    blocks = -(-(known.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
+    """The passages of all different items, in blocks of about BLOCK_BYTES."""
+    items = benchmark.filter("text IS NOT NULL").groupBy(F.expr(ITEM).alias("item")).agg(F.min(F.expr(PLAIN_TEXT)).alias("text"))
+    cut = items.mapInArrow(_cut, "item long, passage binary, whole boolean")
+    holders = F.count("*").alias("holders")
+    parts = cut.filter("NOT whole").groupBy("passage").agg(F.min("item").alias("item"), holders).filter("holders = 1")
+    known = cut.filter("whole").unionByName(parts.select("item", "passage", F.lit(False).alias("whole")))
+    blocks = -(-(known.agg(F.sum(F.octet_length("passage"))).first()[0] or 0) // BLOCK_BYTES)
     for block in range(blocks):
-        part = F.pmod(F.xxhash64("text"), F.lit(blocks)) == block
-        rows = known.filter(part).orderBy("item_id", "text").collect()
-        texts = [np.frombuffer(r["text"].strip().encode(), np.uint8) for r in rows]
-        texts = [normal_bytes(t, np.zeros(1, np.int64))[0] for t in texts]
-        pairs = [(r["item_id"], t) for r, t in zip(rows, texts) if len(t) >= MIN_CHARS]
-        if pairs:
-            yield Passages([i for i, _ in pairs], [t for _, t in pairs])
+        rows = known.filter(F.pmod("item", F.lit(blocks)) == block).orderBy("item", F.desc("whole"), "passage").collect()
+        if rows:
+            item, passage, whole = zip(*rows)
+            yield Passages(np.array(item), [np.frombuffer(p, np.uint8) for p in passage], np.array(whole))
 
 
 def benchmark_leaks(
     spark: SparkSession, docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """(doc_id, item_id, edits, start, end) for every benchmark passage that a document holds.
+    """(doc_id, item_id, whole, edits, start, end) for every benchmark item that a document holds, wholly or in part.
 
-    start and end are places in the text, counted in characters. A passage
-    counts when at most EDITS_PER_HUNDRED per cent of its characters were
-    inserted, deleted or replaced; of several places in one document the best is
-    given. Passages of fewer than MIN_CHARS characters, and null ones, are not
+    start and end are places in the text, counted in characters. An item of
+    EXACT_CHARS bytes or more counts when at most EDITS_PER_HUNDRED per cent of its
+    characters were inserted, deleted or replaced. So does a part of PART bytes that
+    no other item has; every quote of PART + STEP bytes holds one. whole tells which
+    it was; of several places in one document the best is given. Shorter items
+    must occur unchanged as whole words. Items of fewer than MIN_CHARS bytes, and null ones, are not
     searched for: ordinary sentences hold them. Null and empty documents hold
     nothing; rows and ids may repeat, ids may be null. Other columns are not read.
     """
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kinds = slim.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, edits long, start long, end long"
+    kind = slim.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, item long, whole boolean, edits long, start long, end long"
     found = spark.createDataFrame([], schema)
     for block in _passages(benchmark):
-        shared = spark.sparkContext.broadcast(block)  # at most about BLOCK_CHARS characters
+        shared = spark.sparkContext.broadcast(block)  # at most about BLOCK_BYTES
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             passages = shared.value
@@ -169,22 +222,24 @@ def benchmark_leaks(
                     rows = [
                         {
                             "doc_id": batch.column(0)[first + row].as_py(),
-                            "item_id": passages.ids[item],
+                            "item": int(passages.items[passage]),
+                            "whole": bool(passages.whole[passage]),
                             "edits": edits,
                             "start": int(letters[begin] - letters[offsets[row]]),
                             "end": int(letters[end] - letters[offsets[row]]),
                         }
-                        for row, item, edits, begin, end in passages.find(offsets, data)
+                        for row, passage, edits, begin, end in passages.find(offsets, data)
                     ]
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows)
 
         found = found.unionByName(slim.mapInArrow(search, schema))
-    return found
+    named = benchmark.filter("text IS NOT NULL").select(F.expr(ITEM).alias("item"), "item_id")
+    return found.join(named, "item").select("doc_id", "item_id", "whole", "edits", "start", "end")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The table without the documents that hold a benchmark passage; all columns stay as they are.
+    """The table without the documents that hold a benchmark item or a part of one; all columns stay as they are.
 
     Null and empty texts hold none and stay. Rows may repeat; each is judged alone.
     """
