@@ -360,7 +360,8 @@ def fit(spark: SparkSession, docs: DataFrame, text: str = "text") -> LanguageMod
 
 
 SENT = ["bucket", "part", "chunk", "words", "sizes", "names", "contexts", "rows"]  # contexts are places among a chunk's words
-FOUND = ["sizes", "contexts", "rows", "seen", "figures"]
+FOUND = ["sizes", "contexts", "rows"]
+SENT_BITS = np.uint64(24)  # low bits of a preceding word's hash that do not travel; 40 tell the contexts of one word apart
 
 
 def _sender(buckets: int, hot: dict[int, int]):
@@ -381,7 +382,7 @@ def _sender(buckets: int, hot: dict[int, int]):
                 ids, rows = batch.column(0).slice(first, texts), []
                 for bucket, own in _by_bucket(words, buckets):
                     inside = slice(starts[own.start], starts[own.stop])
-                    names = words[np.unique(before[inside])]
+                    names = words[np.unique(before[inside])] >> SENT_BITS
                     packed = map(pack, (words[own], sizes[own], names, before[inside], row[inside]))
                     rows.append((bucket, chunk % hot.get(bucket, 1), chunk, *packed))
                 columns = [pa.array(c) for c in zip(*rows)]
@@ -394,35 +395,38 @@ def _sender(buckets: int, hot: dict[int, int]):
     return send
 
 
-def _scorer(kept: list[Sums]):
-    """Per chunk and bucket: what the bucket knows of each word, and of each pair of words."""
-    last = kept[-1]
+def _scorer(samples: int):
+    """Per chunk and bucket: what the bucket knows of each word, and of each pair of words.
+
+    All of it are whole numbers, most of them small, so they travel in little space:
+    per pair its customers and its tables in all samples; per word its customers, its guests and
+    tables in the main restaurant for each sample, and the sums of its own restaurant.
+    """
 
     def score(sent: pa.Table, seated: pa.Table) -> pa.Table:
         words, restaurants, names = (np.empty(0, np.uint64) for _ in range(3))
-        counts, cells, tables = np.empty(0), np.empty(0, np.int64), np.empty(0)
-        per_word, seats, house = np.zeros(1), np.zeros((len(kept), 2, 1)), np.zeros((1 + len(kept), 1))
+        counts, cells, tables = (np.empty(0, np.int64) for _ in range(3))
+        known, house = np.zeros((1 + 2 * samples, 1), np.int64), np.zeros((1 + samples, 1), np.int64)
         if seated.num_rows:
             row = {c: unpack(seated[c][0].as_py(), t) for c, t in _TYPES.items() if c != "tables"}
-            words, counts, tables = row["words"], row["counts"], row["kept"].reshape(len(kept), -1).mean(axis=0)
+            words, counts, tables = row["words"], row["counts"], row["kept"].reshape(samples, -1).sum(axis=0)
             word = np.repeat(np.arange(len(words)), row["sizes"])
             names, at = np.unique(row["contexts"], return_inverse=True)
-            cells = word * (len(names) + 1) + at
-            per_word = np.append(np.bincount(word, counts), 0)
-            seats = np.concatenate([row["main"].reshape(len(kept), 2, -1), seats], axis=2)
+            cells, names = word * (len(names) + 1) + at, names >> SENT_BITS
+            per_word = np.bincount(word, counts).astype(np.int64)
+            known = np.concatenate([np.vstack([per_word, row["main"].reshape(2 * samples, -1)]), known], axis=1)
             if seated["house"][0].is_valid:
                 restaurants = unpack(seated["restaurants"][0].as_py(), np.uint64)
-                house = np.concatenate([unpack(seated["house"][0].as_py(), np.int64).reshape(1 + len(kept), -1), house], axis=1)
-        main = np.array([s.main_share(*seat) for s, seat in zip(kept, seats)])  # ends with an unknown word
-        seen = np.append(counts - last.discount * tables, 0)
+                house = np.concatenate([unpack(seated["house"][0].as_py(), np.int64).reshape(1 + samples, -1), house], axis=1)
+        pairs = np.append(np.stack([counts, tables]), np.zeros((2, 1), np.int64), axis=1)
         out = []
         for bucket, chunk, ids, *packed in zip(*(sent[c].to_pylist() for c in ("bucket", "chunk", "ids", *SENT[3:7]))):
             types = np.uint64, np.int64, np.uint64, np.int32
             own, sizes, context, before = (unpack(x, t) for x, t in zip(packed, types))
             word, context = _find(words, own), _find(names, context)[np.unique(before, return_inverse=True)[1]]
             cell = _find(cells, np.repeat(word, sizes) * (len(names) + 1) + context)
-            figures = np.concatenate([per_word[None, word], main[:, word], house[:, _find(restaurants, own)]])
-            out.append((bucket, chunk, ids, packed[1], packed[3], pack(seen[cell]), pack(figures.ravel())))
+            figures = np.concatenate([known[:, word], house[:, _find(restaurants, own)]])
+            out.append((bucket, chunk, ids, packed[1], packed[3], pack(pairs[:, cell].ravel()), pack(figures.ravel())))
         kinds = [pa.int64(), pa.int64(), sent.schema.field("ids").type, *[pa.binary()] * 4]
         columns = [pa.array(c, t) for c, t in zip(zip(*out), kinds)] if out else [pa.array([], t) for t in kinds]
         columns.append(sent["rows"].cast(pa.binary()))
@@ -447,13 +451,14 @@ def _adder(kept: list[Sums]):
     def add_up(table: pa.Table) -> pa.Table:
         table = table.sort_by("bucket")  # the order of a chunk's words
         ids = table["ids"].combine_chunks().drop_null().flatten()
-        types = np.int64, np.int32, np.int32, np.float64
-        sizes, before, row, seen = (
-            np.concatenate([unpack(x, t) for x in table[c].to_pylist()]) for c, t in zip(FOUND, types)
-        )
-        figures = [unpack(x, np.float64).reshape(2 + 2 * len(kept), -1) for x in table["figures"].to_pylist()]
+        types = np.int64, np.int32, np.int32
+        sizes, before, row = (np.concatenate([unpack(x, t) for x in table[c].to_pylist()]) for c, t in zip(FOUND, types))
+        pairs = [unpack(x, np.int64).reshape(2, -1) for x in table["seen"].to_pylist()]
+        seen = np.concatenate([counts - last.discount / len(kept) * tables for counts, tables in pairs])
+        figures = [unpack(x, np.int64).reshape(2 + 3 * len(kept), -1) for x in table["figures"].to_pylist()]
         count, *others = np.concatenate(figures, axis=1)
-        main, customers, tables = others[: len(kept)], others[len(kept)], others[len(kept) + 1 :]
+        seats, (customers, *tables) = others[: 2 * len(kept)], others[2 * len(kept) :]
+        main = [s.main_share(*seat) for s, seat in zip(kept, zip(seats[::2], seats[1::2]))]
         word = np.repeat(np.arange(len(sizes)), sizes)
         # Per sample: weight of the main restaurant's probability, times that probability.
         shared = sum((CONCENTRATION + s.discount * t[before]) * m[word] for s, t, m in zip(kept, tables, main)) / len(kept)
@@ -497,7 +502,7 @@ def score_texts(
     pieces = (
         sent.groupBy("bucket", "part")
         .cogroup(seated.groupBy("bucket", "part"))
-        .applyInArrow(_scorer(model.kept), f"bucket long, chunk long, ids array<{kind}>, {found}")
+        .applyInArrow(_scorer(len(model.kept)), f"bucket long, chunk long, ids array<{kind}>, {found}")
     )
     return pieces.groupBy("chunk").applyInArrow(
         _adder(model.kept), f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
