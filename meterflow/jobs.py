@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.config import fresh_run_dir, configure_session
-from meterflow.operators import analytics, approx, audits, fleet, forecast, quality, revisions, zone_map
+from meterflow.operators import analytics, approx, audits, drift, fleet, forecast, quality, revisions, zone_map
 from meterflow.operators.dims import borough_regions, dim_pickup_zones, dim_time_of_day
 from meterflow.operators.enrich import enrich
 from meterflow.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA, trip_versions
@@ -412,6 +412,11 @@ def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_trip_report(tables.raw_trips(spark))
 
 
+def source_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of each raw column moved since the source file before."""
+    return drift.source_drift_report(_setup(spark, data_dir).raw_trips(spark))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _setup(spark, data_dir)
     return audits.late_arrival_report(tables.raw_trips(spark))
