@@ -24,6 +24,7 @@ from meterflow.operators.staging import dedup_raw_by_key, staged_trips
 from meterflow.functions.keys import surrogate_key as key_of
 from meterflow.plans import flow, loads
 from meterflow.plans.catalog import store_catalog
+from meterflow.plans.comparison import planned_changes
 from meterflow.plans.fact import build_fact, days_reloaded, full_build, reload_days, run_stamp, upsert
 from meterflow.plans.warehouse import Warehouse
 from meterflow.schemas import FACT_COLUMNS, NATURAL_KEY, SOURCE_SCHEMA, TRIP_COLUMNS
@@ -412,6 +413,11 @@ def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_trip_report(tables.raw_trips(spark))
 
 
+def compare_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What two planned rules would change in each column of the fact."""
+    return planned_changes(_setup(spark, data_dir).raw_trips(spark))
+
+
 def source_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the values of each raw column moved since the source file before."""
     return drift.source_drift_report(_setup(spark, data_dir).raw_trips(spark))

@@ -42,17 +42,21 @@ REJECT_REASONS = [
 ]
 
 
-def staging_filter() -> Column:
+def staging_filter(unknown_passengers: bool = False) -> Column:
     """Filter condition of staging, in a form Parquet scans can push down.
 
-    A null checked value makes the condition null, which a filter drops.
+    A null checked value makes the condition null, which a filter drops; with
+    ``unknown_passengers``, a null passenger count passes.
     """
+    passengers = F.col("passenger_count") > 0
+    if unknown_passengers:
+        passengers = passengers | F.col("passenger_count").isNull()
     return (
         F.col("pickup_datetime").isNotNull()
         & F.col("dropoff_datetime").isNotNull()
         & (F.col("trip_distance") > 0)
         & (F.col("total_amount") > 0)
-        & (F.col("passenger_count") > 0)
+        & passengers
     )
 
 
@@ -72,7 +76,7 @@ def reject_reason() -> Column:
     )
 
 
-def clean_trips(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def clean_trips(raw: DataFrame, carry: tuple[str, ...] = (), unknown_passengers: bool = False) -> DataFrame:
     """Filtered, renamed and typed trips, before de-duplication.
 
     ``pickup_date`` is taken from the raw table's partition column when the
@@ -80,7 +84,7 @@ def clean_trips(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     Columns named in ``carry`` (such as ``revised_at``) are passed through.
     """
     pickup_date = F.col("pickup_date") if "pickup_date" in raw.columns else F.to_date("pickup_datetime")
-    return raw.where(staging_filter()).select(
+    return raw.where(staging_filter(unknown_passengers)).select(
         F.col("vendor_id"),
         F.col("pickup_datetime").alias("pickup_at"),
         F.col("dropoff_datetime").alias("dropoff_at"),
@@ -119,14 +123,14 @@ def survivor_order(columns: list[str] = SURVIVOR_ORDER) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
 
 
-def staged_trips(raw: DataFrame) -> DataFrame:
+def staged_trips(raw: DataFrame, unknown_passengers: bool = False) -> DataFrame:
     """Staging model: clean trips, one row per natural key.
 
     ``pickup_date`` is a function of ``pickup_at``, so adding it to the
     window keys leaves the result unchanged and lets a day filter pass below
     the de-duplication.
     """
-    clean = clean_trips(raw)
+    clean = clean_trips(raw, unknown_passengers=unknown_passengers)
     return keep_first_per_key(clean, NATURAL_KEY + ["pickup_date"], survivor_order()).select(*STAGING_COLUMNS)
 
 

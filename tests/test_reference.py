@@ -7,7 +7,7 @@ import pytest
 from meterflow import jobs
 from meterflow.operators import analytics, audits, dims, drift, joins, quality, revisions, staging
 from meterflow.operators.enrich import ENRICHED_TRIPS_SQL
-from meterflow.plans import fact, flow
+from meterflow.plans import comparison, fact, flow
 from meterflow.schemas import FACT_COLUMNS
 from meterflow.sources import ingest
 from meterflow.streaming import fact_stream, monitors
@@ -60,6 +60,7 @@ CASES = [
     (jobs.resend_audit, revisions.RESEND_AUDIT_SQL, None),
     (jobs.revision_lag_report, revisions.REVISION_LAG_REPORT_SQL, None),
     (jobs.zone_pair_outliers, analytics.ZONE_PAIR_OUTLIERS_SQL, None),
+    (jobs.compare_builds, comparison.PLANNED_CHANGES_SQL, None),
     (jobs.source_drift_report, drift.SOURCE_DRIFT_REPORT_SQL, None),
     (jobs.ingest_month, ingest.INGEST_MONTH_SQL, None),
     (jobs.flow_month_ingest, ingest.INGEST_MONTH_SQL, None),
