@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from meterflow.config import fresh_run_dir
 from meterflow.operators.revisions import revision_fact_rows
 from meterflow.plans.fact import FACT_ROWS_SQL, UPSERT_RESENDS_SQL, full_build
@@ -29,6 +31,16 @@ def test_revisions_arriving_newest_first_give_the_batch_merge(spark, small_dir,
     assert_same(wh.fact.read(), duck_small, UPSERT_RESENDS_SQL, FIXED)
 
 
+def test_a_month_of_revisions_lands_with_each_pickup_day_in_one_file(spark, medium_dir):
+    source = TripTables(medium_dir).revisions(spark).repartition(6)
+    landing = f"{fresh_run_dir(spark, 'test-landing')}/revisions"
+    written = ingest_revisions_month(spark, source, landing, 4)
+    landed = spark.read.parquet(landing)
+    assert written == landed.count() == source.where("data_file_month = 4").count()
+    held = landed.select(F.to_date("pickup_datetime").alias("day"), F.input_file_name().alias("file")).distinct()
+    assert held.groupBy("day").count().where("count > 1").isEmpty()
+
+
 def test_raw_stream_with_late_months_first_equals_full_build(spark, small_dir, duck_small):
     tables = TripTables(small_dir)
     wh = Warehouse(spark, fresh_run_dir(spark, "test-stream-order"))
