@@ -107,7 +107,8 @@ class PartTable:
     def _write(self, rows: DataFrame, kind: str) -> tuple[str, list[str]]:
         """Write rows to a new folder; returns its name and partitions."""
         name = f"v={kind}-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").partitionBy(DAY).parquet(f"{self.path}/{name}")
+        # Zstandard halves hexadecimal keys, which the default codec stores at full length.
+        rows.write.mode("errorifexists").option("compression", "zstd").partitionBy(DAY).parquet(f"{self.path}/{name}")
         return name, storage.child_dirs(self.spark, f"{self.path}/{name}")
 
     def append(self, rows: DataFrame) -> list[str]:

@@ -13,8 +13,9 @@ from meterflow.config import fresh_run_dir
 from meterflow.operators.dims import dim_pickup_zones
 from meterflow.operators.joins import attach_zone
 from meterflow.operators.staging import staged_trips
-from meterflow.plans.fact import build_fact, full_build, only_days, reload_days, touched_days
+from meterflow.plans.fact import FactTable, build_fact, build_laid_out, full_build, only_days, reload_days, touched_days
 from meterflow.plans.warehouse import Warehouse
+from meterflow.schemas import FACT_COLUMNS
 from meterflow.sources.ingest import ingest_month
 from meterflow.sources.tables import TripTables
 
@@ -128,3 +129,29 @@ def test_copy_count_is_combined_before_the_shuffle(spark, small_dir):
     assert "partial_count(1)" in text and "partial_min(" in text
     assert "Aggregate" in _map_side(text)
     assert "Window" not in text
+
+
+def test_only_recorded_columns_travel_when_the_fact_is_built(spark, small_dir):
+    staged = staged_trips(TripTables(small_dir).raw_trips(spark))
+    plan = build_laid_out(staged, F.current_timestamp())._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("RebalancePartitions") :]
+    assert "md5" in plan and "md5" not in below
+    window = plan[plan.index("Window [") :]
+    assert "pickup_hour" in plan and "pickup_hour" not in window
+    assert plan.index("Sort [") < plan.index("RebalancePartitions")
+
+
+def test_building_days_stores_the_same_rows_in_cluster_order(spark, small_dir):
+    raw = TripTables(small_dir).raw_trips(spark)
+    fact = FactTable(spark, fresh_run_dir(spark, "test-layout"))
+    full_build(fact, raw)
+    columns = [c for c in FACT_COLUMNS if c != "updated_at"]
+    stored, built = fact.read().select(columns), build_fact(raw).select(columns)
+    assert stored.exceptAll(built).isEmpty() and built.exceptAll(stored).isEmpty()
+    copy = FactTable(spark, fresh_run_dir(spark, "test-copy"))
+    day = fact.read().where("pickup_date = DATE'2022-03-15'")
+    copy.copy_days(day)
+    assert copy.read().exceptAll(day).isEmpty() and copy.count() == day.count()
+    for table in (fact, copy):
+        rows = table.read().where("pickup_date = DATE'2022-03-15'").select("time_of_day", "payment_method").collect()
+        assert rows == sorted(rows)
