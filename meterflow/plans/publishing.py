@@ -64,5 +64,5 @@ def publish_days(built: FactTable, published: FactTable, days: list[dt.date], lo
     tested = [(load, *row, row["failures"] == 0) for row in day_failures(chosen).collect()]  # one row per day
     passed = [day for _, day, _, _, _, passes in tested if passes]
     if passed:
-        published.overwrite_days(built.read().where(F.col("pickup_date").isin(passed)))
+        published.copy_days(built.read().where(F.col("pickup_date").isin(passed)))
     spark.createDataFrame(tested, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
