@@ -13,13 +13,18 @@ Words are dealt into buckets by their hash. A bucket holds every count of its
 words and is one row. After a sweep, the tables of each restaurant are added up
 over all buckets, and each bucket gets the sums that it needs for the next. To
 score texts, their words go to the buckets; what these know of each word, as a
-word and as a restaurant, comes back and is put together per text.
+word and as a restaurant, comes back and is put together per text. That takes
+several times the room of the texts, so it is done for one part of them after another.
+
+A row with many pairs of words holds each preceding word once, in order, and for
+each pair its place among them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,27 +43,36 @@ BUCKET_BYTES = 8 << 20  # text per bucket of words
 MERGED_BYTES = 2 << 30  # text whose counts one task merges at first
 FAN_IN = 128
 HOT_TOKENS = 8_000_000  # a bucket with more tokens than this is scored by several tasks
+PASSES = 2  # parts in which texts are scored; the room for what travels is that of one
 SMALL = 32  # customers up to which the number of tables is drawn from its exact distribution
 END = np.uint64(0x5E17)  # the token after the last word; the first word of a text follows it too
 
-COUNTS = "bucket long, part long, words binary, sizes binary, contexts binary, counts binary"
+COUNTS = "bucket long, part long, words binary, sizes binary, contexts binary, places binary, counts binary"
 SEATED = (
-    "bucket long, words binary, sizes binary, contexts binary, counts binary, tables binary, kept binary, main binary, "
+    "bucket long, words binary, sizes binary, contexts binary, places binary, counts binary, tables binary, kept binary, main binary, "
     "n_words long, n_tokens long, n_tables long, main_tables long, once long, twice long, words_once long, words_twice long"
 )
 
 
-def tokens_of(bounds: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, context, token) of every word of some texts and of the end of each."""
+def pairs_of(bounds: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(words, row, word, context) of every word of some texts and of the end of each; the last two are places in `words`."""
     count = np.diff(bounds) + 1
     row = np.repeat(np.arange(len(count)), count)
     tokens = np.full(len(row), END)
     word = np.ones(len(row), bool)
     word[np.cumsum(count) - 1] = False
     tokens[word] = hashes
-    context = np.full(len(row), END)
-    context[1:] = tokens[:-1]
-    return row, context, tokens
+    words, at = np.unique(tokens, return_inverse=True)
+    return words, row, at, np.roll(at, 1)  # the last token is an end, which the first word follows
+
+
+def _pack_places(places: np.ndarray) -> bytes:
+    """Places that mostly ascend, as their differences."""
+    return pack(np.diff(places, prepend=0).astype(np.int32))
+
+
+def _places(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.int32), dtype=np.int64)
 
 
 def _by_bucket(words: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
@@ -76,17 +90,16 @@ def _counter(buckets: int, parts: int):
         part = TaskContext.get().partitionId() % parts
         for batch in batches:
             for _, bounds, hashes in word_chunks(batch.column(0), CHUNK_BYTES):
-                _, context, tokens = tokens_of(bounds, hashes)
-                words, at = np.unique(tokens, return_inverse=True)
-                cells, counts = np.unique(at * len(words) + np.searchsorted(words, context), return_counts=True)
+                words, _, at, before = pairs_of(bounds, hashes)
+                cells, counts = np.unique(at * len(words) + before, return_counts=True)
                 sizes = np.bincount(cells // len(words), minlength=len(words))
                 starts = np.concatenate([[0], np.cumsum(sizes)])
-                context = words[cells % len(words)]
-                rows = []
+                before, rows = cells % len(words), []
                 for bucket, own in _by_bucket(words, buckets):
                     inside = slice(starts[own.start], starts[own.stop])
-                    packed = map(pack, (words[own], sizes[own], context[inside], counts[inside]))
-                    rows.append((bucket, part, *packed))
+                    contexts, places = np.unique(before[inside], return_inverse=True)
+                    packed = map(pack, (words[own], sizes[own], words[contexts]))
+                    rows.append((bucket, part, *packed, _pack_places(places), pack(counts[inside])))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=COUNTS.split()[::2])
 
     return count
@@ -97,15 +110,17 @@ def _merge(table: pa.Table) -> pa.Table:
     columns = {c: [unpack(x, t) for x in table[c].to_pylist()] for c, t in _TYPES.items() if c in table.column_names}
     words, at = np.unique(np.concatenate(columns["words"]), return_inverse=True)
     contexts, before = np.unique(np.concatenate(columns["contexts"]), return_inverse=True)
+    starts = np.cumsum([0, *map(len, columns["contexts"])])
+    before = before[np.concatenate([_places(x) + start for x, start in zip(table["places"].to_pylist(), starts)])]
     cells = np.repeat(at, np.concatenate(columns["sizes"])) * len(contexts) + before
     order = np.argsort(cells)
     cells, counts = cells[order], np.concatenate(columns["counts"])[order]
     first = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
     cells, counts = cells[first], np.add.reduceat(counts, first)
     sizes = np.bincount(cells // len(contexts), minlength=len(words))
-    arrays = words, sizes, contexts[cells % len(contexts)], counts
-    row = {"bucket": table["bucket"][0].as_py(), "part": table["part"][0].as_py()}
-    return pa.Table.from_pylist([row | dict(zip(("words", "sizes", "contexts", "counts"), map(pack, arrays)))])
+    packed = [*map(pack, (words, sizes, contexts)), _pack_places(cells % len(contexts)), pack(counts)]
+    row = [table["bucket"][0].as_py(), table["part"][0].as_py(), *packed]
+    return pa.table([pa.array([x]) for x in row], COUNTS.split()[::2])
 
 
 _TYPES = {"words": np.uint64, "sizes": np.int64, "contexts": np.uint64, "counts": np.int64}
@@ -176,10 +191,10 @@ def draw_tables(
     return tables
 
 
-def _seat(row: dict, sums: Sums | None, sweep: int, restaurants: np.ndarray, total: np.ndarray) -> dict:
+def _seat(row: dict, sums: Sums | None, sweep: int, total: np.ndarray) -> dict:
     """Seat all customers of a bucket's words anew; without `sums`, every word gets one table.
 
-    `total` has the tables of each of `restaurants`, which are sorted.
+    `total` has the tables of each restaurant that the bucket wants, in order.
     """
     sizes, counts = unpack(row["sizes"], np.int64), unpack(row["counts"], np.int64)
     word, random = np.repeat(np.arange(len(sizes)), sizes), np.random.default_rng([row["bucket"], sweep])
@@ -187,12 +202,14 @@ def _seat(row: dict, sums: Sums | None, sweep: int, restaurants: np.ndarray, tot
         tables, main = np.ones(len(counts), np.int64), np.ones(len(sizes), np.int64)
         kept, seats = np.empty(0, np.int64), np.empty(0, np.int64)
     else:
-        context = unpack(row["contexts"], np.uint64)
+        context = _places(row["places"])
+        tables_of = np.zeros(context.max(initial=-1) + 1, np.int64)
+        tables_of[_wanted(context, counts)] = total
         tables, kept, seats = (unpack(row[c], np.int64) for c in ("tables", "kept", "main"))
         guests = np.bincount(word, tables).astype(np.int64)
         several = np.flatnonzero(counts > 1)
         own, others = tables[several], (guests[word] - tables)[several]
-        before = CONCENTRATION + sums.discount * (total[np.searchsorted(restaurants, context[several])] - own)
+        before = CONCENTRATION + sums.discount * (tables_of[context[several]] - own)
         share = sums.main_share(others, np.ones(len(several)))
         step = 1 / (CONCENTRATION + sums.n_tables)
         tables[several] = draw_tables(counts[several], sums.discount, before, share, step, own, random)
@@ -217,12 +234,16 @@ def _seat(row: dict, sums: Sums | None, sweep: int, restaurants: np.ndarray, tot
     return row | packed | {k: int(v) for k, v in figures.items()}
 
 
+def _wanted(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which restaurants of a bucket have a word that may change its number of tables."""
+    return np.bincount(places, counts > 1) > 0
+
+
 def _first_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    nothing = np.empty(0, np.uint64)
     for batch in batches:
         for i in range(batch.num_rows):
             (row,) = batch.slice(i, 1).to_pylist()
-            yield from _as_table(_seat(row, None, 0, nothing, nothing)).to_batches()
+            yield from _as_table(_seat(row, None, 0, np.empty(0, np.int64))).to_batches()
 
 
 def _as_table(row: dict) -> pa.Table:
@@ -234,9 +255,8 @@ def _seater(sums: Sums, sweep: int):
     def seat(seated: pa.Table, totals: pa.Table) -> pa.Table:
         (row,) = seated.to_pylist()
         totals = totals.sort_by("home")  # the order of the restaurants' names
-        restaurants = [np.empty(0, np.uint64), *(unpack(x, np.uint64) for x in totals["names"].to_pylist())]
         total = [np.empty(0, np.int64), *(unpack(x, np.int64) for x in totals["sums"].to_pylist())]
-        return _as_table(_seat(row, sums, sweep, np.concatenate(restaurants), np.concatenate(total)))
+        return _as_table(_seat(row, sums, sweep, np.concatenate(total)))
 
     return seat
 
@@ -248,17 +268,17 @@ def _dealer(buckets: int, customers: bool):
     """Send what a bucket's words have in each restaurant to the home of the restaurant: the bucket of its own word.
 
     These are the tables or, with `customers`, the customers and the tables of
-    each kept sweep. `wanted` marks restaurants where some word of the
-    bucket may change its number of tables.
+    each kept sweep. `wanted` marks restaurants whose tables the bucket needs
+    to know.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
             counts, figures = unpack(row["counts"], np.int64), unpack(row["figures"], np.int64)
-            names, at = np.unique(unpack(row["contexts"], np.uint64), return_inverse=True)
+            names, at = unpack(row["contexts"], np.uint64), _places(row["places"])
             columns = [counts, *figures.reshape(KEPT, -1)] if customers else [figures]
             sums = np.array([np.bincount(at, c, len(names)) for c in columns]).astype(np.int64)
-            wanted, rows = np.bincount(at, counts > 1, len(names)) > 0, []
+            wanted, rows = _wanted(at, counts), []
             for home, own in _by_bucket(names, buckets):
                 rows.append((home, row["bucket"], *map(pack, (names[own], sums[:, own].ravel(), wanted[own]))))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], DEALT.split()[::2])
@@ -277,10 +297,9 @@ def _at_home(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]
 
 def _answer(table: pa.Table) -> pa.Table:
     """Send each bucket the tables of the restaurants that it wants."""
-    every, (total,), places = _at_home(table)
-    wanted = [at[unpack(x, np.bool_)] for at, x in zip(places, table["wanted"].to_pylist())]
-    columns = [[pack(values[at]) for at in wanted] for values in (every, total)]
-    return pa.table([table["bucket"], table["home"], *map(pa.array, columns)], ["bucket", "home", "names", "sums"])
+    _, (total,), places = _at_home(table)
+    sums = [pack(total[at[unpack(x, np.bool_)]]) for at, x in zip(places, table["wanted"].to_pylist())]
+    return pa.table([table["bucket"], table["home"], pa.array(sums)], ["bucket", "home", "sums"])
 
 
 def _house(table: pa.Table) -> pa.Table:
@@ -289,7 +308,7 @@ def _house(table: pa.Table) -> pa.Table:
 
 
 def _dealt(seated: DataFrame, buckets: int, figures: str):
-    sent = seated.select("bucket", "contexts", "counts", F.col(figures).alias("figures")).mapInArrow(
+    sent = seated.select("bucket", "contexts", "places", "counts", F.col(figures).alias("figures")).mapInArrow(
         _dealer(buckets, figures == "kept"), DEALT
     )
     return sent.groupBy("home")
@@ -297,7 +316,7 @@ def _dealt(seated: DataFrame, buckets: int, figures: str):
 
 def _totals(seated: DataFrame, buckets: int) -> DataFrame:
     """Per bucket and home: the tables in each restaurant that the bucket needs, packed."""
-    return _dealt(seated, buckets, "tables").applyInArrow(_answer, "bucket long, home long, names binary, sums binary")
+    return _dealt(seated, buckets, "tables").applyInArrow(_answer, "bucket long, home long, sums binary")
 
 
 def _by_restaurant(seated: DataFrame, buckets: int) -> DataFrame:
@@ -353,14 +372,15 @@ def fit(spark: SparkSession, docs: DataFrame, text: str = "text") -> LanguageMod
         sums = _sums(seated, sums)
         if sweep > SWEEPS - KEPT:
             kept.append(sums)
-    slim = seated.select("bucket", "n_tokens", "words", "sizes", "contexts", "counts", "kept", "main")
+    slim = seated.select("bucket", "n_tokens", "words", "sizes", "contexts", "places", "counts", "kept", "main")
     model = folder.store(slim.join(_by_restaurant(seated, buckets), "bucket", "left"), "model")
     folder.discard(f"sweep-{SWEEPS}")
     return LanguageModel(model, buckets, kept)
 
 
-SENT = ["bucket", "part", "chunk", "words", "sizes", "names", "contexts", "rows"]  # contexts are places among a chunk's words
-FOUND = ["sizes", "contexts", "rows"]
+# Per chunk and bucket. `names` are the preceding words, `homes` their places among the chunk's words, `places` each token's among them.
+SENT = ["bucket", "part", "chunk", "words", "sizes", "names", "homes", "places", "rows"]
+FOUND = ["sizes", "homes", "places", "seen", "figures", "rows"]
 SENT_BITS = np.uint64(24)  # low bits of a preceding word's hash that do not travel; 40 tell the contexts of one word apart
 
 
@@ -372,19 +392,19 @@ def _sender(buckets: int, hot: dict[int, int]):
         for batch in batches:
             for first, bounds, hashes in word_chunks(batch.column(1), CHUNK_BYTES):
                 chunk += 1
-                row, context, tokens = tokens_of(bounds, hashes)
-                words, at = np.unique(tokens, return_inverse=True)
+                words, row, at, before = pairs_of(bounds, hashes)
                 texts = len(bounds) - 1
-                order = np.lexsort((row, context, at))
-                row, before = row[order].astype(np.int32), np.searchsorted(words, context[order]).astype(np.int32)
+                order = np.argsort(at * len(words) + before)
+                row, before = row[order].astype(np.int32), before[order]
                 sizes = np.bincount(at, minlength=len(words))
                 starts = np.concatenate([[0], np.cumsum(sizes)])
                 ids, rows = batch.column(0).slice(first, texts), []
                 for bucket, own in _by_bucket(words, buckets):
                     inside = slice(starts[own.start], starts[own.stop])
-                    names = words[np.unique(before[inside])] >> SENT_BITS
-                    packed = map(pack, (words[own], sizes[own], names, before[inside], row[inside]))
-                    rows.append((bucket, chunk % hot.get(bucket, 1), chunk, *packed))
+                    homes, places = np.unique(before[inside], return_inverse=True)
+                    packed = map(pack, (words[own], sizes[own], words[homes] >> SENT_BITS))
+                    placed = map(_pack_places, (homes, places))
+                    rows.append((bucket, chunk % hot.get(bucket, 1), chunk, *packed, *placed, pack(row[inside])))
                 columns = [pa.array(c) for c in zip(*rows)]
                 carrier = (chunk + (chunk >> 32)) % len(rows)
                 lengths = pa.array([0] * (carrier + 1) + [texts] * (len(rows) - carrier), pa.int32())
@@ -411,8 +431,8 @@ def _scorer(samples: int):
             row = {c: unpack(seated[c][0].as_py(), t) for c, t in _TYPES.items() if c != "tables"}
             words, counts, tables = row["words"], row["counts"], row["kept"].reshape(samples, -1).sum(axis=0)
             word = np.repeat(np.arange(len(words)), row["sizes"])
-            names, at = np.unique(row["contexts"], return_inverse=True)
-            cells, names = word * (len(names) + 1) + at, names >> SENT_BITS
+            names = row["contexts"] >> SENT_BITS
+            cells = word * (len(names) + 1) + _places(seated["places"][0].as_py())
             per_word = np.bincount(word, counts).astype(np.int64)
             known = np.concatenate([np.vstack([per_word, row["main"].reshape(2 * samples, -1)]), known], axis=1)
             if seated["house"][0].is_valid:
@@ -420,17 +440,15 @@ def _scorer(samples: int):
                 house = np.concatenate([unpack(seated["house"][0].as_py(), np.int64).reshape(1 + samples, -1), house], axis=1)
         pairs = np.append(np.stack([counts, tables]), np.zeros((2, 1), np.int64), axis=1)
         out = []
-        for bucket, chunk, ids, *packed in zip(*(sent[c].to_pylist() for c in ("bucket", "chunk", "ids", *SENT[3:7]))):
-            types = np.uint64, np.int64, np.uint64, np.int32
-            own, sizes, context, before = (unpack(x, t) for x, t in zip(packed, types))
-            word, context = _find(words, own), _find(names, context)[np.unique(before, return_inverse=True)[1]]
+        for packed in zip(*(sent[c].to_pylist() for c in ("words", "sizes", "names", "places"))):
+            own, sizes, context = (unpack(x, t) for x, t in zip(packed, (np.uint64, np.int64, np.uint64)))
+            word, context = _find(words, own), _find(names, context)[_places(packed[3])]
             cell = _find(cells, np.repeat(word, sizes) * (len(names) + 1) + context)
             figures = np.concatenate([known[:, word], house[:, _find(restaurants, own)]])
-            out.append((bucket, chunk, ids, packed[1], packed[3], pack(pairs[:, cell].ravel()), pack(figures.ravel())))
-        kinds = [pa.int64(), pa.int64(), sent.schema.field("ids").type, *[pa.binary()] * 4]
-        columns = [pa.array(c, t) for c, t in zip(zip(*out), kinds)] if out else [pa.array([], t) for t in kinds]
-        columns.append(sent["rows"].cast(pa.binary()))
-        return pa.table(columns, ["bucket", "chunk", "ids", "sizes", "contexts", "seen", "figures", "rows"])
+            out.append((pack(pairs[:, cell].ravel()), pack(figures.ravel())))
+        found = dict(zip(("seen", "figures"), (pa.array(c, pa.binary()) for c in (zip(*out) if out else ([], [])))))
+        names = ["bucket", "chunk", "ids", *FOUND]
+        return pa.table([found[c] if c in found else sent[c] for c in names], names)
 
     return score
 
@@ -451,8 +469,8 @@ def _adder(kept: list[Sums]):
     def add_up(table: pa.Table) -> pa.Table:
         table = table.sort_by("bucket")  # the order of a chunk's words
         ids = table["ids"].combine_chunks().drop_null().flatten()
-        types = np.int64, np.int32, np.int32
-        sizes, before, row = (np.concatenate([unpack(x, t) for x in table[c].to_pylist()]) for c, t in zip(FOUND, types))
+        sizes, row = (np.concatenate([unpack(x, t) for x in table[c].to_pylist()]) for c, t in (("sizes", np.int64), ("rows", np.int32)))
+        before = np.concatenate([_places(x)[_places(y)] for x, y in zip(*(table[c].to_pylist() for c in ("homes", "places")))])
         pairs = [unpack(x, np.int64).reshape(2, -1) for x in table["seen"].to_pylist()]
         seen = np.concatenate([counts - last.discount / len(kept) * tables for counts, tables in pairs])
         figures = [unpack(x, np.int64).reshape(2 + 3 * len(kept), -1) for x in table["figures"].to_pylist()]
@@ -483,27 +501,31 @@ def score_texts(
     10 ** (-score / n_tokens) is its perplexity. base_score is the same with
     single words counted once more than seen. Tokens that the model never saw
     share one unknown word's probability. Null texts count as empty; ids may be
-    null or repeat. Other columns are not read.
+    null or repeat. Other columns are not read. The table is read once for each
+    part of its texts, so it must give the same rows each time.
     """
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = slim.schema["doc_id"].dataType.simpleString()
     hot = model.seated.filter(F.col("n_tokens") > HOT_TOKENS).select("bucket", "n_tokens").collect()  # few: see HOT_TOKENS
     hot = {r["bucket"]: -(-r["n_tokens"] // HOT_TOKENS) for r in hot}
-    sent = slim.mapInArrow(
-        _sender(model.buckets, hot),
-        ", ".join([*(f"{c} long" for c in SENT[:3]), *(f"{c} binary" for c in SENT[3:]), f"ids array<{kind}>"]),
-    )
+    sent = ", ".join([*(f"{c} long" for c in SENT[:3]), *(f"{c} binary" for c in SENT[3:]), f"ids array<{kind}>"])
+    found = f"bucket long, chunk long, ids array<{kind}>, " + ", ".join(f"{c} binary" for c in FOUND)
     tasks = F.greatest(F.ceil(F.col("n_tokens") / HOT_TOKENS), F.lit(1))
     seated = model.seated.withColumn("part", F.explode(F.sequence(F.lit(0), tasks - 1))).select(
-        "bucket", F.col("part").cast("long").alias("part"), "words", "sizes", "contexts", "counts", "kept", "main",
+        "bucket", F.col("part").cast("long").alias("part"), "words", "sizes", "contexts", "places", "counts", "kept", "main",
         "restaurants", "house",
     )
-    found = ", ".join(f"{c} binary" for c in ("sizes", "contexts", "seen", "figures", "rows"))
-    pieces = (
-        sent.groupBy("bucket", "part")
-        .cogroup(seated.groupBy("bucket", "part"))
-        .applyInArrow(_scorer(len(model.kept)), f"bucket long, chunk long, ids array<{kind}>, {found}")
-    )
-    return pieces.groupBy("chunk").applyInArrow(
-        _adder(model.kept), f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
-    )
+    folder, scored = RunFolder(spark, "text-scores"), []
+    for number in range(PASSES):
+        part = slim.filter(F.pmod(F.xxhash64("text"), F.lit(PASSES)) == number)
+        pieces = (
+            part.mapInArrow(_sender(model.buckets, hot), sent)
+            .groupBy("bucket", "part")
+            .cogroup(seated.groupBy("bucket", "part"))
+            .applyInArrow(_scorer(len(model.kept)), found)
+        )
+        scores = pieces.groupBy("chunk").applyInArrow(
+            _adder(model.kept), f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
+        )
+        scored.append(folder.store(scores, f"part-{number}"))
+    return reduce(DataFrame.unionByName, scored)

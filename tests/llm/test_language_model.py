@@ -96,3 +96,12 @@ def test_each_preceding_word_has_its_own_restaurant(spark):
         customers.update(sums[0].tolist())
         assert (sums[1:] <= sums[0]).all()
     assert customers == {1: 2 * 80 * 2000, 80: 1}
+
+
+def test_a_bucket_keeps_each_preceding_word_once(spark):
+    """Two words that many others follow; their names would else be repeated for each pair."""
+    texts = [(i, " ".join(f"the w{i}x{j} a v{i}x{j}" for j in range(500))) for i in range(4)]
+    (row,) = language_model.fit(spark, documents(spark, texts)).seated.collect()
+    names, pairs = language_model.unpack(row["contexts"], np.uint64), language_model.unpack(row["counts"], np.int64)
+    assert (names[1:] > names[:-1]).all()
+    assert (len(names), len(pairs)) == (4 * 1000 + 3, 4 * 2000 + 1)
