@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from meterflow.plans.comparison import COMPARED, build_changes, planned_build
+from meterflow.plans.comparison import COMPARED, build_changes, planned_build, planned_changes
 from meterflow.plans.fact import build_fact
 from meterflow.sources.tables import TripTables
 
@@ -19,3 +19,12 @@ def test_swapped_builds_swap_what_comes_and_goes(spark, small_dir):
             other["same"], other["changed"], other["removed"], other["added"],
         )
     assert there["time_of_day"]["changed"] > 0 and there["pickup_at"]["added"] > 0 == there["passenger_count"]["added"]
+
+
+def test_only_recorded_columns_are_shuffled_for_the_comparison(spark, small_dir):
+    raw = TripTables(small_dir).raw_trips(spark)
+    changes = planned_changes(raw)
+    assert sorted(changes.collect()) == sorted(build_changes(build_fact(raw), planned_build(raw)).collect())
+    _, joined = changes._jdf.queryExecution().optimizedPlan().toString().split("Join FullOuter")
+    assert "payment_type" in joined
+    assert not any(label in joined for label in ("weekend", "evening_rush", "credit_card", "very_long"))
