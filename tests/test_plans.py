@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from meterflow.config import fresh_run_dir
 from meterflow.operators.dims import dim_pickup_zones
 from meterflow.operators.joins import attach_zone
-from meterflow.operators.staging import staged_trips
-from meterflow.plans.fact import FactTable, build_fact, build_laid_out, full_build, only_days, reload_days, touched_days
+from meterflow.operators.staging import staged_by_time, staged_trips
+from meterflow.plans.fact import FactTable, build_fact, build_in_place, build_laid_out, full_build, only_days, reload_days, touched_days
 from meterflow.plans.warehouse import Warehouse
 from meterflow.schemas import FACT_COLUMNS
 from meterflow.sources.ingest import ingest_month
@@ -141,6 +141,20 @@ def test_only_recorded_columns_travel_when_the_fact_is_built(spark, small_dir):
     assert plan.index("Sort [") < plan.index("RebalancePartitions")
 
 
+def test_trips_are_shuffled_once_when_the_fact_is_built(spark, small_dir):
+    raw = TripTables(small_dir).raw_trips(spark)
+    text = plan_text(build_in_place(staged_by_time(raw), F.current_timestamp()))
+    assert text.count("Exchange ") == 1 and "Exchange rangepartitioning(pickup_at" in text
+
+
+def test_crowded_pickup_times_are_cut_before_they_are_shuffled(spark, small_dir):
+    raw = TripTables(small_dir).raw_trips(spark)
+    crowded, dealt = staged_by_time(raw, crowd=1), staged_by_time(raw)
+    text = plan_text(crowded)
+    assert "WindowGroupLimit" in text[text.rindex("Exchange ") :]
+    assert crowded.exceptAll(dealt).isEmpty() and dealt.exceptAll(crowded).isEmpty()
+
+
 def test_building_days_stores_the_same_rows_in_cluster_order(spark, small_dir):
     raw = TripTables(small_dir).raw_trips(spark)
     fact = FactTable(spark, fresh_run_dir(spark, "test-layout"))
