@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,6 +123,12 @@ def test_staging_cuts_each_key_to_one_row_before_the_shuffle(spark, small_dir):
     assert "row_number(), 1, Partial" in text
 
 
+def test_shuffles_start_in_many_pieces_on_a_small_cluster(spark, small_dir):
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 100
+    text = plan_text(staged_trips(TripTables(small_dir).raw_trips(spark)))
+    assert int(re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", text).group(1)) >= 200
+
+
 def test_copy_count_is_combined_before_the_shuffle(spark, small_dir):
     from meterflow.operators.staging import dedup_raw_by_key
 
