@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from meterflow.schemas import NATURAL_KEY
 
@@ -34,12 +35,11 @@ def _first_of_links(pickups: np.ndarray, dropoffs: np.ndarray, apart: int) -> np
     return np.array([top(i) for i in range(len(pickups))], dtype=int)
 
 
-def _linked(trips: pd.DataFrame) -> pd.DataFrame:
-    """The trips of one run that are linked to an earlier one, with the times of their group's first."""
-    trips = trips.sort_values(["_pickup", "_dropoff"], ignore_index=True)
-    first = _first_of_links(trips["_pickup"].to_numpy(), trips["_dropoff"].to_numpy(), SECONDS_APART * 1_000_000)
-    trips["first_pickup"], trips["first_dropoff"] = (trips[c].to_numpy()[first] for c in ("_pickup", "_dropoff"))
-    return trips[first != trips.index].drop(columns="_run")
+@F.pandas_udf(ArrayType(IntegerType()))
+def _firsts(pickups: pd.Series, dropoffs: pd.Series) -> pd.Series:
+    """For each run of trips, the place of the first trip that each of its trips is linked to."""
+    apart = SECONDS_APART * 1_000_000
+    return pd.Series([_first_of_links(p, d, apart) for p, d in zip(pickups, dropoffs)], dtype=object)
 
 
 def near_repeats(fact: DataFrame) -> DataFrame:
@@ -51,19 +51,29 @@ def near_repeats(fact: DataFrame) -> DataFrame:
     first one's times.
 
     Like trips are sorted by pickup and cut wherever five seconds pass without
-    one. A busy zone's trips are spread by distance and charge, and only runs of
-    several trips, a few seconds long, are compared pair by pair.
+    one. A trip that stands alone then, as nearly all do, goes no further. A busy
+    zone's trips are spread by distance and charge, and only runs of several
+    trips, a few seconds long, are compared pair by pair. Each run is one row of
+    times, so that thousands of runs are compared in one call.
     """
     times = {"_pickup": F.unix_micros("pickup_at"), "_dropoff": F.unix_micros("dropoff_at")}
-    trips = fact.withColumns(times).select(*ALIKE, *times)
     in_time = Window.partitionBy(*ALIKE).orderBy("_pickup", "_dropoff")
-    gap = F.col("_pickup") - F.lag("_pickup").over(in_time) > SECONDS_APART * 1_000_000
-    trips = trips.withColumn("_gap", F.coalesce(gap, F.lit(True)).cast("long"))
-    trips = trips.withColumn("_run", F.sum("_gap").over(in_time)).drop("_gap")
-    size = F.count(F.lit(1)).over(Window.partitionBy(*ALIKE, "_run"))
-    runs = trips.withColumn("_size", size).where("_size > 1").drop("_size")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in runs.drop("_run").schema)
-    repeats = runs.groupBy(*ALIKE, "_run").applyInPandas(_linked, f"{schema}, first_pickup long, first_dropoff long")
-    named = {"pickup_at": "_pickup", "dropoff_at": "_dropoff", "first_pickup_at": "first_pickup", "first_dropoff_at": "first_dropoff"}
-    repeats = repeats.withColumns({name: F.timestamp_micros(c) for name, c in named.items()})
+    apart = SECONDS_APART * 1_000_000
+    begins = F.col("_pickup") - F.lag("_pickup").over(in_time) > apart
+    ends = F.lead("_pickup").over(in_time) - F.col("_pickup") > apart
+    cuts = {"_begins": F.coalesce(begins, F.lit(True)), "_ends": F.coalesce(ends, F.lit(True))}
+    trips = fact.withColumns(times).select(*ALIKE, *times).withColumns(cuts).where("NOT (_begins AND _ends)")
+    trips = trips.withColumn("_run", F.sum(F.col("_begins").cast("long")).over(in_time))
+    runs = trips.groupBy(*ALIKE, "_run").agg(F.array_sort(F.collect_list(F.struct(*times))).alias("_trips"))
+    runs = runs.withColumn("_firsts", _firsts("_trips._pickup", "_trips._dropoff"))
+
+    def with_first(first: Column, place: Column) -> Column:
+        return F.struct((first != place).alias("repeats"), F.get("_trips", place).alias("trip"), F.get("_trips", first).alias("first"))
+
+    linked = runs.select(*ALIKE, F.explode(F.transform("_firsts", with_first)).alias("_link")).where("_link.repeats")
+    named = {
+        "pickup_at": "trip._pickup", "dropoff_at": "trip._dropoff",
+        "first_pickup_at": "first._pickup", "first_dropoff_at": "first._dropoff",
+    }
+    repeats = linked.withColumns({name: F.timestamp_micros(F.col(f"_link.{c}")) for name, c in named.items()})
     return repeats.select(*NATURAL_KEY, "first_pickup_at", "first_dropoff_at")

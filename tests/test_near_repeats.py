@@ -46,3 +46,16 @@ def test_near_repeats_equal_all_pairs(spark):
 
 def test_no_trips_have_no_repeats(spark):
     assert near_repeats(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_runs_of_trips_are_compared_many_at_a_time(spark):
+    start = dt.datetime(2022, 1, 1)
+    rows = [
+        ("1", start + dt.timedelta(seconds=60 * i + off), start + dt.timedelta(seconds=60 * i + 600), Decimal(1), Decimal(5), "7", "9")
+        for i in range(50) for off in (0, 3)
+    ]
+    found = near_repeats(spark.createDataFrame(rows, SCHEMA))
+    assert found.count() == 50
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "FlatMapGroupsInPandas" not in plan
+    assert plan.count("Exchange ") == 1
