@@ -14,7 +14,7 @@ from meterflow.config import fresh_run_dir
 from meterflow.operators.dims import dim_pickup_zones
 from meterflow.operators.joins import attach_zone
 from meterflow.operators.staging import staged_by_time, staged_trips
-from meterflow.plans.fact import FactTable, build_fact, build_in_place, build_laid_out, full_build, only_days, reload_days, touched_days
+from meterflow.plans.fact import FactTable, build_fact, build_in_place, build_laid_out, full_build, merged_days, only_days, reload_days, touched_days
 from meterflow.plans.warehouse import Warehouse
 from meterflow.schemas import FACT_COLUMNS
 from meterflow.sources.ingest import ingest_month
@@ -176,3 +176,12 @@ def test_building_days_stores_the_same_rows_in_cluster_order(spark, small_dir):
     for table in (fact, copy):
         rows = table.read().where("pickup_date = DATE'2022-03-15'").select("time_of_day", "payment_method").collect()
         assert rows == sorted(rows)
+
+
+def test_stored_days_are_shuffled_once_when_changes_are_merged(spark, small_dir):
+    fact = FactTable(spark, fresh_run_dir(spark, "plan-merge"))
+    full_build(fact, TripTables(small_dir).raw_trips(spark))
+    changes = fact.read().where("pickup_date = DATE'2022-03-15'").limit(5)
+    text = plan_text(merged_days(fact.read(), changes))
+    assert text.count("Exchange rangepartitioning(pickup_at") == 1
+    assert "SortMergeJoin" not in text and "Exchange hashpartitioning(trip_key" not in text
